@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import look_up
 
+ROUNDING_SLACK = 1 + 1e-12
+"""Widens an outlier bound just enough that a value exactly on it cannot cross it through rounding."""
+
 
 def as_measure(value: Column) -> Column:
     """A number as a double, with NaN turned into null. Spark would sort NaN above every number."""

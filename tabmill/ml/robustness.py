@@ -7,9 +7,10 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list
+from tabmill.functions.expressions import Names, as_list, cols
 from tabmill.ml.metrics import accuracy
 from tabmill.operators.features import add_gaussian_noise
+from tabmill.settings import shuffle_partitions
 
 
 def noise_robustness(
@@ -28,7 +29,9 @@ def noise_robustness(
     Every row also has the mean over the noisy trials, its standard error and its confidence interval.
     """
     trial = F.col("trial")
-    repeated = test.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials))))
+    # The rows are spread before they are repeated, as partitions sized for one pass are too coarse for many.
+    spread = test.repartition(shuffle_partitions(test.sparkSession), *cols(key))
+    repeated = spread.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials))))
     noisy = add_gaussian_noise(repeated, [*as_list(key), "trial"], columns, F.when(trial > 0, std).otherwise(0.0))
     per_trial = accuracy(predict(noisy), label, by="trial").withColumnRenamed("n", "test_rows")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names, as_list, col, cols
-from tabmill.functions.numbers import equal_width_bin, is_finite
+from tabmill.functions.numbers import ROUNDING_SLACK, equal_width_bin, is_finite
 from tabmill.operators.distribution import QUARTILES, Distribution
 from tabmill.operators.lookup import Lookup
 
@@ -50,7 +50,8 @@ def box_stats(distribution: Distribution, whisker: float = 1.5) -> DataFrame:
     The whiskers end at the furthest values within ``whisker`` interquartile ranges of the box.
     """
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    inside = value.between(q1 - (q3 - q1) * whisker, q3 + (q3 - q1) * whisker)
+    reach = (q3 - q1) * (whisker * ROUNDING_SLACK)
+    inside = value.between(q1 - reach, q3 + reach)
     return (
         Lookup.of(distribution.quartiles().drop("n"))
         .attach_to_groups(distribution.counts.where(value.isNotNull()), distribution.keys)

@@ -7,16 +7,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names, as_list, col, cols, look_up
-from tabmill.functions.numbers import as_measure
+from tabmill.functions.numbers import ROUNDING_SLACK, as_measure
 from tabmill.operators.columns import coerce_numeric
 from tabmill.operators.distribution import Distribution
 
 Statistic = Callable[[str], Column]
 """Gives a statistic of the column at hand by its name in :meth:`Distribution.summary`."""
 
-# A value that lies exactly on an outlier bound must not cross it through rounding.
-_ROUNDING_SLACK = 1 + 1e-12
-
 
 def null_invalid(df: DataFrame, column: str, invalid: Column) -> DataFrame:
     """Marks the values for which ``invalid`` holds as missing."""
@@ -68,7 +65,7 @@ def drop_outliers(df: DataFrame, columns: Names, z: float = 3.0, tolerance: floa
 
 
 def _is_outlier(value: Column, statistic: Statistic, z: float) -> Column:
-    return F.abs(value - statistic("mean")) > statistic("population_std") * (z * _ROUNDING_SLACK)
+    return F.abs(value - statistic("mean")) > statistic("population_std") * (z * ROUNDING_SLACK)
 
 
 class Cleaner:

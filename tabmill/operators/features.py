@@ -54,6 +54,8 @@ def add_gaussian_noise(
     df: DataFrame, key: Names, columns: Names, std: float | Column = 1.2, seed: int = 0
 ) -> DataFrame:
     """Adds independent normal noise with mean 0 to every cell. Each key and column has its own fixed draw."""
-    return df.withColumns(
-        {name: as_measure(col(name)) + normal(cols(key), seed, f"noise/{name}") * std for name in as_list(columns)}
-    )
+    columns = as_list(columns)
+    # Drawn in a loop: written out per column, the draws would make a method too long for the JIT compiler.
+    noise = F.transform(F.lit(columns), lambda name: normal([*cols(key), name], seed, "noise") * std)
+    noisy = {name: as_measure(col(name)) + F.col("_noise")[i] for i, name in enumerate(columns)}
+    return df.withColumn("_noise", noise).withColumns(noisy).drop("_noise")
