@@ -1,6 +1,6 @@
 """Small building blocks for other expressions."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def quote(name: str) -> str:
 
 def col(name: str) -> Column:
     """The column with exactly this name."""
-    return F.col(quote(name))
+    return F.expr(quote(name))
 
 
 def cols(names: Names) -> list[str]:
@@ -33,6 +33,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def pick(values: Sequence[object], place: str) -> Column:
+    """The one of some literal values whose 0-based position is in the column ``place``."""
+    return F.get(F.lit(list(values)), place)
+
+
 def look_up(key: Column, mapping: Mapping[object, object]) -> Column:
     """The value that a small literal mapping holds for ``key``, or null."""
     if not mapping:

@@ -23,8 +23,9 @@ def csv_values(line: Column) -> Column:
     """The values of a CSV line, however many it has. A quote inside a quoted value is written twice."""
 
     def unquote(value: Column) -> Column:
-        inner = F.regexp_replace(value, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(value.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
+        inner, rest = (F.regexp_extract(value, rf'(?s)"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        return F.when(value.startswith('"'), unquoted).otherwise(value)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf',((?:"{_QUOTED_TEXT}"?)?[^,]*)'), 1)
     return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list, col, cols
+from tabmill.functions.expressions import Names, as_list, col, cols, pick
 from tabmill.functions.numbers import ROUNDING_SLACK, equal_width_bin, is_finite
 from tabmill.operators.distribution import QUARTILES, Distribution
 from tabmill.operators.lookup import Lookup
@@ -36,7 +36,7 @@ def histogram(df: DataFrame, columns: Names, by: Names = (), bins: int = BINS) -
     )
     return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
         *cols(by),
-        F.lit(columns)[F.col("_column")].alias("column_name"),
+        pick(columns, "_column").alias("column_name"),
         bin_no,
         (low + bin_no * (high - low) / bins).alias("bin_low"),
         (low + (bin_no + 1) * (high - low) / bins).alias("bin_high"),
@@ -93,8 +93,8 @@ def scatter_grid(
         .agg(F.count("*").alias("n"), F.count_if(y > x).alias("above_diagonal"))
         .select(
             *cols(by),
-            F.lit([x_name for x_name, _ in pairs])[F.col("_pair")].alias("x_column"),
-            F.lit([y_name for _, y_name in pairs])[F.col("_pair")].alias("y_column"),
+            pick([x_name for x_name, _ in pairs], "_pair").alias("x_column"),
+            pick([y_name for _, y_name in pairs], "_pair").alias("y_column"),
             "x_bin",
             "y_bin",
             *cols(classes),

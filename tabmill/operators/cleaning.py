@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list, col, cols, look_up
+from tabmill.functions.expressions import Names, as_list, col, cols, look_up, pick
 from tabmill.functions.numbers import ROUNDING_SLACK, as_measure
 from tabmill.operators.columns import coerce_numeric
 from tabmill.operators.distribution import Distribution
@@ -142,17 +142,17 @@ class Cleaner:
         """The cells that :meth:`outliers_to_median` would replace, with old value, z-score and new value."""
         columns = as_list(columns)
         statistics = self._current(columns)
-        place, value = F.col("_column"), F.col("old_value")
+        value = F.col("old_value")
 
         def statistic(name: str) -> Column:
-            return F.lit([statistics[column][name] for column in columns]).cast("array<double>")[place]
+            return pick([statistics[column][name] for column in columns], "_column").cast("double")
 
         return (
             self.rows.select(*cols(key), F.posexplode(F.array(*cols(columns))).alias("_column", "old_value"))
             .where(_is_outlier(value, statistic, z))
             .select(
                 *cols(key),
-                F.lit(columns)[place].alias("column_name"),
+                pick(columns, "_column").alias("column_name"),
                 value,
                 F.try_divide(value - statistic("mean"), statistic("population_std")).alias("z_score"),
                 statistic("median").alias("new_value"),

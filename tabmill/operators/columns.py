@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tabmill.functions.expressions import Names, as_list, col, cols, quote
+from tabmill.functions.numbers import as_measure
 from tabmill.functions.text import finite_number, plain_decimal, whole_number
 
 Schema = Mapping[str, str]
@@ -88,10 +89,11 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 def coerce_numeric(df: DataFrame, columns: Names) -> DataFrame:
     """Turns columns into doubles. Text that is not a plain decimal becomes null, and so does NaN."""
-    texts = columns_of_type(df, "string")
+    conversions = {"string": plain_decimal, "float": as_measure, "double": as_measure}
+    types = dict(df.dtypes)
     return df.withColumns(
         {
-            name: plain_decimal(col(name)) if name in texts else F.expr(f"nanvl(double({quote(name)}), null)")
+            name: conversions.get(types[name], lambda number: number.cast("double"))(col(name))
             for name in as_list(columns)
         }
     )

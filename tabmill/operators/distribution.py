@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list, cols
+from tabmill.functions.expressions import Names, as_list, cols, pick
 from tabmill.functions.numbers import as_measure
 from tabmill.operators.columns import literal_table
 from tabmill.operators.ranking import largest_group, running_totals
@@ -43,7 +43,7 @@ class Distribution:
             df.select(*cols(by), F.posexplode(cells).alias("_column", "_cell"))
             .groupBy(*cols(by), "_column", as_measure(F.col("_cell")).alias("value"))
             .agg(F.count("*").alias("n"))
-            .select(*cols(by), F.lit(columns)[F.col("_column")].alias("column_name"), "value", "n")
+            .select(*cols(by), pick(columns, "_column").alias("column_name"), "value", "n")
         )
         most_values = largest_group(counts, [*by, "column_name"])
         if most_values == 0 and not by:

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list, col, look_up
+from tabmill.functions.expressions import Names, as_list, col, look_up, pick
 from tabmill.operators.columns import nan_to_null
 from tabmill.operators.distribution import Distribution
 from tabmill.operators.lookup import Lookup, row_bytes
@@ -36,7 +36,7 @@ class Vocabulary:
         first_ids = dict(numbered.groupBy("place").agg(F.min("row_id")).collect())
         return cls(
             numbered.select(
-                F.lit(columns).cast("array<string>")[F.col("place")].alias("column_name"),
+                pick(columns, "place").cast("string").alias("column_name"),
                 "value",
                 (F.col("row_id") - look_up(F.col("place"), first_ids)).alias("code"),
             )

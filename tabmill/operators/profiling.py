@@ -4,22 +4,27 @@ Null and NaN are both missing. Statistics that need ranks take a :class:`Distrib
 reports can share one scan.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
-from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list, col, cols
+from tabmill.functions.expressions import Names, as_list, col, cols, pick
 from tabmill.functions.numbers import as_measure
 from tabmill.operators.columns import columns_of_type, literal_table, nan_to_null
 from tabmill.operators.distribution import QUARTILES, Distribution
+from tabmill.operators.joins import union_all
 from tabmill.operators.lookup import Lookup
+from tabmill.settings import shuffle_partitions
 
 DESCRIPTION = ("n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
 CONTINUOUS_FROM = 100
 """A column with this many distinct values is continuous, one with fewer categorical."""
 
+_RANK_SKETCH_SIZE, _DISTINCT_SKETCH_BITS = 8192, 14
+_COLUMN_COUNT = {"column_name": "string", "n": "bigint"}
+
 
 def aggregate_columns(
     df: DataFrame, columns: Names, statistics: Callable[[Column], Mapping[str, Column]], by: Names = ()
@@ -92,37 +97,26 @@ def missing_fractions(df: DataFrame, columns: Names | None = None, by: Names = (
 def distinct_counts(df: DataFrame) -> DataFrame:
     """The exact number of ``distinct_values`` in every column, beside the shape of the table.
 
-    Several ``count_distinct`` calls would copy each row at full width once per column. Here each cell
-    becomes a narrow row with one slot per data type.
+    Several ``count_distinct`` calls would copy each row at full width once per column. Here the columns of
+    each data type are scanned on their own and every cell becomes a narrow row.
     """
-    types = list(dict.fromkeys(data_type for _, data_type in df.dtypes))
-    slots = [f"_slot_{i}" for i in range(len(types))]
-
-    def cell(number: int, name: str, own_type: str) -> Column:
-        values = [name if data_type == own_type else f"cast(null as {data_type})" for data_type in types]
-        fields = ", ".join(f"{value} as {slot}" for value, slot in zip(values, slots, strict=True))
-        return F.expr(f"struct({number} as _column, {fields})")
-
-    cells = [cell(i, name, df.dtypes[i][1]) for i, name in enumerate(cols(df.columns))]
-    has_value = F.expr(" or ".join(f"{slot} is not null" for slot in slots))
-    values = (
-        nan_to_null(df)
-        .select(F.inline(F.array(*cells)))
-        .groupBy("_column", *slots)
+    by_type = defaultdict(list)
+    for name, data_type in df.dtypes:
+        by_type[data_type].append(name)
+    complete = nan_to_null(df)
+    values = [
+        complete.select(F.posexplode(F.array(*cols(names))).alias("place", "value"))
+        .groupBy("place", "value")
         .count()
-        .select("_column", has_value.alias("has_value"), "count")
-    )
-    every_column = literal_table(df.sparkSession, [(i, False, 0) for i in range(len(cells))], dict(values.dtypes))
+        .select(pick(names, "place").alias("column_name"), F.isnotnull("value").alias("is_value"), "count")
+        for names in by_type.values()
+    ]
+    every_column = [(name, False, 0) for name in df.columns]
     return (
-        values.unionByName(every_column)
-        .groupBy("_column")
-        .agg(F.count_if("has_value").alias("distinct_values"), F.sum("count").alias("total_rows"))
-        .select(
-            F.lit(df.columns)[F.col("_column")].alias("column_name"),
-            "distinct_values",
-            "total_rows",
-            F.lit(len(cells)).alias("total_columns"),
-        )
+        union_all([*values, literal_table(df.sparkSession, every_column, dict(values[0].dtypes))])
+        .groupBy("column_name")
+        .agg(F.count_if("is_value").alias("distinct_values"), F.sum("count").alias("total_rows"))
+        .withColumn("total_columns", F.lit(len(df.columns)))
     )
 
 
@@ -166,34 +160,44 @@ def category_counts(distribution: Distribution, continuous_from: int = CONTINUOU
     )
 
 
-def profile_approx(df: DataFrame, rank_error: float = 0.0002) -> DataFrame:
+def profile_approx(df: DataFrame) -> DataFrame:
     """A profile of the numeric columns from fixed-size sketches: one pass, and no values are shuffled.
 
-    ``n`` and the extremes are exact. Each quartile is a value whose rank is off by at most ``rank_error``
-    of ``n``, and ``distinct_estimate`` has a standard error below 1%.
+    ``n`` and the extremes are exact. Each quartile is a value of the column whose rank is off by well under
+    0.1% of ``n``, and ``distinct_estimate`` has a standard error below 1%.
     """
 
-    def statistics(value: Column) -> dict[str, Column]:
+    def sketches(value: Column) -> dict[str, Column]:
         number = value.cast("double")
-        quartiles = F.percentile_approx(number, list(QUARTILES.values()), round(1 / rank_error))
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
         return {
             "n": F.count(value),
-            "min_value": F.min(number),
-            **{name: quartiles[i] for i, name in enumerate(QUARTILES)},
-            "max_value": F.max(number),
-            "distinct_estimate": F.hll_sketch_estimate(sketch),
+            "low": F.min(number),
+            "high": F.max(number),
+            "ranks": F.kll_sketch_agg_double(number, _RANK_SKETCH_SIZE),
+            "values": F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS),
         }
 
-    return aggregate_columns(nan_to_null(df), columns_of_type(df, "numeric"), statistics)
-
-
-def _pearson(first: Column, second: Column) -> Column:
-    x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    coefficient = F.try_divide(F.covar_pop(x, y), F.sqrt(F.covar_pop(x, x) * F.covar_pop(y, y)))
-    bounded = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
-    return F.struct(F.count(x).alias("n"), F.when(varies, bounded).alias("correlation"))
+    # Sketches are merged in two steps, because one task cannot merge those of every input partition.
+    share = F.spark_partition_id() % shuffle_partitions(df.sparkSession)
+    columns = columns_of_type(df, "numeric")
+    shares = aggregate_columns(nan_to_null(df).withColumn("_share", share), columns, sketches, "_share")
+    every_column = literal_table(df.sparkSession, [(name, 0) for name in columns], _COLUMN_COUNT)
+    ranks = F.kll_merge_agg_double("ranks", _RANK_SKETCH_SIZE)
+    quartiles = [
+        F.when(F.sum("n") > 0, F.kll_sketch_get_quantile_double(ranks, F.lit(probability))).alias(name)
+        for name, probability in QUARTILES.items()
+    ]
+    return (
+        union_all([shares, every_column])
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("low").alias("min_value"),
+            *quartiles,
+            F.max("high").alias("max_value"),
+            F.hll_sketch_estimate(F.hll_union_agg("values", True)).alias("distinct_estimate"),
+        )
+    )
 
 
 def correlation_matrix(df: DataFrame, columns: Names) -> DataFrame:
@@ -202,15 +206,22 @@ def correlation_matrix(df: DataFrame, columns: Names) -> DataFrame:
     It is null where either column is constant on those rows. Each pair is computed once, in one pass.
     """
     columns = as_list(columns)
-    values = [as_measure(col(name)) for name in columns]
-    places = range(len(columns))
-    pairs = [_pearson(values[i], values[j]).alias(f"_{i}_{j}") for i, j in combinations_with_replacement(places, 2)]
-    rows = [
-        F.struct(
-            F.lit(columns[i]).alias("column_a"),
-            F.lit(columns[j]).alias("column_b"),
-            F.col(f"_{min(i, j)}_{max(i, j)}").alias("pair"),
-        )
-        for i, j in product(places, places)
-    ]
-    return df.agg(*pairs).select(F.inline(F.array(*rows))).select("column_a", "column_b", "pair.*")
+    x, y, i, j = map(F.col, "xyij")
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    bounded = F.when(i == j, 1.0).when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    upper_half = (
+        df.select(F.array(*[as_measure(col(name)) for name in columns]).alias("cells"))
+        .select("cells", F.posexplode("cells").alias("i", "x"))
+        .where(x.isNotNull())
+        .select(i, x, F.posexplode("cells").alias("j", "y"))
+        .where(y.isNotNull() & (i <= j))
+        .groupBy(i, j)
+        .agg(F.count("*").alias("n"), F.when(varies, bounded).alias("correlation"))
+    )
+    pairs = literal_table(
+        df.sparkSession,
+        [(a, b, *sorted((columns.index(a), columns.index(b)))) for a in columns for b in columns],
+        {"column_a": "string", "column_b": "string", "i": "int", "j": "int"},
+    )
+    return pairs.join(upper_half, ["i", "j"], "left").drop("i", "j").fillna(0, "n")

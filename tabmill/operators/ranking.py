@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names, as_list, cols
 from tabmill.operators.lookup import Lookup
-from tabmill.settings import task_rows
+from tabmill.settings import shuffle_partitions, task_rows
 from tabmill.workspace import materialize
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
@@ -22,7 +22,8 @@ _ROW_BITS = 33
 def _slice(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range-partitions ``df``. The bounds come from a sample, so the result must be materialized."""
     # The source partition breaks ties, so that a long run of equal rows can span several slices.
-    return df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    tagged = df.withColumn("_source", F.spark_partition_id())
+    return tagged.repartitionByRange(shuffle_partitions(df.sparkSession), *order, "_source").drop("_source")
 
 
 def add_row_id(df: DataFrame, order: Sequence[Column | str], name: str = "row_id") -> DataFrame:

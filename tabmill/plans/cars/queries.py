@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.plans.cars import jobs, offers
 from tabmill.sources import landing
-from tabmill.sources.files import read_table
+from tabmill.sources.files import read_table, use_all_cores
 from tabmill.streaming.folders import replay
 from tabmill.workspace import scratch_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "car_files")
+    return use_all_cores(read_table(spark, data_dir, "car_files"), "file_name")
 
 
 def cars_extract_folder(spark: SparkSession, data_dir: str) -> DataFrame:

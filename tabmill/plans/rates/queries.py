@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.plans.rates import extraction
-from tabmill.sources.files import read_table
+from tabmill.sources.files import read_table, use_all_cores
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rate_pages")
+    return use_all_cores(read_table(spark, data_dir, "rate_pages"), "page_id")
 
 
 def rate_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +37,4 @@ def rates_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoking_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current national smoking rates by age, which the heart jobs attach to exams."""
-    return extraction.smoking_rates(_pages(spark, data_dir))
+    return extraction.smoking_rates(read_table(spark, data_dir, "rate_pages"))

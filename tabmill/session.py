@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, which whole-stage code generation makes for wide tables.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time it takes to plan a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,7 +19,9 @@ def build_session(name: str = "tabmill", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A quiet single-machine session for tests and trials."""
     spark = build_session(
         settings={
@@ -26,6 +30,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            **(settings or {}),
         }
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -110,6 +110,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spreads a scan that has fewer splits than there are cores, ahead of costly parsing.
+
+    A large input has enough splits and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def _holds(spark: SparkSession, path: str, ending: str) -> bool:
     endings = (f".{ending}", f".{ending}.gz")
     return path.rstrip("/").endswith(endings) or any(matching(spark, f"{path}/*{{{','.join(endings)}}}"))

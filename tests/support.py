@@ -1,15 +1,54 @@
 """Helpers that the tests share."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tabmill.operators.columns import literal_table
 
 NAN = float("nan")
 
 
+def table(spark: SparkSession, schema: str, rows: Sequence[Sequence[object]]) -> DataFrame:
+    """A small table with the columns that ``schema`` declares."""
+    columns = {field.name: field.dataType.simpleString() for field in T.StructType.fromDDL(schema)}
+    return literal_table(spark, rows, columns)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type: str = "string"
+) -> list:
+    """What a column function gives for each of some values."""
+    df = table(spark, f"place int, value {data_type}", list(enumerate(values)))
+    return [result for _, result in sorted(df.select("place", function(df.value)).collect())]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Sets settings that are otherwise unset, for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Writes text files with their line ends as given, and returns the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Runs DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
