@@ -52,7 +52,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    return [parameter for name, parameter in inspect.signature(function).parameters.items() if name != "spark"]
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.name != "spark"]
 
 
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
@@ -94,7 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        _add_arguments(command, job)
     return parser
 
 

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 _FRACTION_BITS = 53
 
 
-def random_bits(key: Sequence[Column | str], seed: int, purpose: str) -> Column:
-    """A 64-bit number that is uniform over its whole range."""
+def _random_bits(key: Sequence[Column | str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
 
 
+def random_choice(key: Sequence[Column | str], seed: int, purpose: str, choices: int) -> Column:
+    """A whole number from 0 up to but excluding ``choices``, each equally likely."""
+    return F.pmod(_random_bits(key, seed, purpose), choices).cast("int")
+
+
 def uniform(key: Sequence[Column | str], seed: int, purpose: str) -> Column:
     """A uniform draw from 0 up to but excluding 1."""
-    return F.shiftrightunsigned(random_bits(key, seed, purpose), 64 - _FRACTION_BITS) * 2.0**-_FRACTION_BITS
+    return F.shiftrightunsigned(_random_bits(key, seed, purpose), 64 - _FRACTION_BITS) * 2.0**-_FRACTION_BITS
 
 
 def normal(key: Sequence[Column | str], seed: int, purpose: str) -> Column:

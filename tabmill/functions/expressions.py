@@ -28,6 +28,16 @@ def cols(names: Names) -> list[str]:
     return [quote(name) for name in as_list(names)]
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its name."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
+def struct_of(**fields: object) -> Column:
+    """A struct of expressions and literal values."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluates ``value`` once however often ``body`` uses it, even inside a loop over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,11 +13,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import let
+from tabmill.functions.expressions import let, struct_of
 
 _START, _END = "\0<", "\0>"
 _ANY_TAG = r"\x00<[^\x00]*\x00>"
 
+# What can follow a tag's name: its class list, the value of another attribute, a gap, or a name.
 _ATTRIBUTE_PART = "|".join(
     [
         r"""class\s*=\s*(?:"(?<double>[^"]*)"|'(?<single>[^']*)'|(?<bare>[^\s>]+))""",
@@ -26,6 +27,7 @@ _ATTRIBUTE_PART = "|".join(
         r"[^\s/>=]++",
     ]
 )
+# What can follow "<": a comment, a declaration, a whole script or style, or a tag.
 _MARKUP = "|".join(
     [
         r"!--.*?(?:-->|\z)",
@@ -65,10 +67,10 @@ def _element_from(pieces: Column, start: Column, nested: Callable[[Column], Colu
     def take(state: Column, piece: Column) -> Column:
         depth = state.depth + F.when(piece.startswith(_START + "/"), -1).otherwise(1)
         addition = F.when(depth == 0, "").when(depth == 1, piece).otherwise(nested(piece))
-        advanced = F.struct(depth.alias("depth"), F.concat(state.markup, addition).alias("markup"))
+        advanced = struct_of(depth=depth, markup=F.concat(state.markup, addition))
         return F.when(state.depth == 0, state).otherwise(advanced)
 
-    opened = F.struct(F.lit(1).alias("depth"), F.get(pieces, start).alias("markup"))
+    opened = struct_of(depth=1, markup=F.get(pieces, start))
     whole = F.aggregate(F.slice(pieces, start + 2, F.size(pieces)), opened, take).markup
     closes_at_once = F.get(pieces, start + 1).startswith(_START + "/")
     return F.when(closes_at_once, F.get(pieces, start)).otherwise(whole)

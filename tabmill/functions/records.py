@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import let, quote
+from tabmill.functions.expressions import let, quote, struct_of
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+_XML_OPTIONS = {
+    "ignoreSurroundingSpaces": "false",
+    "excludeAttribute": "true",
+    "columnNameOfCorruptRecord": "_bad",
+}
 
 
 def _text_struct(fields: Sequence[str]) -> str:
@@ -43,16 +49,15 @@ def csv_record(line: Column, positions: Column, fields: Sequence[str]) -> Column
     """The fields of a CSV line, picked by the result of :func:`csv_positions`."""
     return let(
         csv_values(line),
-        lambda values: F.struct(*[F.get(values, positions[i]).alias(name) for i, name in enumerate(fields)]),
+        lambda values: struct_of(**{name: F.get(values, positions[i]) for i, name in enumerate(fields)}),
     )
 
 
 def json_record(line: Column, fields: Sequence[str]) -> Column:
     """The fields of a line that is exactly one JSON object. Any other line gives null."""
     # On its own the parser ignores whatever follows the first object. Inside brackets it cannot.
-    objects = F.from_json(
-        F.concat(F.lit("["), line, F.lit("]")), f"array<{_text_struct(fields)}>", {"allowSingleQuotes": "false"}
-    )
+    bracketed = F.concat(F.lit("["), line, F.lit("]"))
+    objects = F.from_json(bracketed, f"array<{_text_struct(fields)}>", _JSON_OPTIONS)
     ends_like_object = F.rtrim(line, F.lit(" \t\r")).endswith("}")
     return F.when(ends_like_object, let(objects, lambda found: F.when(F.size(found) == 1, found[0])))
 
@@ -60,8 +65,7 @@ def json_record(line: Column, fields: Sequence[str]) -> Column:
 def xml_records(document: Column, fields: Sequence[str], row_tag: str = "row") -> Column:
     """The fields of every ``row_tag`` element under the root. An ill-formed document gives null."""
     records = f"array<{_text_struct(fields)}>"
-    options = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "_bad"}
     return let(
-        F.from_xml(document, f"{quote(row_tag)} {records}, _bad string", options),
+        F.from_xml(document, f"{quote(row_tag)} {records}, _bad string", _XML_OPTIONS),
         lambda root: F.when(root["_bad"].isNull(), F.coalesce(root[row_tag], F.array().cast(records))),
     )

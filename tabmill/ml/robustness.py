@@ -32,13 +32,16 @@ def noise_robustness(
     # The rows are spread before they are repeated, as partitions sized for one pass are too coarse for many.
     spread = test.repartition(shuffle_partitions(test.sparkSession), *cols(key))
     repeated = spread.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials))))
-    noisy = add_gaussian_noise(repeated, [*as_list(key), "trial"], columns, F.when(trial > 0, std).otherwise(0.0))
+    trial_std = F.when(trial > 0, std).otherwise(0.0)
+    noisy = add_gaussian_noise(repeated, [*as_list(key), "trial"], columns, trial_std)
     per_trial = accuracy(predict(noisy), label, by="trial").withColumnRenamed("n", "test_rows")
 
     noisy_accuracy = F.when(trial > 0, F.col("accuracy"))
     mean, margin = F.col("noisy_mean"), F.col("std_error") * NormalDist().inv_cdf((1 + level) / 2)
-    return per_trial.agg(
+    summary = per_trial.agg(
         F.collect_list(F.struct("*")).alias("trials"),
         F.avg(noisy_accuracy).alias("noisy_mean"),
         (F.stddev_pop(noisy_accuracy) / math.sqrt(trials)).alias("std_error"),
-    ).select(F.inline("trials"), mean, "std_error", (mean - margin).alias("ci_low"), (mean + margin).alias("ci_high"))
+    )
+    interval = {"ci_low": mean - margin, "ci_high": mean + margin}
+    return summary.select(F.inline("trials"), mean, "std_error").withColumns(interval)

@@ -6,7 +6,12 @@ from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 
 from tabmill.functions.expressions import Names, as_list
@@ -54,7 +59,8 @@ class MeanFillerModel(ColumnsStage, Model):
     means = Param(Params._dummy(), "means", "fill value of each input column", TypeConverters.toListFloat)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return impute_mean(dataset, dict(zip(self.getInputCols(), self.getOrDefault(self.means), strict=True)))
+        means = zip(self.getInputCols(), self.getOrDefault(self.means), strict=True)
+        return impute_mean(dataset, dict(means))
 
 
 class MeanFiller(ColumnsStage, Estimator):
@@ -102,7 +108,7 @@ class CategoryIndexer(ColumnsStage, HasOutputCols, Estimator):
 
     def _fit(self, dataset: DataFrame) -> CategoryIndexerModel:
         vocabulary = Vocabulary.fit(dataset, self.getInputCols(), by_frequency=True)
-        return CategoryIndexerModel(vocabulary, inputCols=self.getInputCols(), outputCols=self.getOutputCols())
+        return self._copyValues(CategoryIndexerModel(vocabulary))
 
 
 def assemble_features(columns: Names) -> VectorAssembler:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list, col, cols, pick
+from tabmill.functions.expressions import Names, as_list, col, cols, pick, struct_of
 from tabmill.functions.numbers import ROUNDING_SLACK, equal_width_bin, is_finite
 from tabmill.operators.distribution import QUARTILES, Distribution
 from tabmill.operators.lookup import Lookup
@@ -24,17 +24,18 @@ def histogram(df: DataFrame, columns: Names, by: Names = (), bins: int = BINS) -
     values = df.select(*cols(by), F.posexplode(cells).alias("_column", "_value")).where(is_finite(value))
 
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = Lookup.of(
-        values.groupBy(*cols(keys)).agg((F.min(value) - margin).alias("_low"), (F.max(value) + margin).alias("_high"))
+    ranges = values.groupBy(*cols(keys)).agg(
+        (F.min(value) - margin).alias("_low"), (F.max(value) + margin).alias("_high")
     )
-    filled = (
-        ranges.attach_to_groups(values, keys)
+    occupied = (
+        Lookup.of(ranges)
+        .attach_to_groups(values, keys)
         .groupBy(*cols(keys), low, high, equal_width_bin(value, low, high, bins).alias("bin_no"))
         .agg(F.count("*").alias("n"))
         .groupBy(*cols(keys), low, high)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("_counts"))
     )
-    return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+    return occupied.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
         *cols(by),
         pick(columns, "_column").alias("column_name"),
         bin_no,
@@ -77,12 +78,16 @@ def scatter_grid(
     keys = [*as_list(by), "_pair"]
     x, y = F.col("_x"), F.col("_y")
     coordinates = [
-        F.struct(col(x_name).cast("double").alias("_x"), col(y_name).cast("double").alias("_y"), F.lit(i).alias("_pair"))
-        for i, (x_name, y_name) in enumerate(pairs)
+        struct_of(_pair=number, _x=col(first).cast("double"), _y=col(second).cast("double"))
+        for number, (first, second) in enumerate(pairs)
     ]
-    points = df.select(*cols(by), *cols(classes), F.inline(F.array(*coordinates))).where(is_finite(x) & is_finite(y))
+    points = df.select(*cols(by), *cols(classes), F.inline(F.array(*coordinates)))
+    points = points.where(is_finite(x) & is_finite(y))
     axes = points.groupBy(*cols(keys)).agg(
-        F.min(x).alias("_x_low"), F.max(x).alias("_x_high"), F.min(y).alias("_y_low"), F.max(y).alias("_y_high")
+        F.min(x).alias("_x_low"),
+        F.max(x).alias("_x_high"),
+        F.min(y).alias("_y_low"),
+        F.max(y).alias("_y_high"),
     )
     x_bin = equal_width_bin(x, F.col("_x_low"), F.col("_x_high"), bins).alias("x_bin")
     y_bin = equal_width_bin(y, F.col("_y_low"), F.col("_y_high"), bins).alias("y_bin")
@@ -93,8 +98,8 @@ def scatter_grid(
         .agg(F.count("*").alias("n"), F.count_if(y > x).alias("above_diagonal"))
         .select(
             *cols(by),
-            pick([x_name for x_name, _ in pairs], "_pair").alias("x_column"),
-            pick([y_name for _, y_name in pairs], "_pair").alias("y_column"),
+            pick([first for first, _ in pairs], "_pair").alias("x_column"),
+            pick([second for _, second in pairs], "_pair").alias("y_column"),
             "x_bin",
             "y_bin",
             *cols(classes),

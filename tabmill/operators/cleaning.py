@@ -1,5 +1,6 @@
 """Repairing missing and implausible values."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 
@@ -14,6 +15,9 @@ from tabmill.operators.distribution import Distribution
 Statistic = Callable[[str], Column]
 """Gives a statistic of the column at hand by its name in :meth:`Distribution.summary`."""
 
+Rule = Callable[[Column, Statistic], Column]
+"""Gives the repaired form of a value."""
+
 
 def null_invalid(df: DataFrame, column: str, invalid: Column) -> DataFrame:
     """Marks the values for which ``invalid`` holds as missing."""
@@ -25,17 +29,16 @@ def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return df.withColumns({name: F.coalesce(col(name), F.lit(value)) for name, value in values.items()})
 
 
-def _outside(value: Column, low: float | None, high: float | None) -> Column:
-    return ~value.between(float("-inf") if low is None else low, float("inf") if high is None else high)
+def _replace_outside(value: Column, low: float | None, high: float | None, by: Column | float) -> Column:
+    inside = value.between(-math.inf if low is None else low, math.inf if high is None else high)
+    return F.when(~inside, by).otherwise(value)
 
 
 def replace_range_constant(
     df: DataFrame, columns: Names, value: float, low: float | None = None, high: float | None = None
 ) -> DataFrame:
     """Replaces values strictly outside the bounds by a constant. Null stays null."""
-    return df.withColumns(
-        {name: F.when(_outside(col(name), low, high), value).otherwise(col(name)) for name in as_list(columns)}
-    )
+    return df.withColumns({name: _replace_outside(col(name), low, high, value) for name in as_list(columns)})
 
 
 def clean_flags(df: DataFrame, columns: Names) -> DataFrame:
@@ -54,9 +57,8 @@ def drop_outliers(df: DataFrame, columns: Names, z: float = 3.0, tolerance: floa
     try:
         for name in as_list(columns):
             value = as_measure(col(name))
-            mean, std, varies = (
-                measures.where(keep).agg(F.avg(value), F.stddev_samp(value), F.min(value) < F.max(value)).first()
-            )
+            statistics = [F.avg(value), F.stddev_samp(value), F.min(value) < F.max(value)]
+            mean, std, varies = measures.where(keep).agg(*statistics).first()
             if varies:
                 keep &= F.coalesce(F.abs(value - mean) < (z + tolerance) * std, F.lit(True))
     finally:
@@ -113,8 +115,8 @@ class Cleaner:
     def replace_range_median(self, bounds: Mapping[str, tuple[float | None, float | None]]) -> "Cleaner":
         """Gives values strictly outside a column's bounds its median, then fills gaps with the new median."""
 
-        def rule(low: float | None, high: float | None) -> Callable[[Column, Statistic], Column]:
-            return lambda value, statistic: F.when(_outside(value, low, high), statistic("median")).otherwise(value)
+        def rule(low: float | None, high: float | None) -> Rule:
+            return lambda value, statistic: _replace_outside(value, low, high, statistic("median"))
 
         cleaner = self
         for name, (low, high) in bounds.items():
@@ -163,7 +165,7 @@ class Cleaner:
         return self._rewrite(columns, lambda value, statistic: F.coalesce(value, statistic(name)))
 
     def _current(self, columns: list[str]) -> dict[str, Row]:
-        """The statistics of ``columns``. When some are out of date, all outdated ones are renewed together."""
+        """The statistics of ``columns``. If one of them is outdated, all outdated ones are renewed."""
         untracked = [name for name in columns if name not in self._statistics]
         if untracked:
             raise ValueError(f"The columns {untracked} were not named when the cleaner was made.")
@@ -173,7 +175,7 @@ class Cleaner:
             self._statistics.update({row.column_name: row for row in summary.collect()})
         return {name: self._statistics[name] for name in columns}
 
-    def _rewrite(self, columns: Names, rule: Callable[[Column, Statistic], Column]) -> "Cleaner":
+    def _rewrite(self, columns: Names, rule: Rule) -> "Cleaner":
         columns = as_list(columns)
         statistics = self._current(columns)
         value, column_name = F.col("value"), F.col("column_name")
@@ -182,7 +184,8 @@ class Cleaner:
             return rule(col(column), lambda name: F.lit(statistics[column][name]))
 
         def by_column(name: str) -> Column:
-            return look_up(column_name, {column: row[name] for column, row in statistics.items()}).cast("double")
+            values = {column: row[name] for column, row in statistics.items()}
+            return look_up(column_name, values).cast("double")
 
         in_counts = F.when(column_name.isin(columns), rule(value, by_column)).otherwise(value)
         return Cleaner(

@@ -47,7 +47,8 @@ class Distribution:
         )
         most_values = largest_group(counts, [*by, "column_name"])
         if most_values == 0 and not by:
-            counts = literal_table(df.sparkSession, [(name, None, 0) for name in columns], dict(counts.dtypes))
+            no_values = [(name, None, 0) for name in columns]
+            counts = literal_table(df.sparkSession, no_values, dict(counts.dtypes))
         return cls(counts, by, most_values)
 
     @property

@@ -28,11 +28,12 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Names, by_frequency: bool = False) -> "Vocabulary":
-        """Numbers each column's non-null values in code-point order, or by falling count with that for ties."""
+        """Numbers each column's non-null values in code-point order, or first by falling count."""
         columns = as_list(columns)
         texts = F.array(*[col(name).cast("string") for name in columns]).cast("array<string>")
-        counts = df.select(F.posexplode(texts).alias("place", "value")).dropna().groupBy("place", "value").count()
-        numbered = add_row_id(counts, ["place", *([F.desc("count")] if by_frequency else []), "value"])
+        cells = df.select(F.posexplode(texts).alias("place", "value")).dropna()
+        order = [F.desc("count"), "value"] if by_frequency else ["value"]
+        numbered = add_row_id(cells.groupBy("place", "value").count(), ["place", *order])
         first_ids = dict(numbered.groupBy("place").agg(F.min("row_id")).collect())
         return cls(
             numbered.select(
@@ -42,18 +43,6 @@ class Vocabulary:
             )
         )
 
-    @cached_property
-    def _outline(self) -> dict[str, Row]:
-        outline = self.entries.groupBy("column_name").agg(
-            F.count("*").alias("size"),
-            F.sum(row_bytes(self.entries.drop("column_name"))).alias("size_bytes"),
-            F.max(F.when(F.col("code") == 0, F.col("value"))).alias("first"),
-        )
-        return {row.column_name: row for row in outline.collect()}
-
-    def _about(self, column: str) -> Row:
-        return self._outline.get(column, Row(size=0, size_bytes=0, first=None))
-
     def size(self, column: str) -> int:
         """The number of values of a column."""
         return self._about(column).size
@@ -65,10 +54,23 @@ class Vocabulary:
     def encode(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Adds the code of each column under its output name. Null and unknown values get null."""
         for column, output in outputs.items():
-            codes = self.entries.where(F.col("column_name") == column).select("value", F.col("code").alias(output))
-            df = Lookup(codes, self._about(column).size_bytes).attach(df, {"value": col(column).cast("string")})
+            entries = self.entries.where(F.col("column_name") == column)
+            codes = Lookup(entries.select("value", F.col("code").alias(output)), self._about(column).bytes)
+            df = codes.attach(df, {"value": col(column).cast("string")})
         return df
 
+    def _about(self, column: str) -> Row:
+        return self._outline.get(column, Row(size=0, bytes=0, first=None))
+
+    @cached_property
+    def _outline(self) -> dict[str, Row]:
+        outline = self.entries.groupBy("column_name").agg(
+            F.count("*").alias("size"),
+            F.sum(row_bytes(self.entries.drop("column_name"))).alias("bytes"),
+            F.max(F.when(F.col("code") == 0, F.col("value"))).alias("first"),
+        )
+        return {row.column_name: row for row in outline.collect()}
+
 
 def label_encode(df: DataFrame, columns: Names) -> DataFrame:
     """Adds ``<name>_encoded``, the rank of each text among its column's distinct values. Null stays null."""
@@ -88,7 +90,7 @@ def frequency_index(train: DataFrame, df: DataFrame, columns: Names) -> DataFram
 
 
 def impute_category(train: DataFrame, df: DataFrame, columns: Names, prefix: str = "imputed_") -> DataFrame:
-    """Adds a prefixed copy of each text, with null and unseen values as the most frequent one in ``train``."""
+    """Adds a prefixed copy of each text. Null and unseen values get the most frequent one in ``train``."""
     vocabulary = Vocabulary.fit(train, columns, by_frequency=True)
     outputs = {name: prefix + name for name in as_list(columns)}
     return vocabulary.encode(df, outputs).withColumns(
@@ -99,14 +101,6 @@ def impute_category(train: DataFrame, df: DataFrame, columns: Names, prefix: str
     )
 
 
-def _sorted_levels(columns: Sequence[str], values: DataFrame) -> dict[str, list]:
-    """Gathers the values of a table whose rows each hold one of them, in the column it belongs to."""
-    rows = values.dropna("all").distinct().limit(MAX_FLAGS + 1).collect()
-    if len(rows) > MAX_FLAGS:
-        raise ValueError(f"{list(columns)} have more than {MAX_FLAGS} values; give them codes instead of flags.")
-    return {name: sorted(row[name] for row in rows if row[name] is not None) for name in columns}
-
-
 def levels_of(source: DataFrame | Distribution, columns: Names) -> dict[str, list]:
     """The sorted values of a few categorical columns, from one scan or from counts that exist already."""
     columns = as_list(columns)
@@ -115,8 +109,12 @@ def levels_of(source: DataFrame | Distribution, columns: Names) -> dict[str, lis
     else:
         cells = nan_to_null(source).withColumn("column_name", F.explode(F.lit(columns)))
         values = {name: col(name) for name in columns}
-    own = [F.when(F.col("column_name") == name, value).alias(name) for name, value in values.items()]
-    return _sorted_levels(columns, cells.select(*own))
+    # Each row keeps one value, in a column of its own, so that the columns can differ in type.
+    apart = [F.when(F.col("column_name") == name, value).alias(name) for name, value in values.items()]
+    rows = cells.select(*apart).dropna("all").distinct().limit(MAX_FLAGS + 1).collect()
+    if len(rows) > MAX_FLAGS:
+        raise ValueError(f"{columns} have more than {MAX_FLAGS} values; give them codes instead of flags.")
+    return {name: sorted(row[name] for row in rows if row[name] is not None) for name in columns}
 
 
 def flag_name(column: str, level: object) -> str:

@@ -45,9 +45,8 @@ def pairwise_products(df: DataFrame, columns: Names, include_self: bool = False)
 def pairwise_max(df: DataFrame, columns: Names) -> DataFrame:
     """Adds ``max_<a>_<b>`` for every two columns. It is null only if both are missing."""
     values = {name: as_measure(col(name)) for name in as_list(columns)}
-    return df.withColumns(
-        {f"max_{first}_{second}": F.greatest(values[first], values[second]) for first, second in combinations(values, 2)}
-    )
+    pairs = combinations(values, 2)
+    return df.withColumns({f"max_{a}_{b}": F.greatest(values[a], values[b]) for a, b in pairs})
 
 
 def add_gaussian_noise(

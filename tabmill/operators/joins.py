@@ -18,7 +18,9 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: Names, suffixes: tuple[str, str] = SUFFIXES) -> DataFrame:
+def join_inner(
+    left: DataFrame, right: DataFrame, on: Names, suffixes: tuple[str, str] = SUFFIXES
+) -> DataFrame:
     """An inner join in which null keys match. Other columns that both sides have take the suffixes."""
     on = as_list(on)
     shared = [name for name in left.columns if name in right.columns and name not in on]

@@ -50,10 +50,8 @@ class Lookup:
         """Adds statistics that were computed per group of ``df`` to its rows. Null is a group too."""
         if as_list(by):
             return self._join(df, {name: col(name) for name in as_list(by)}, "inner", match_nulls=True)
-        row = self.table.first()
-        return df.withColumns(
-            {field.name: F.lit(row[field.name] if row else None).cast(field.dataType) for field in self.table.schema}
-        )
+        overall = self.table.select(F.struct("*")).scalar()
+        return df.withColumn("_overall", overall).select("*", "_overall.*").drop("_overall")
 
     def _join(self, df: DataFrame, on: Mapping[str, Column], how: str, match_nulls: bool) -> DataFrame:
         hidden = {name: f"_lookup_key_{i}" for i, name in enumerate(on)}
@@ -85,8 +83,8 @@ def _salt_hot_keys(
         return F.pmod(F.xxhash64(*key), partitions * _BUCKETS_PER_PARTITION).cast("int")
 
     sizes = dict(df.groupBy(bucket(probes)).count().collect())
-    fair_share = sum(sizes.values()) / partitions
-    hot = {number: math.ceil(2 * rows / fair_share) for number, rows in sizes.items() if rows > fair_share / 2}
+    half_a_task = sum(sizes.values()) / partitions / 2
+    hot = {number: math.ceil(rows / half_a_task) for number, rows in sizes.items() if rows > half_a_task}
 
     def ways(key: Sequence[Column]) -> Column:
         return F.coalesce(look_up(bucket(key), hot), F.lit(1))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions import markup
-from tabmill.functions.expressions import col, cols
+from tabmill.functions.expressions import col, cols, struct_of
 
 
 def _numbered(df: DataFrame, page: str, items: Column) -> DataFrame:
@@ -22,10 +22,8 @@ def html_table_rows(df: DataFrame, page: str, table: int = 1, cell: int = 9, ski
     """
 
     def wanted_cells(row: Column) -> Column:
-        return F.struct(
-            F.get(markup.row_cells(row, "th"), 0).alias("label"),
-            F.get(markup.row_cells(row, "td"), cell).alias("cell"),
-        )
+        headers, cells = markup.row_cells(row, "th"), markup.row_cells(row, "td")
+        return struct_of(label=F.get(headers, 0), cell=F.get(cells, cell))
 
     chosen = markup.nth_element(markup.simplify(col(page)), "table", table, flatten_nested=True)
     rows = F.transform(markup.table_rows(chosen, skip), wanted_cells)
@@ -49,7 +47,7 @@ def html_list_items(
 
     def items_of(topic: str, index: int, item_class: str | None) -> Column:
         container = markup.nth_element(col(page), tag, index, css_class)
-        return F.struct(F.lit(topic).alias("topic"), markup.elements(container, "li", item_class).alias("_items"))
+        return struct_of(topic=topic, _items=markup.elements(container, "li", item_class))
 
     kept = cols(name for name in df.columns if name != page)
     topics = F.array(*[items_of(topic, *place) for topic, place in lists.items()])

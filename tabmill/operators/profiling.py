@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list, col, cols, pick
+from tabmill.functions.expressions import Names, as_list, col, cols, pick, struct_of
 from tabmill.functions.numbers import as_measure
 from tabmill.operators.columns import columns_of_type, literal_table, nan_to_null
 from tabmill.operators.distribution import QUARTILES, Distribution
@@ -30,13 +30,7 @@ def aggregate_columns(
     df: DataFrame, columns: Names, statistics: Callable[[Column], Mapping[str, Column]], by: Names = ()
 ) -> DataFrame:
     """Computes the same aggregates of several columns in one pass, with one row per group and column."""
-    rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[value.alias(label) for label, value in statistics(col(name)).items()],
-        )
-        for name in as_list(columns)
-    ]
+    rows = [struct_of(column_name=name, **statistics(col(name))) for name in as_list(columns)]
     return df.groupBy(*cols(by)).agg(F.array(*rows).alias("_rows")).select(*cols(by), F.inline("_rows"))
 
 
@@ -57,7 +51,7 @@ def group_mean(df: DataFrame, by: Names, column: str) -> DataFrame:
 
 
 def group_skewness(df: DataFrame, by: Names, column: str) -> DataFrame:
-    """:func:`group_mean` with the bias-corrected ``skewness``: null below three values, 0 if all are equal."""
+    """:func:`group_mean` with the bias-corrected ``skewness``: null below three values, 0 if constant."""
     value = as_measure(col(column))
     n = F.count(value).cast("double")
     skewness = (
@@ -71,7 +65,7 @@ def group_skewness(df: DataFrame, by: Names, column: str) -> DataFrame:
 
 
 def missing_counts(df: DataFrame, columns: Names | None = None, by: Names = ()) -> DataFrame:
-    """``missing_rows`` per column, beside the group's ``total_rows`` and its ``complete_rows`` without a gap."""
+    """``missing_rows`` per column, beside the group's ``total_rows`` and ``complete_rows``."""
     columns = as_list(df.columns if columns is None else columns)
     complete = F.expr(" and ".join(f"{name} is not null" for name in cols(columns)))
     rows = F.count("*")
@@ -122,7 +116,8 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: Names | None = None, by: Names = ()) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles, by default of all numbers."""
-    return description(Distribution.of(df, columns_of_type(df, "numeric", by) if columns is None else columns, by))
+    columns = columns_of_type(df, "numeric", exclude=by) if columns is None else columns
+    return description(Distribution.of(df, columns, by))
 
 
 def description(distribution: Distribution) -> DataFrame:

@@ -10,23 +10,26 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list, cols
+from tabmill.functions.expressions import Names, as_list, cols, named, struct_of
 from tabmill.operators.lookup import Lookup
 from tabmill.settings import shuffle_partitions, task_rows
 from tabmill.workspace import materialize
 
+Order = Sequence[Column | str]
+Weights = Mapping[str, Column]
+
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
 
-def _slice(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _slice(df: DataFrame, order: Order) -> DataFrame:
     """Range-partitions ``df``. The bounds come from a sample, so the result must be materialized."""
     # The source partition breaks ties, so that a long run of equal rows can span several slices.
     tagged = df.withColumn("_source", F.spark_partition_id())
     return tagged.repartitionByRange(shuffle_partitions(df.sparkSession), *order, "_source").drop("_source")
 
 
-def add_row_id(df: DataFrame, order: Sequence[Column | str], name: str = "row_id") -> DataFrame:
+def add_row_id(df: DataFrame, order: Order, name: str = "row_id") -> DataFrame:
     """Numbers the rows from 0 without gaps in the given order, with one shuffle."""
     place_in_slice = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
     sliced = materialize(
@@ -45,49 +48,50 @@ def largest_group(df: DataFrame, by: Names) -> int:
 
 
 def running_totals(
-    df: DataFrame,
-    by: Names,
-    order: Sequence[Column | str],
-    weights: Mapping[str, Column],
-    group_rows: int | None = None,
+    df: DataFrame, by: Names, order: Order, weights: Weights, group_rows: int | None = None
 ) -> DataFrame:
     """For each weight ``w``, adds its sum over the group's earlier rows and over the whole group.
 
     The new columns are ``w_before`` and ``w_total``. ``group_rows`` is an upper bound on the size of a group,
     which is measured if it is not given. Groups too large for one task are summed slice by slice.
     """
-    by = as_list(by)
     if group_rows is None:
         df = materialize(df)
         group_rows = largest_group(df, by)
     if group_rows <= task_rows(df.sparkSession):
         return df.withColumns(_sums_before(by, order, weights) | _group_sums(by, order, weights))
+    return _running_totals_by_slice(df, as_list(by), order, weights)
+
 
+def _running_totals_by_slice(df: DataFrame, by: list[str], order: Order, weights: Weights) -> DataFrame:
     sliced = materialize(_slice(df, [*cols(by), *order]).withColumn("_slice", F.spark_partition_id()))
     slice_key = [*by, "_slice"]
-    slice_sums = {name: F.col(f"_{name}") for name in weights}
-    carried = {f"_{name}": value for name, value in _sums_before(by, ["_slice"], slice_sums).items()}
-    offsets = (
-        sliced.groupBy(*cols(slice_key))
-        .agg(*[F.sum(weight).alias(f"_{name}") for name, weight in weights.items()])
-        .withColumns(carried | _group_sums(by, ["_slice"], slice_sums))
-        .drop(*[f"_{name}" for name in weights])
+    per_slice = sliced.groupBy(*cols(slice_key)).agg(
+        struct_of(**{name: F.sum(weight) for name, weight in weights.items()}).alias("_sums")
+    )
+    slice_sums = {name: F.col("_sums")[name] for name in weights}
+    offsets = per_slice.select(
+        *cols(slice_key),
+        struct_of(**_sums_before(by, ["_slice"], slice_sums)).alias("_carried"),
+        *named(_group_sums(by, ["_slice"], slice_sums)),
     )
-    within = _sums_before(slice_key, order, weights)
+    within_slice = _sums_before(slice_key, order, weights)
     return (
         Lookup.of(offsets)
         .attach_to_groups(sliced, slice_key)
-        .withColumns({name: value + F.col(f"_{name}") for name, value in within.items()})
-        .drop("_slice", *carried)
+        .withColumns({name: F.col("_carried")[name] + value for name, value in within_slice.items()})
+        .drop("_slice", "_carried")
     )
 
 
-def _sums_before(by: Names, order: Sequence[Column | str], weights: Mapping[str, Column]) -> dict[str, Column]:
+def _sums_before(by: Names, order: Order, weights: Weights) -> dict[str, Column]:
     earlier = Window.partitionBy(*cols(by)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return {f"{name}_before": F.coalesce(F.sum(weight).over(earlier), F.lit(0)) for name, weight in weights.items()}
+    sums = {name: F.sum(weight).over(earlier) for name, weight in weights.items()}
+    return {f"{name}_before": F.coalesce(total, F.lit(0)) for name, total in sums.items()}
 
 
-def _group_sums(by: Names, order: Sequence[Column | str], weights: Mapping[str, Column]) -> dict[str, Column]:
+def _group_sums(by: Names, order: Order, weights: Weights) -> dict[str, Column]:
+    """The order does not affect these sums, but it lets them share a window with :func:`_sums_before`."""
     ordered = Window.partitionBy(*cols(by)).orderBy(*order)
     group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {f"{name}_total": F.sum(weight).over(group) for name, weight in weights.items()}

@@ -1,32 +1,14 @@
-"""Samples and splits that depend only on a seed and the rows' keys, not on their order or partitioning."""
+"""Samples that depend only on a seed and the rows' keys, not on their order or partitioning."""
 
 import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.draws import random_bits, uniform
-from tabmill.functions.expressions import Names, as_list, col, cols
+from tabmill.functions.draws import random_choice, uniform
+from tabmill.functions.expressions import Names, col, cols
 from tabmill.operators.lookup import Lookup
 from tabmill.operators.ranking import running_totals
-from tabmill.settings import shuffle_partitions
-
-TRAIN, TEST = "train", "test"
-MAX_CLASSES = 1000
-
-
-def class_sizes(df: DataFrame, label: str) -> dict[object, int]:
-    """The number of rows of each non-null class, in ascending order of class."""
-    counts = df.where(col(label).isNotNull()).groupBy(col(label)).count()
-    rows = counts.orderBy(col(label)).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label!r} has more than {MAX_CLASSES} values, so it is not a class label.")
-    return dict(rows)
 
 
 def sample_fraction(df: DataFrame, key: Names, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -34,140 +16,41 @@ def sample_fraction(df: DataFrame, key: Names, fraction: float = 0.01, seed: int
     return df.where(uniform(cols(key), seed, "sample") < fraction)
 
 
-def sample_n(df: DataFrame, key: Names, n: int = 100_000, by: Names = (), seed: int = 1) -> DataFrame:
+def sample_n(
+    df: DataFrame, key: Names, n: int = 100_000, by: Names = (), seed: int = 1, has_copies: bool = True
+) -> DataFrame:
     """Draws exactly ``n`` rows of each group, or all it has, numbered from 1 in ``draw_no``.
 
     The rows up to any smaller ``draw_no`` are a sample too. Rows with equal keys must be copies. They are
-    drawn one by one, so a row that fills a third of the table fills a third of the sample.
+    drawn one by one, so a row that fills a third of the table fills a third of the sample. Counting them
+    takes a shuffle, which ``has_copies=False`` saves where keys are unique.
     """
-    copy, copies = F.col("_copy"), F.col("_copies")
-    # Copy i of c draws within the i-th of c equal parts of the range, so only the first n can be chosen.
-    draws = (
-        df.groupBy(*cols(df.columns))
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(n)) - 1)))
-        .withColumn("_draw", (copy + uniform([*cols(key), copy], seed, "draw")) / copies)
-    )
+    if has_copies:
+        draws = _draw_for_each_copy(df, key, n, seed)
+    else:
+        draws = df.withColumn("_draw", uniform([*cols(key), F.lit(0).cast("bigint")], seed, "draw"))
+
     # Only the lowest draws need ranking. Fewer than n of them lie below this bound with a chance of 1e-21.
-    enough = n + 10 * math.sqrt(n) + 100
+    enough = math.ceil(n + 10 * math.sqrt(n) + 100)
     sizes = Lookup.of(df.groupBy(*cols(by)).agg(F.count("*").alias("_rows")))
     lowest = sizes.attach_to_groups(draws, by).where(F.col("_draw") * F.col("_rows") < enough)
-    ranked = running_totals(lowest, by, ["_draw", *cols(key), "_copy"], {"_drawn": F.lit(1)}, math.ceil(enough))
-    draw_no = (F.col("_drawn_before") + 1).cast("int").alias("draw_no")
-    return ranked.where(F.col("_drawn_before") < n).select(*cols(df.columns), draw_no)
-
-
-def split_random(df: DataFrame, key: Names, test_size: float, seed: int = 42) -> DataFrame:
-    """Adds ``split``, which is ``test`` with probability ``test_size`` and otherwise ``train``."""
-    return df.withColumn("split", F.when(uniform(cols(key), seed, "split") < test_size, TEST).otherwise(TRAIN))
-
-
-def random_folds(df: DataFrame, key: Names, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Adds a ``fold`` from 1, each equally likely."""
-    return df.withColumn("fold", (F.pmod(random_bits(cols(key), seed, "fold"), folds) + 1).cast("int"))
-
-
-def split_exact(df: DataFrame, key: Names, test_size: float, seed: int = 42, name: str = "split") -> DataFrame:
-    """Like :func:`split_random`, with exactly ``test_size`` of the rows held out, rounded up.
-
-    Keys must be unique. Splits that are stored under different names are independent of each other.
-    """
-    part = _deal(df, key, F.lit(0), 1, lambda sizes: [[_share(sizes[0], test_size)]], seed, name)
-    return df.withColumn(name, F.when(part == 0, TEST).otherwise(TRAIN))
-
-
-def split_stratified(
-    df: DataFrame, key: Names, label: str, test_size: float = 0.1, folds: int = 5, seed: int = 42
-) -> DataFrame:
-    """Holds out exactly ``test_size`` of the labelled rows in class proportion, and cuts the rest into folds.
-
-    It adds ``split`` and, for training rows, a ``fold`` from 1. Fold sizes differ by at most one, overall
-    and within each class. Keys must be unique.
-    """
+    ranked = running_totals(lowest, by, ["_draw", *cols(key)], {"_drawn": F.lit(1)}, group_rows=enough)
+    draw_no = F.col("_drawn_before") + 1
+    return ranked.where(draw_no <= n).select(*cols(df.columns), draw_no.cast("int").alias("draw_no"))
 
-    def part_sizes(sizes: Sequence[int]) -> list[list[int]]:
-        parts, dealt = [], 0
-        for size, held_out in zip(sizes, _apportion(_share(sum(sizes), test_size), sizes), strict=True):
-            rest = size - held_out
-            # Each class goes on dealing at the fold where the one before it stopped.
-            parts.append([held_out, *(len(range((fold - dealt) % folds, rest, folds)) for fold in range(folds - 1))])
-            dealt += rest
-        return parts
 
-    labelled = df.where(col(label).isNotNull())
-    classes = list(class_sizes(labelled, label))
-    known = F.lit(classes).cast(f"array<{df.schema[label].dataType.simpleString()}>")
-    stratum = (F.array_position(known, col(label)) - 1).cast("int")
-    part = _deal(labelled, key, stratum, len(classes), part_sizes, seed, "stratified")
-    fold = F.col("fold")
+def _draw_for_each_copy(df: DataFrame, key: Names, n: int, seed: int) -> DataFrame:
+    """Copy i of c draws within the i-th of c equal parts of the range, so only the first n can be chosen."""
+    copy, copies = F.col("_copy"), F.col("_copies")
     return (
-        labelled.withColumns({"split": F.lit(TRAIN), "fold": part})
-        .withColumns({"split": F.when(fold == 0, TEST).otherwise(TRAIN), "fold": F.when(fold > 0, fold)})
+        df.groupBy(*cols(df.columns))
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(n)) - 1)))
+        .withColumn("_draw", (copy + uniform([*cols(key), copy], seed, "draw")) / copies)
     )
 
 
 def rebalance(df: DataFrame, key: Names, parts: int = 8, name: str = "output_no") -> DataFrame:
     """Deals rows at random to exactly ``parts`` partitions, and adds the number of each row's partition."""
-    number = F.pmod(random_bits(cols(key), 0, "rebalance"), parts).cast("int")
+    number = random_choice(cols(key), 0, "rebalance", parts)
     return df.withColumn(name, number).repartitionById(parts, col(name))
-
-
-def _share(rows: int, fraction: float) -> int:
-    """``fraction`` of ``rows``, rounded up. In floating point a tenth of 30 would round up to 4."""
-    return math.ceil(Fraction(fraction).limit_denominator(10**9) * rows)
-
-
-def _apportion(places: int, sizes: Sequence[int]) -> list[int]:
-    """Shares out places in proportion. Those left go to the largest remainders, the earlier on ties."""
-    shares = [divmod(places * size, sum(sizes)) for size in sizes]
-    left_over = places - sum(whole for whole, _ in shares)
-    favoured = sorted(range(len(sizes)), key=lambda i: -shares[i][1])[:left_over]
-    return [whole + (i in favoured) for i, (whole, _) in enumerate(shares)]
-
-
-def _deal(
-    df: DataFrame,
-    key: Names,
-    stratum: Column,
-    strata: int,
-    part_sizes: Callable[[Sequence[int]], Sequence[Sequence[int]]],
-    seed: int,
-    purpose: str,
-) -> Column:
-    """An expression that deals the rows of each stratum, in random order, to parts of exact sizes.
-
-    ``part_sizes`` maps the sizes of the strata to the sizes of each one's parts but the last, which takes
-    the rest. The table is neither sorted nor shuffled. One pass counts the draws in equal buckets, a second
-    ranks only the buckets in which a part ends, and a row's part is the number of such ends before its draw.
-    """
-    draw = uniform(cols(key), seed, purpose)
-    ticket = F.struct(draw.alias("_0"), *[col(name).alias(f"_{i + 1}") for i, name in enumerate(as_list(key))])
-    buckets = max(256, 4 * shuffle_partitions(df.sparkSession) // max(strata, 1))
-    tickets = df.select(ticket.alias("ticket"), (stratum * buckets + F.floor(draw * buckets)).alias("bucket"))
-
-    counts = dict(tickets.groupBy("bucket").count().collect())
-    rows_before = list(accumulate((counts.get(bucket, 0) for bucket in range(strata * buckets)), initial=0))
-    starts = rows_before[::buckets]
-    ends = defaultdict(list)
-    for number, sizes in enumerate(part_sizes([end - start for start, end in zip(starts, starts[1:])])):
-        for dealt in accumulate(sizes):
-            bucket = bisect_left(rows_before, starts[number] + dealt) - 1
-            ends[number].append((bucket, starts[number] + dealt - rows_before[bucket]) if dealt else None)
-
-    last_tickets = _tickets_at(tickets, {end for places in ends.values() for end in places if end})
-    part = F.when(F.lit(False), 0)
-    for number, places in ends.items():
-        passed = [(ticket > last_tickets[end]).cast("int") if end else F.lit(1) for end in places]
-        part = part.when(stratum == number, sum(passed[1:], passed[0]))
-    return part
-
-
-def _tickets_at(tickets: DataFrame, places: set[tuple[int, int]]) -> Mapping[tuple[int, int], Column]:
-    """The tickets at some ``(bucket, rank from 1)`` places, as literals."""
-    found = (
-        tickets.where(F.col("bucket").isin([bucket for bucket, _ in places]))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("ticket")))
-        .where(F.concat_ws(":", "bucket", "rank").isin([f"{bucket}:{rank}" for bucket, rank in places]))
-    )
-    ticket_type = tickets.schema["ticket"].dataType.simpleString()
-    return {(row.bucket, row.rank): F.struct(*map(F.lit, row.ticket)).cast(ticket_type) for row in found.collect()}

@@ -15,12 +15,10 @@ def minmax_parameters(train: DataFrame, columns: Names) -> DataFrame:
 
     def statistics(column: Column) -> dict[str, Column]:
         value = as_measure(column)
-        return {"min": F.min(value), "max": F.max(value)}
+        low, high = F.min(value), F.max(value)
+        return {"min": low, "max": high, "scale": F.when(low == high, 1.0).otherwise(1 / (high - low))}
 
-    width = F.col("max") - F.col("min")
-    return aggregate_columns(train, columns, statistics).select(
-        F.col("column_name").alias("name"), "min", "max", F.when(width == 0, 1.0).otherwise(1 / width).alias("scale")
-    )
+    return aggregate_columns(train, columns, statistics).withColumnRenamed("column_name", "name")
 
 
 def minmax_scale(df: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -35,9 +33,8 @@ def minmax_scale(df: DataFrame, parameters: DataFrame) -> DataFrame:
 
 def column_means(train: DataFrame, columns: Names) -> dict[str, float | None]:
     """The mean of each column's present values, or None where it has none."""
-    if not as_list(columns):
-        return {}
-    return train.agg(*[F.avg(as_measure(col(name))).alias(name) for name in as_list(columns)]).first().asDict()
+    means = [F.avg(as_measure(col(name))).alias(name) for name in as_list(columns)]
+    return train.agg(*means).first().asDict() if means else {}
 
 
 def impute_mean(df: DataFrame, means: Mapping[str, float | None], prefix: str = "imputed_") -> DataFrame:

@@ -8,13 +8,14 @@ row per distinct x. That suits an x such as a clock time or an age; round a cont
 from dataclasses import replace
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names, as_list, col, cols
-from tabmill.functions.numbers import is_finite
+from tabmill.functions.numbers import is_finite, ratio_or_zero
+from tabmill.operators import local_lines
 from tabmill.operators.distribution import Distribution
 from tabmill.operators.lookup import Lookup
 from tabmill.settings import shuffle_partitions
@@ -23,6 +24,9 @@ from tabmill.workspace import materialize
 MAX_DISTINCT_X = 100_000
 _RESIDUAL_CUTOFF = 6.0
 
+# The helper travels with the tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(local_lines)
+
 
 def lowess_trend(
     df: DataFrame, x: str, y: str, by: Names = (), frac: Fraction = Fraction(2, 3), robust_iters: int = 3
@@ -31,88 +35,62 @@ def lowess_trend(
 
     Each line is fitted to the nearest ``frac`` of the group's rows with tricube weights. It is then refitted
     ``robust_iters`` times, with rows weighed down by their last residual against six times the median one.
+    A group whose median residual is 0 keeps the fit it has.
     """
-    keys = [*as_list(by), "column_name"]
+    by = tuple(as_list(by))
+    keys = [*by, "column_name"]
     cells = materialize(
         df.where(is_finite(col(x)) & is_finite(col(y)))
         .groupBy(*cols(by), col(x).cast("double").alias("_x"), col(y).cast("double").alias("_y"))
         .agg(F.count("*").alias("n"), F.lit(y).alias("column_name"))
     )
-    most_cells, most_x = (
-        cells.groupBy(*cols(keys))
-        .agg(F.count("*").alias("_cells"), F.count_distinct("_x").alias("_xs"))
-        .agg(F.coalesce(F.max("_cells"), F.lit(0)), F.coalesce(F.max("_xs"), F.lit(0)))
-        .first()
-    )
+    most_cells, most_x = _largest_sizes(cells, keys)
     if most_x > MAX_DISTINCT_X:
-        raise ValueError(f"{x!r} has {most_x} distinct values in one group; round it to {MAX_DISTINCT_X} at most.")
+        raise ValueError(f"{x!r} has over {MAX_DISTINCT_X} distinct values in one group; round it first.")
 
-    fit = Lookup.of(_fit_lines(cells, keys, frac, F.lit(1.0), F.lit(None).cast("double")))
+    fit = Lookup.of(_fit_lines(_points(cells, keys, weight=F.lit(1.0), settled=F.lit(None)), keys, frac))
+    residual, cutoff = F.abs(F.col("_y") - F.col("trend")), F.col("median") * _RESIDUAL_CUTOFF
+    weight = F.when(residual < cutoff, F.pow(1 - F.pow(residual / cutoff, 2), 2)).otherwise(0.0)
     for _ in range(robust_iters):
-        residuals = fit.attach_to_groups(cells, [*keys, "_x"]).withColumn("value", F.abs(F.col("_y") - F.col("trend")))
-        medians = Distribution(residuals, tuple(as_list(by)), most_cells).quartiles().select(*cols(keys), "median")
-        # There are no more groups than fitted points, so the size of the fit bounds the medians too.
-        residuals = replace(fit, table=materialize(medians)).attach_to_groups(residuals, keys)
-        cutoff = F.col("median") * _RESIDUAL_CUTOFF
-        weight = F.when(F.col("value") < cutoff, F.pow(1 - F.pow(F.col("value") / cutoff, 2), 2)).otherwise(0.0)
+        fitted = fit.attach_to_groups(cells, [*keys, "_x"])
+        medians = Distribution(fitted.withColumn("value", residual), by, most_cells).quartiles()
+        # Neither a later fit nor the one median per group is larger than the first fit, which was measured.
+        scales = replace(fit, table=materialize(medians.select(*cols(keys), "median")))
         settled = F.when(cutoff == 0, F.col("trend"))
-        fit = replace(fit, table=materialize(_fit_lines(residuals, keys, frac, weight, settled)))
+        points = _points(scales.attach_to_groups(fitted, keys), keys, weight, settled)
+        fit = replace(fit, table=materialize(_fit_lines(points, keys, frac)))
     return fit.table.select(*cols(by), F.col("_x").alias(x), "trend")
 
 
-def _fit_lines(cells: DataFrame, keys: list[str], frac: Fraction, weight: Column, settled: Column) -> DataFrame:
-    """One fit. Where ``settled`` is not null it is the result, because refitting has stopped there."""
+def _largest_sizes(cells: DataFrame, keys: list[str]) -> tuple[int, int]:
+    """The most distinct ``(x, y)`` and the most distinct x in any group."""
+    sizes = cells.groupBy(*cols(keys)).agg(F.count("*").alias("_cells"), F.count_distinct("_x").alias("_xs"))
+    most_cells, most_x = sizes.agg(F.max("_cells"), F.max("_xs")).first()
+    return most_cells or 0, most_x or 0
+
+
+def _points(cells: DataFrame, keys: list[str], weight: Column, settled: Column) -> DataFrame:
+    """The sums per distinct x. Where ``settled`` is not null, it is the final trend there."""
     n, y = F.col("n"), F.col("_y")
-    points = cells.groupBy(*cols(keys), "_x").agg(
+    return cells.groupBy(*cols(keys), "_x").agg(
         F.sum(n).alias("_rows"),
+        F.sum(n * weight).alias("_mass"),
+        ratio_or_zero(F.sum(n * weight * y), F.sum(n * weight)).alias("_level"),
         F.when(F.min(y) == F.max(y), F.min(y)).otherwise(F.sum(n * y) / F.sum(n)).alias("_mean"),
-        F.sum(n * weight).alias("_weight"),
-        F.sum(n * weight * y).alias("_weighted_y"),
-        F.max(settled).alias("trend"),
+        F.max(settled.cast("double")).alias("_settled"),
     )
 
-    def reach(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The distance from each x to its k-th nearest row, by bisection over the runs of k sorted rows."""
-        ends = np.cumsum(rows)
-        k = max(int(int(ends[-1]) * frac), 1)
-
-        def x_of(row: np.ndarray) -> np.ndarray:
-            return x[np.minimum(np.searchsorted(ends, row, side="right"), len(x) - 1)]
-
-        first, last = np.zeros_like(ends), np.full_like(ends, ends[-1] - k)
-        while (first < last).any():
-            middle = (first + last) // 2
-            move_on = (x - x_of(middle) > x_of(middle + k) - x) & (first < last)
-            first, last = np.where(move_on, middle + 1, first), np.where(move_on, last, middle)
-        return np.maximum(x - x_of(first), x_of(first + k - 1) - x)
-
-    def fit_group(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("_x")
-        x, mean, mass, weighted_y = (group[name].to_numpy() for name in ("_x", "_mean", "_weight", "_weighted_y"))
-        level = np.divide(weighted_y, mass, out=np.zeros_like(mass), where=mass > 0)
-        radius = reach(x, group["_rows"].to_numpy())
-        trend = mean.copy()
-        for at in np.array_split(np.arange(len(x)), min(len(x), 1 + len(x) ** 2 // 50_000)):
-            with np.errstate(divide="ignore", invalid="ignore"):
-                offset = x - x[at, None]
-                nearness = np.fmin(np.abs(offset) / radius[at, None], 1.0)
-                kernel = 1.0 - nearness * nearness * nearness
-                weights = kernel * kernel * kernel * mass
-                has_line = np.count_nonzero(weights, axis=1) > 1
-                weights /= weights.sum(axis=1, keepdims=True)
-                centre, height = (weights * offset).sum(axis=1), (weights * level).sum(axis=1)
-                offset -= centre[:, None]
-                weights *= offset
-                slope = (weights * (level - height[:, None])).sum(axis=1) / (weights * offset).sum(axis=1)
-                line = height - slope * centre
-                # A line that meets the mean but for rounding must leave a residual of exactly 0.
-                differs = np.abs(line - mean[at]) > 1e-13 * (np.abs(height) + np.abs(slope * centre))
-            trend[at] = np.where(has_line & differs, line, mean[at])
-        return group[[*keys, "_x"]].assign(trend=group["trend"].where(group["trend"].notna(), trend))
+
+def _fit_lines(points: DataFrame, keys: list[str], frac: Fraction) -> DataFrame:
+    def fit_group(group: pa.Table) -> pa.Table:
+        group = group.sort_by("_x")
+        x, rows, *sums = (group[name].to_numpy() for name in ("_x", "_rows", "_mass", "_level", "_mean"))
+        return group.append_column("_line", [local_lines.fit(x, local_lines.reach(x, rows, frac), *sums)])
 
     # A fixed partition count keeps adaptive execution from packing these few but costly rows into one task.
     return (
-        points.repartition(shuffle_partitions(cells.sparkSession), *cols(keys))
+        points.repartition(shuffle_partitions(points.sparkSession), *cols(keys))
         .groupBy(*cols(keys))
-        .applyInPandas(fit_group, points.select(*cols(keys), "_x", "trend").schema)
+        .applyInArrow(fit_group, points.withColumn("_line", F.col("_settled")).schema)
+        .select(*cols(keys), "_x", F.coalesce("_settled", "_line").alias("trend"))
     )

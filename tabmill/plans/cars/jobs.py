@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.operators.joins import union_all
+from tabmill.operators.lookup import Lookup
 from tabmill.operators.profiling import table_shape
 from tabmill.plans.cars import offers
 from tabmill.plans.cars.offers import CATALOG, MODEL, OFFER
 from tabmill.sources import landing
 from tabmill.sources.files import Source, open_files
-from tabmill.sources.tables import FolderTables, replace_all, report
+from tabmill.sources.tables import FolderTables, report
 from tabmill.streaming.folders import run_stream, watch_files
 from tabmill.streaming.tables import AppendTable, KeyedTable
 from tabmill.workspace import materialize
 
+_LEDGER = {"file_name": "string", "landed_at": "timestamp_ntz"}
+
 
 def consolidate_folder(spark: SparkSession, files: Source, staging: str) -> DataFrame:
     """Replaces the staged table of one offer per model, and sets the unreadable lines aside."""
     tables = FolderTables(spark, staging)
-    parsed = materialize(offers.parse(open_files(spark, files)))
-    extracted = landing.readable(parsed)
-    outputs = {
-        "offers": lambda: offers.catalog_of(extracted, offers.folder_order()).drop("offers"),
-        "unreadable_lines": lambda: landing.unreadable(parsed),
-    }
-    staged = replace_all(tables, outputs)["offers"]
-    steps = {"extracted": extracted, "staged": staged}
-    shapes = [table_shape(df).withColumn("step", F.lit(step)) for step, df in steps.items()]
-    report(tables, "shapes", union_all(shapes))
+    parsed = offers.parse(open_files(spark, files))
+    condensed = materialize(offers.condense(parsed, offers.folder_order()))
+    catalog = landing.readable(condensed)
+    tables.replace("unreadable_lines", landing.unreadable(condensed))
+    staged = tables.replace("offers", catalog.drop("offers"))
+
+    records = F.coalesce(F.sum("offers"), F.lit(0))
+    before = catalog.agg(records, F.lit(len(landing.readable(parsed).columns)), F.lit("extracted"))
+    report(tables, "shapes", table_shape(staged).withColumn("step", F.lit("staged")).union(before))
     return staged
 
 
@@ -37,15 +38,22 @@ def merge_new_files(spark: SparkSession, files: Source, output: str) -> DataFram
     A batch counts once its files are in the ledger, which is written last. After a stop before that, the
     catalog is read as it was before the batch, and the batch is done again.
     """
+    files = open_files(spark, files)
     catalog = KeyedTable(spark, f"{output}/catalog", CATALOG, MODEL)
-    ledger = AppendTable(spark, f"{output}/merged_files", {"file_name": "string"})
+    ledger = AppendTable(spark, f"{output}/merged_files", _LEDGER)
     done = max(ledger.batches(), default=-1)
-    new_files = materialize(open_files(spark, files).join(ledger.read(), "file_name", "left_anti"))
-    if new_files.isEmpty():
+
+    pending = Lookup.of(files.select(*_LEDGER).join(ledger.read(), "file_name", "left_anti"))
+    earliest = pending.table.agg(F.min("landed_at").cast("string")).first()[0]
+    if earliest is None:
         return catalog.read(done)
-    new = materialize(offers.catalog_of(offers.extract(new_files), offers.folder_order()))
+    # The bound on the landing time reaches the scan, so the text of earlier files is not read again.
+    recent = files.where(F.col("landed_at") >= earliest)
+    new_files = pending.attach(recent, {name: F.col(name) for name in _LEDGER}, "inner")
+
+    new = materialize(offers.catalog_of(offers.parse(new_files), offers.folder_order()))
     catalog.upsert(offers.merge_catalogs(catalog.read(done), new), done + 1)
-    ledger.append(new_files, done + 1)
+    ledger.append(pending.table, done + 1)
     return catalog.read(done + 1)
 
 
@@ -66,6 +74,6 @@ def stream_catalog(spark: SparkSession, files: Source, output: str, interval: st
     """
     stream = watch_files(spark, files) if isinstance(files, str) else files
     catalog = KeyedTable(spark, f"{output}/catalog", CATALOG, MODEL)
-    changes = offers.catalog_of(landing.readable(landing.parse_files(stream, OFFER)), offers.LANDING_ORDER)
+    changes = offers.catalog_of(landing.parse_files(stream, OFFER), offers.LANDING_ORDER)
     run_stream(changes, catalog.upsert, output, "update", interval)
     return catalog.read()

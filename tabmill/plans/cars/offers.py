@@ -31,10 +31,20 @@ def extract(files: DataFrame) -> DataFrame:
     return landing.readable(parse(files))
 
 
-def catalog_of(offers: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Each model's first offer with its price rounded, and the number of all the model's ``offers``."""
-    first = dedup_keep_first(offers, MODEL, order, [F.count("*").alias("offers")])
-    return first.withColumn("price", round_half_even(F.col("price"))).select(*CATALOG)
+def condense(parsed: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Each model's first offer with its price rounded, and the number of all the model's ``offers``.
+
+    Unreadable lines pass through, each as a row of its own, so that one parse of the files serves both.
+    """
+    line = F.when(F.col("unreadable").isNotNull(), F.concat_ws(":", *ORIGIN))
+    keyed = parsed.withColumn("line", line)
+    first = dedup_keep_first(keyed, [MODEL, "line"], order, [F.count("*").alias("offers")])
+    return first.withColumn("price", round_half_even(F.col("price"))).select(*CATALOG, "unreadable")
+
+
+def catalog_of(parsed: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The offers of :func:`condense`, of a table or a stream."""
+    return condense(parsed.where(F.col("unreadable").isNull()), order).select(*CATALOG)
 
 
 def merge_catalogs(stored: DataFrame, new: DataFrame) -> DataFrame:

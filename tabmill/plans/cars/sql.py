@@ -28,7 +28,8 @@ WITH files AS (
         FROM files
     )
 ), lines AS (
-    SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object FROM pieces
+    SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
+    FROM pieces
 ), csv_lines AS (
     SELECT file_name, line_no, {_CSV_VALUES} AS fields FROM lines WHERE file_format = 'csv'
 ), texts AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names
+from tabmill.functions.expressions import Names, named
 from tabmill.functions.numbers import as_measure, clip_lower, hhmm_to_minutes
 from tabmill.operators.charts import histogram, scatter_grid
 from tabmill.operators.columns import columns_of_type
@@ -101,7 +101,6 @@ def headline(flights: DataFrame, values: Distribution) -> DataFrame:
         "mean_log_arr_delay": F.avg(F.log1p(clip_lower(delay))),
     }
     routes = {f"{HUB}_{to}_rows".lower(): F.count_if(from_hub & (F.col("dest") == to)) for to in DESTINATIONS}
-    figures = [figure.alias(name) for name, figure in (counts | delays | routes).items()]
-    monthly = reports.with_speed(flights).groupBy(*MONTH).agg(*figures)
+    monthly = reports.with_speed(flights).groupBy(*MONTH).agg(*named(counts | delays | routes))
     speeds = values.only("speed").quartiles().select(*MONTH, F.col("median").alias("median_speed"))
     return join_inner(monthly, speeds, MONTH).select(*MONTH, *counts, "median_speed", *delays, *routes)

@@ -13,7 +13,7 @@ from tabmill.operators.features import square_columns
 from tabmill.operators.filters import drop_missing, filter_equals
 from tabmill.operators.joins import join_many, union_all
 from tabmill.operators.lookup import Lookup
-from tabmill.operators.sampling import TEST, TRAIN
+from tabmill.operators.splitting import TEST, TRAIN
 from tabmill.plans.heart import cleaning
 from tabmill.plans.heart.exams import KEY, LABEL
 from tabmill.plans.heart.models import hold_out

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabmill.ml.classifiers import gradient_boosting, linear_svm, random_forest, rbf_svm
 from tabmill.operators.cleaning import Cleaner
 from tabmill.operators.profiling import column_stats, description, value_counts
-from tabmill.operators.sampling import split_stratified
+from tabmill.operators.splitting import split_stratified
 from tabmill.plans.heart import cleaning, jobs, models, preparation
 from tabmill.plans.heart.exams import CLINICAL, KEY, LABEL, typed_exams
 from tabmill.sources.files import read_table

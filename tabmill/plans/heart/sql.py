@@ -5,7 +5,15 @@ from collections.abc import Iterable
 from tabmill.plans.heart.cleaning import ENRICHED, FLAGS, MODELLING
 from tabmill.plans.heart.exams import CLINICAL, CODES, MEASURES
 from tabmill.plans.rates.sql import SMOKING_RATES
-from tabmill.plans.sql_parts import DESCRIPTION, bin_of, box_statistics, cells, each, plain_decimal, without_nan
+from tabmill.plans.sql_parts import (
+    DESCRIPTION,
+    bin_of,
+    box_statistics,
+    cells,
+    each,
+    plain_decimal,
+    without_nan,
+)
 
 
 def _among(columns: Iterable[str]) -> str:

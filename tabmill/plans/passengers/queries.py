@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabmill.operators.columns import columns_of_type
 from tabmill.operators.encoding import frequency_index, impute_category
 from tabmill.operators.profiling import value_counts
-from tabmill.operators.sampling import split_random
 from tabmill.operators.scaling import column_means, impute_mean
+from tabmill.operators.splitting import split_random
 from tabmill.plans.passengers import jobs, survival
 from tabmill.plans.passengers.survival import KEY, LABEL, NOT_FEATURES
 from tabmill.sources.files import read_table

@@ -13,10 +13,10 @@ from tabmill.ml import metrics
 from tabmill.ml.classifiers import random_forest
 from tabmill.ml.predictor import Predictor, Task
 from tabmill.ml.stages import feature_pipeline
-from tabmill.ml.validation import Holdout, grid_search
+from tabmill.ml.validation import Holdout, grid_search, holdout_scores
 from tabmill.operators.columns import literal_table
 from tabmill.operators.filters import drop_missing, filter_equals
-from tabmill.operators.sampling import TEST, TRAIN, random_folds, split_random
+from tabmill.operators.splitting import TEST, TRAIN, random_folds, split_random
 
 KEY, LABEL = "passenger_id", "survived"
 PASSENGERS = {
@@ -83,7 +83,8 @@ def tune_pipeline(
     spark, task = passengers.sparkSession, Task(KEY, LABEL, preparation(passengers))
     train, test = (filter_equals(hold_out(passengers), split=part) for part in (TRAIN, TEST))
     sizes = {str(size): size for size in sorted(product(depths, tree_counts))}
-    grid = {name: random_forest(trees, depth, SEED) for name, (depth, trees) in sizes.items()}
+    # The largest forests start first, so that the small ones fill the time while they grow.
+    grid = {name: random_forest(trees, depth, SEED) for name, (depth, trees) in reversed(sizes.items())}
 
     folded = random_folds(train, KEY, FOLDS, SEED)
     search, final, test_rows = run_concurrently(
@@ -94,10 +95,10 @@ def tune_pipeline(
             test.count,
         ],
     )
-    best = search.best()
-    test_auc = {best: metrics.roc_auc(final.predictions(grid[best]), LABEL).first().auc}
-    rows = [
-        (*size, final.train.size + test_rows, test_rows, search.scores[name], name == best, test_auc.get(name))
-        for name, size in sizes.items()
-    ]
+    best = search.best(list(sizes))
+    tested = holdout_scores([final], LABEL, {best: grid[best]}, metrics.roc_auc)
+    test_auc = dict(tested.select("model_name", "auc").collect())
+
+    counts = (final.train.size + test_rows, test_rows)
+    rows = [(*sizes[name], *counts, search.scores[name], name == best, test_auc.get(name)) for name in sizes]
     return literal_table(spark, rows, _GRID_COLUMNS)

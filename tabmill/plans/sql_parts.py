@@ -41,7 +41,7 @@ def box_statistics(values: str, keys: str) -> str:
         SELECT *, quantile_cont(v, 0.25) OVER box AS q1, quantile_cont(v, 0.75) OVER box AS q3
         FROM ({values}) WHERE v IS NOT NULL WINDOW box AS (PARTITION BY {keys})
     ), fenced AS (
-        SELECT *, round(greatest(q1 - v, v - q3) - 1.5 * (q3 - q1), 10) <= 0 AS inside FROM boxed
+        SELECT *, greatest(q1 - v, v - q3) <= 1.5 * (q3 - q1) * (1 + 1e-10) AS inside FROM boxed
     )
     SELECT {keys}, count(*) AS n, q1, median(v) AS median, q3, min(v) FILTER (inside) AS whisker_low,
            max(v) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outliers

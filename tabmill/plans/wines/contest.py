@@ -11,8 +11,8 @@ from tabmill.ml.selection import champion_challenger
 from tabmill.operators.columns import rename_columns
 from tabmill.operators.features import pairwise_max, pairwise_products
 from tabmill.operators.filters import filter_equals
-from tabmill.operators.sampling import TEST, TRAIN
 from tabmill.operators.scaling import minmax_scale
+from tabmill.operators.splitting import TEST, TRAIN
 from tabmill.plans.wines.samples import DEFAULTS, Settings, numeric_features
 
 CHAMPION = "production"

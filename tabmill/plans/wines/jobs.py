@@ -8,8 +8,8 @@ from tabmill.operators.columns import nan_to_null
 from tabmill.operators.filters import filter_equals
 from tabmill.operators.joins import union_all
 from tabmill.operators.profiling import describe
-from tabmill.operators.sampling import TEST, TRAIN, split_exact
 from tabmill.operators.scaling import minmax_scale
+from tabmill.operators.splitting import TEST, TRAIN, split_exact
 from tabmill.plans.runs import StagedRun
 from tabmill.plans.wines import contest, samples
 from tabmill.plans.wines.contest import CHALLENGERS, CHAMPION
@@ -18,8 +18,11 @@ from tabmill.sources.files import Source, open_table
 from tabmill.sources.tables import CatalogTables, Tables, stage_tables
 from tabmill.workspace import materialize
 
-RAW, CLEAN, SCALING = "raw_wines", "clean_wines", "scaling"
+RAW, CLEAN, SUMMARY, SPLIT, SCALING = "raw_wines", "clean_wines", "clean_summary", "split_wines", "scaling"
 SCALED = {"training_wines": TRAIN, "test_wines": TEST}
+VALIDATIONS = {f"{feature_set}_validation": feature_set for feature_set in (CHAMPION, *CHALLENGERS)}
+DECISION, TRIALS, OUTCOME = "decision", "noise_trials", "feature_sets"
+_RUN_TABLES = (RAW, CLEAN, SUMMARY, SPLIT, SCALING, *SCALED, *VALIDATIONS, DECISION, TRIALS, OUTCOME)
 
 
 def _open(spark: SparkSession, wines: Source) -> DataFrame:
@@ -73,15 +76,16 @@ def select_feature_set(
     Starting the same run again resumes it.
     """
     tables = CatalogTables(spark, f"{output}/{run_id}", database)
-    tables.clear()
+    for name in _RUN_TABLES:
+        tables.drop(name)
     run = StagedRun(tables)
 
     raw = run.stage(RAW, partial(_open, spark, wines))
     cleaned = run.stage(CLEAN, partial(samples.clean, raw, settings))
     marked, _ = run.stages(
         {
-            "split_wines": partial(samples.split, cleaned, settings),
-            "clean_summary": partial(describe, cleaned.drop(settings.key)),
+            SPLIT: partial(samples.split, cleaned, settings),
+            SUMMARY: partial(describe, cleaned.drop(settings.key)),
         }
     )
     scaling = run.stage(SCALING, partial(samples.scaling, marked, settings))
@@ -89,12 +93,12 @@ def select_feature_set(
     train, test = run.stages({name: partial(minmax_scale, rows, scaling) for name, rows in parts.items()})
 
     validations = {
-        f"{feature_set}_validation": partial(_validate, tables, train, feature_set, settings)
-        for feature_set in (CHAMPION, *CHALLENGERS)
+        name: partial(_validate, tables, train, feature_set, settings)
+        for name, feature_set in VALIDATIONS.items()
     }
     validated = union_all(run.stages(validations))
-    winner = run.stage("decision", partial(contest.decide, validated, settings)).first().decision
+    winner = run.stage(DECISION, partial(contest.decide, validated, settings)).first().decision
     trials = None
     if winner != CHAMPION:
-        trials = run.stage("noise_trials", partial(contest.stress_test, marked, scaling, winner, settings))
-    return run.stage("feature_sets", lambda: contest.outcome(validated, test.count(), winner, trials))
+        trials = run.stage(TRIALS, partial(contest.stress_test, marked, scaling, winner, settings))
+    return run.stage(OUTCOME, lambda: contest.outcome(validated, test.count(), winner, trials))

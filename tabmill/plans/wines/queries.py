@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabmill.operators.features import add_gaussian_noise
 from tabmill.operators.filters import drop_missing, filter_equals
 from tabmill.operators.profiling import describe
-from tabmill.operators.sampling import TRAIN
 from tabmill.operators.scaling import minmax_parameters, minmax_scale
+from tabmill.operators.splitting import TRAIN
 from tabmill.plans.wines import contest, jobs, samples
 from tabmill.plans.wines.samples import DEFAULTS, numeric_features
 from tabmill.sources.files import read_table

@@ -8,8 +8,8 @@ from tabmill.operators.cleaning import drop_outliers
 from tabmill.operators.columns import cast_columns, columns_of_type
 from tabmill.operators.encoding import label_encode
 from tabmill.operators.filters import drop_missing, filter_equals
-from tabmill.operators.sampling import TRAIN, split_exact
 from tabmill.operators.scaling import minmax_parameters
+from tabmill.operators.splitting import TRAIN, split_exact
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names
@@ -21,6 +21,11 @@ def _reader(spark: SparkSession, schema: Schema | None) -> DataFrameReader:
     return spark.read if schema is None else spark.read.schema(ddl(schema))
 
 
+def _file_name() -> Column:
+    """Spark reports the name as it stands in a URI, where a plus sign is not a space."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def scan_csv(
     spark: SparkSession, path: str, infer: bool = True, types: Schema | None = None, multiline: bool = False
 ) -> DataFrame:
@@ -77,9 +82,8 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, empty ones included, with a unique ``line_id``, ``file_name`` and ``raw_line``."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), "_metadata.file_name", F.col("value").alias("raw_line")
-    )
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return spark.read.text(path).select(line_id, _file_name(), F.col("value").alias("raw_line"))
 
 
 def scan_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
@@ -96,7 +100,7 @@ def scan_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     }
     patterns = {ending: f"{folder}/*.{ending}" for ending in RECORD_FORMATS}
     frames = [
-        conform(scans[ending](pattern).select("*", "_metadata.file_name"), {"file_name": "string", **schema})
+        conform(scans[ending](pattern).select("*", _file_name()), {"file_name": "string", **schema})
         for ending, pattern in patterns.items()
         if any(matching(spark, pattern))
     ]
@@ -151,7 +155,7 @@ def open_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def open_files(spark: SparkSession, source: Source) -> DataFrame:
-    """A job's input: a landing folder, or a table with one ``file_name``, ``landed_at`` and ``body`` per file."""
+    """A job's input: a landing folder, or a table of ``file_name``, ``landed_at`` and ``body``."""
     if not isinstance(source, str):
         return source
     if _holds(spark, source, "parquet"):
@@ -160,9 +164,12 @@ def open_files(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def whole_files(binary_files: DataFrame) -> DataFrame:
-    """A batch or stream of Spark's ``binaryFile`` source in the form of :func:`open_files`."""
+    """A batch or stream of Spark's ``binaryFile`` source in the form of :func:`open_files`.
+
+    Name and time come from the file listing, so a filter on them skips files without opening them.
+    """
     return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        _file_name(),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )

@@ -1,4 +1,4 @@
-"""Tables of a SQL database. The URL and the connection options, credentials included, come from the caller."""
+"""Tables of a SQL database. The URL and all options, credentials included, come from the caller."""
 
 from collections.abc import Mapping
 
@@ -17,7 +17,7 @@ def scan_jdbc(
 
     With ``split_by``, a numeric or time column, equal ranges of that column are read in parallel.
     """
-    settings = {"url": url, "dbtable": table, "fetchsize": 10_000, **options}
+    settings = {"url": url, "dbtable": table, "fetchsize": 10_000, "numPartitions": CONNECTIONS, **options}
     whole = spark.read.load(format="jdbc", **settings)
     if split_by is None:
         return whole
@@ -26,11 +26,13 @@ def scan_jdbc(
     low, high = spark.read.load(format="jdbc", **settings | {"dbtable": extremes}).first()
     if low is None:
         return whole
-    ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": CONNECTIONS}
-    return spark.read.load(format="jdbc", **ranges | settings)
+    ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
+    return spark.read.load(format="jdbc", **settings | ranges)
 
 
-def _write(df: DataFrame, url: str, table: str, mode: str, column_types: Schema | None, options: Mapping) -> None:
+def _write(
+    df: DataFrame, url: str, table: str, mode: str, column_types: Schema | None, options: Mapping[str, object]
+) -> None:
     settings = {"url": url, "dbtable": table, "batchsize": 10_000, "numPartitions": CONNECTIONS, **options}
     if column_types:
         settings["createTableColumnTypes"] = ddl(column_types)

@@ -10,19 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions import records
-from tabmill.functions.expressions import cols
+from tabmill.functions.expressions import cols, struct_of
 from tabmill.operators.columns import Schema, conform
 from tabmill.settings import shuffle_partitions
 from tabmill.sources.files import RECORD_FORMATS
 
 IGNORED = "ignored"
 LARGE_FILE_BYTES = 1 << 20
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def file_format(file_name: Column) -> Column:
     """``csv``, ``json`` or ``xml`` by the exact ending of a name, otherwise ``ignored``."""
-    return F.coalesce(*[F.when(file_name.endswith(f".{name}"), name) for name in RECORD_FORMATS], F.lit(IGNORED))
+    endings = [F.when(file_name.endswith(f".{name}"), name) for name in RECORD_FORMATS]
+    return F.coalesce(*endings, F.lit(IGNORED))
 
 
 def format_rank(file_name: Column) -> Column:
@@ -79,23 +80,19 @@ def _split(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     kind, lines = file_format(F.col("file_name")), F.col("_lines")
     body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
 
-    def piece(text: Column | None = None, record: Column | None = None) -> Column:
-        return F.struct(F.lit(text).alias("text"), F.lit(record).alias("record"))
+    def unparsed(text: Column) -> Column:
+        return struct_of(text=text, record=None)
 
+    elements = F.transform(records.xml_records(body, fields), lambda row: struct_of(text=None, record=row))
     pieces = (
-        F.when(kind == "csv", F.transform(F.slice(lines, 2, F.size(lines)), lambda line: piece(text=line)))
-        .when(kind == "json", F.transform(lines, lambda line: piece(text=line)))
-        .when(
-            body.rlike(r"\S"),
-            F.coalesce(
-                F.transform(records.xml_records(body, fields), lambda row: piece(record=row)),
-                F.array(piece(text=body)),
-            ),
-        )
+        F.when(kind == "csv", F.transform(F.slice(lines, 2, F.size(lines)), unparsed))
+        .when(kind == "json", F.transform(lines, unparsed))
+        .when(body.rlike(r"\S"), F.coalesce(elements, F.array(unparsed(body))))
     )
     return (
         files.withColumn("_lines", F.when(kind != "xml", records.non_empty_lines(body)))
         .withColumn("_positions", F.when(kind == "csv", records.csv_positions(F.get(lines, 0), fields)))
-        .select(*cols(files.drop("body").columns), "_positions", F.posexplode(pieces).alias("record_no", "_piece"))
+        .select("*", F.posexplode(pieces).alias("record_no", "_piece"))
         .withColumn("record_no", F.col("record_no") + 1)
+        .drop("body", "_lines")
     )

@@ -39,7 +39,7 @@ def sink_parquet(df: DataFrame, folder: str, mode: str = "errorifexists", **opti
 
 def sink_partitions(df: DataFrame, folder: str, by: Names) -> DataFrame:
     """Replaces only those partitions of a Parquet folder that ``df`` has rows for, and returns all of it."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*as_list(by)).parquet(folder)
+    df.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", as_list(by))
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(*cols(df.columns))
 
 

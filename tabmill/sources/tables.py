@@ -102,12 +102,6 @@ class CatalogTables(FolderTables):
         """Takes a table out of the catalog if it is there."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
 
-    def clear(self) -> None:
-        """Takes all external tables out of the database."""
-        for table in self.spark.catalog.listTables(quote(self.database)):
-            if table.tableType == "EXTERNAL":
-                self.drop(table.name)
-
     def recover(self, name: str) -> DataFrame | None:
         if not is_complete(self.spark, self.path(name)):
             return None
@@ -121,7 +115,8 @@ def replace_all(tables: Tables, outputs: Mapping[str, Callable[[], DataFrame]])
     def write(name: str) -> DataFrame:
         return tables.replace(name, outputs[name]())
 
-    return dict(zip(outputs, run_concurrently(tables.spark, [partial(write, name) for name in outputs]), strict=True))
+    stored = run_concurrently(tables.spark, [partial(write, name) for name in outputs])
+    return dict(zip(outputs, stored, strict=True))
 
 
 def report(tables: Tables, name: str, df: DataFrame) -> DataFrame:

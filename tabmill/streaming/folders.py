@@ -10,6 +10,8 @@ from tabmill.operators.columns import Schema, ddl
 from tabmill.sources.files import whole_files
 from tabmill.sources.sinks import sink_parquet
 
+FILES_PER_BATCH = 1000
+
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 # The state of these streams never expires, so it belongs on disk rather than on the executors' heap.
@@ -23,19 +25,23 @@ _starting = threading.Lock()
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: Schema, file_format: str = "parquet", files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: Schema,
+    file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the rows of the files that arrive in a folder, however old their time stamps are."""
-    reader = spark.readStream.schema(ddl(schema)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.load(folder, file_format)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(folder, file_format, ddl(schema), **options)
 
 
-def watch_text(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_text(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream with one ``raw_line`` per line of the arriving text files."""
     return watch_folder(spark, folder, {"raw_line": "string"}, "text", files_per_batch)
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream with one ``file_name``, ``landed_at`` and ``body`` per arriving file."""
     return whole_files(watch_folder(spark, folder, _BINARY_FILE, "binaryFile", files_per_batch))
 

@@ -21,7 +21,7 @@ def test_weighted_metrics_agree_with_mllib(spark):
 
 
 def test_binary_metrics_are_zero_rather_than_undefined(spark):
-    rows = [("mixed", 1, 1), ("mixed", 1, 0), ("mixed", 2, 0), ("mixed", 0, 1), ("mixed", 0, 1), ("none", 0, 0)]
+    rows = [("mixed", *pair) for pair in [(1, 1), (1, 0), (2, 0), (0, 1), (0, 1)]] + [("none", 0, 0)]
     found = metrics.binary_metrics(table(spark, "g string, label int, prediction int", rows), "label", by="g")
     assert_rows(found, [("mixed", 1, 2, 1, 1, 0.4, 1 / 3, 0.5, 0.4), ("none", 0, 0, 0, 1, 1, 0, 0, 0)])
 
@@ -31,7 +31,8 @@ def test_the_area_under_the_curve_matches_a_count_of_all_pairs(spark, both_plans
     labels = random.integers(0, 2, 300)
     scores = (random.normal(labels) * 4).round()
     rows = [("ties", int(label), score) for label, score in zip(labels, scores, strict=True)]
-    rows += [("ties", 1, NAN), ("ties", None, 0.0), ("flat", 1, 0.0), ("flat", 0, -0.0), ("one class", 1, 0.5)]
+    rows += [("ties", 1, NAN), ("ties", None, 0.0)]
+    rows += [("flat", 1, 0.0), ("flat", 0, -0.0), ("one class", 1, 0.5)]
     found = metrics.roc_auc(table(spark, "g string, label int, score double", rows), "label", by="g")
     ties = ("ties", labels.sum(), 300 - labels.sum(), brute_force.roc_auc(labels, scores))
     assert_rows(found, [ties, ("flat", 1, 1, 0.5), ("one class", 1, 0, None)])
@@ -53,7 +54,7 @@ def test_the_champion_stays_only_if_it_is_clearly_ahead(spark):
         (None, 0.1, None): "first",
     }
     names = ("champion", "first", "second")
-    rows = [(run, *score) for run, accuracies in enumerate(runs) for score in zip(names, accuracies, strict=True)]
+    rows = [(run, *score) for run, scores in enumerate(runs) for score in zip(names, scores, strict=True)]
     scores = table(spark, "run int, model_name string, accuracy double", [*rows, (0, "other", 1.0)]).dropna()
     expected = [(run, *accuracies, decision) for run, (accuracies, decision) in enumerate(runs.items())]
     assert_rows(champion_challenger(scores, "champion", names[1:], "run"), expected)

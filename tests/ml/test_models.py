@@ -9,7 +9,7 @@ from tabmill.ml.kernel import FourierFeatures
 from tabmill.ml.predictor import Predictor, Task
 from tabmill.ml.stages import assemble_features, feature_pipeline
 from tabmill.ml.validation import GridResult, Holdout, cross_val_scores, grid_search
-from tabmill.operators.sampling import random_folds
+from tabmill.operators.splitting import random_folds
 from tests.support import NAN, assert_rows, assert_same_table, table
 
 
@@ -18,7 +18,8 @@ def points(spark):
     """``side`` is decided by a line, ``ring`` by a circle, and ``band`` has three classes."""
     coordinates = np.random.default_rng(4).normal(size=(900, 2))
     x, y = F.col("x"), F.col("y")
-    return table(spark, "id int, x double, y double", [(i, *point) for i, point in enumerate(coordinates)]).withColumns(
+    rows = [(i, *point) for i, point in enumerate(coordinates)]
+    return table(spark, "id int, x double, y double", rows).withColumns(
         {
             "side": (x + y > 0).cast("int"),
             "ring": (x * x + y * y > 1.39).cast("int"),
@@ -56,7 +57,8 @@ def test_a_linear_classifier_cannot_learn_the_ring(points):
 
 def test_fourier_features_approximate_the_gaussian_kernel(points):
     vectors = assemble_features(["x", "y"]).transform(points.where("id < 50"))
-    rows = FourierFeatures(outputCol="waves", components=4096, seed=1).fit(vectors).transform(vectors).collect()
+    model = FourierFeatures(outputCol="waves", components=4096, seed=1).fit(vectors)
+    rows = model.transform(vectors).collect()
     raw, waves = (np.array([row[name].toArray() for row in rows]) for name in ("features", "waves"))
     standard = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     kernel = np.exp(-((standard[:, None] - standard) ** 2).sum(axis=2) / 2)
@@ -66,14 +68,15 @@ def test_fourier_features_approximate_the_gaussian_kernel(points):
 def test_a_forest_does_not_depend_on_how_its_rows_were_stored(points):
     forest = classifiers.random_forest(trees=5)
     shuffled = points.repartition(7).sortWithinPartitions("y")
-    assert_same_table(train(shuffled, "ring", forest).predict(points), train(points, "ring", forest).predict(points))
+    assert_same_table(*[train(df, "ring", forest).predict(points) for df in (shuffled, points)])
 
 
 @pytest.mark.parametrize("rows", ["true", "ring = 1"])
 def test_a_saved_predictor_scores_the_same_even_with_one_class(spark, points, tmp_path, rows):
     predictor = train(points.where(rows), "ring", classifiers.rbf_svm(components=16, max_iter=3))
     predictor.save(spark, str(tmp_path / "model"))
-    assert_same_table(Predictor.load(spark, str(tmp_path / "model")).predict(points), predictor.predict(points))
+    loaded = Predictor.load(spark, str(tmp_path / "model"))
+    assert_same_table(loaded.predict(points), predictor.predict(points))
 
 
 def test_the_feature_pipeline_fills_every_gap_and_survives_saving(spark, tmp_path):
@@ -81,20 +84,23 @@ def test_the_feature_pipeline_fills_every_gap_and_survives_saving(spark, tmp_pat
     known = table(spark, schema, [(1, 2, None, "y"), (2, 4, NAN, "y"), (3, None, None, "x")])
     feature_pipeline(known, exclude="id").fit(known).save(str(tmp_path / "unit"))
     new = table(spark, schema, [(4, None, 5.0, "x"), (5, 1, None, "unseen")])
-    vectors = PipelineModel.load(str(tmp_path / "unit")).transform(new).select("id", vector_to_array("features"))
+    loaded = PipelineModel.load(str(tmp_path / "unit"))
+    vectors = loaded.transform(new).select("id", vector_to_array("features"))
     assert_rows(vectors, [(4, [15, 9, 25, 3, 5, 1]), (5, [0, 1, 0, 1, 0, 0])])
 
 
 def test_held_out_rows_do_not_shape_their_own_features(spark):
     df = table(spark, "id int, label int, x double", [(1, 0, 2.0), (2, 1, 4.0), (3, 0, None), (4, 1, 99.0)])
-    holdout = Holdout.of(Task("id", "label", feature_pipeline(df, ["id", "label"])), df.where("id < 3"), df.where("id > 2"))
+    task = Task("id", "label", feature_pipeline(df, ["id", "label"]))
+    holdout = Holdout.of(task, df.where("id < 3"), df.where("id > 2"))
     assert_rows(holdout.test.select("label", vector_to_array("features")), [(0, [9, 3]), (1, [9801, 99])])
 
 
 def test_no_fold_is_scored_by_a_model_that_saw_it(points):
     coin = random_folds(points.withColumn("coin", F.pmod(F.xxhash64("id"), 2)), "id", 3)
     memoriser = {"memoriser": classifiers.random_forest(trees=1, depth=20, bootstrap=False, maxBins=256)}
-    scores = cross_val_scores(coin, Task.on_columns("id", "coin", ["x", "y"]), memoriser, metrics.accuracy, 3).collect()
+    task = Task.on_columns("id", "coin", ["x", "y"])
+    scores = cross_val_scores(coin, task, memoriser, metrics.accuracy, 3).collect()
     assert sum(fold.n for fold in scores) == 900
     assert max(fold.accuracy for fold in scores) < 0.6
 
@@ -102,5 +108,6 @@ def test_no_fold_is_scored_by_a_model_that_saw_it(points):
 def test_grid_search_finds_the_setting_that_fits(points):
     grid = {f"depth {depth}": classifiers.random_forest(trees=3, depth=depth) for depth in (1, 5)}
     task = Task.on_columns("id", "ring", ["x", "y"])
-    assert grid_search(random_folds(points, "id", 2), task, grid, metrics.roc_auc, "auc", 2).best() == "depth 5"
+    result = grid_search(random_folds(points, "id", 2), task, grid, metrics.roc_auc, "auc", 2)
+    assert result.best() == "depth 5"
     assert GridResult({"failed": None, "first": 0.0, "second": 0.0}).best() == "first"

@@ -18,7 +18,8 @@ def test_histograms_agree_with_numpy(spark, both_plans):
 
 def test_whiskers_end_at_the_furthest_values_within_the_fences(spark, both_plans):
     spread, flat = [-20, 0, 2, 3, 4, 5, 6, 12, 13], [0, 0, 0, 0, 0, 0, 0, 0, 1]
-    df = table(spark, "spread int, flat int, none int", [(*pair, None) for pair in zip(spread, flat, strict=True)])
+    rows = [(*pair, None) for pair in zip(spread, flat, strict=True)]
+    df = table(spark, "spread int, flat int, none int", rows)
     expected = [("spread", 9, 2, 4, 6, 0, 12, 2), ("flat", 9, 0, 0, 0, 0, 0, 1)]
     assert_rows(box_stats(Distribution.of(df, df.columns)), expected)
 

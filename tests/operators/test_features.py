@@ -64,7 +64,8 @@ def test_label_codes_follow_code_points(spark, both_plans):
 
 
 def test_frequency_codes_and_fills_come_from_the_training_rows(spark, both_plans):
-    train, others = texts(spark, "z", "z", "b", "a", None, None, None), texts(spark, "z", "a", "b", "new", None)
+    train = texts(spark, "z", "z", "b", "a", None, None, None)
+    others = texts(spark, "z", "a", "b", "new", None)
     indexed = encoding.frequency_index(train, others, others.columns).drop("none")
     assert_rows(indexed, [("z", 0, 0), ("a", 1, 0), ("b", 2, 0), ("new", 3, 0), (None, 3, 0)])
     filled = encoding.impute_category(train, others, others.columns).drop(*others.columns)

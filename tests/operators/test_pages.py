@@ -57,15 +57,16 @@ def test_a_large_page_is_read_to_its_end(spark):
 
 
 def test_key_and_rate_are_picked_by_word_position(spark):
-    sentences = ["aged 18–24\xa0years (8.3%)", "aged 65 years and older: no", "aged 65 years\nand older (0%)", "aged"]
-    df = table(spark, "text string", [(sentence,) for sentence in sentences])
+    sentences = ["aged 18–24\xa0years (8.3%)", "aged 65 years and older: no", "aged 65 years\nand older (0%)"]
+    df = table(spark, "text string", [(sentence,) for sentence in [*sentences, "aged"]])
     found = extract_keyed_rate(df, "text", 1, 3, "and older")
     assert_rows(found.select("key", "rate"), [("18–24", 8.3), ("65 and older", 0.0)])
 
 
 def test_only_well_formed_labels_are_ranges(spark):
     labels = ["18–24", "75 and over", "5–5", "18-24", "24–18", "130 and over", "1000–1001", "All ages", None]
-    ranges = parse_range_label(table(spark, "label string", [(label,) for label in labels]), "label", "and over")
+    df = table(spark, "label string", [(label,) for label in labels])
+    ranges = parse_range_label(df, "label", "and over")
     assert_rows(ranges.drop("label"), [(18, 24), (75, 120), (5, 5)])
 
 

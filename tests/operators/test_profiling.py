@@ -26,7 +26,7 @@ def test_describe_agrees_with_pandas(spark, both_plans, values):
 
 
 def test_columns_without_enough_values_are_still_described(spark):
-    df = table(spark, "none int, one int, same double", [(None, 4, 0.1), (None, None, 0.1), (None, None, 0.1)])
+    df = table(spark, "none int, one int, same double", [(None, one, 0.1) for one in (4, None, None)])
     expected = [("none", 0, *[None] * 7), ("one", 1, 4, None, *[4] * 5), ("same", 3, 0.1, 0, *[0.1] * 5)]
     assert_rows(profiling.describe(df), expected)
     assert_rows(profiling.describe(df.limit(0), "one"), [("one", 0, *[None] * 7)])
@@ -79,10 +79,12 @@ def test_skewness_is_bias_corrected(spark):
 def test_correlations_use_the_rows_that_have_both_values(spark):
     rows = [(1.0, 2.0, 0.1, None), (2.0, NAN, 0.1, None), (3.0, 5.0, 0.1, None), (7.0, 6.0, 0.1, None)]
     matrix = pd.DataFrame(rows, columns=list("abcd"), dtype="float64").corr()
-    found = profiling.correlation_matrix(table(spark, "a double, b double, c double, d double", rows), [*"abcd"])
+    df = table(spark, "a double, b double, c double, d double", rows)
+    found = profiling.correlation_matrix(df, df.columns)
     expected = [(a, b, *or_none([matrix.loc[a, b]])) for a in "abcd" for b in "abcd"]
     assert_rows(found.drop("n"), expected)
-    assert_rows(found.where("column_a = 'a'").select("column_b", "n"), [*zip("abcd", [4, 3, 4, 0], strict=True)])
+    counts = found.where("column_a = 'a'").select("column_b", "n")
+    assert_rows(counts, [("a", 4), ("b", 3), ("c", 4), ("d", 0)])
 
 
 def test_the_approximate_profile_keeps_its_error_bounds(spark):

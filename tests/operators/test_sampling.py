@@ -6,16 +6,17 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabmill.operators import sampling
+from tabmill.operators import sampling, splitting
+from tabmill.operators.classes import MAX_CLASSES, Classes
 from tests.support import assert_same_table, plan_of, rows_of, table
 
 DRAWS = {
     "fraction": lambda df, seed: sampling.sample_fraction(df, "id", 0.3, seed),
     "n": lambda df, seed: sampling.sample_n(df, "id", 50, seed=seed),
-    "random": lambda df, seed: sampling.split_random(df, "id", 0.2, seed),
-    "folds": lambda df, seed: sampling.random_folds(df, "id", 3, seed),
-    "exact": lambda df, seed: sampling.split_exact(df, "id", 0.2, seed),
-    "stratified": lambda df, seed: sampling.split_stratified(df, "id", "label", seed=seed),
+    "random": lambda df, seed: splitting.split_random(df, "id", 0.2, seed),
+    "folds": lambda df, seed: splitting.random_folds(df, "id", 3, seed),
+    "exact": lambda df, seed: splitting.split_exact(df, "id", 0.2, seed),
+    "stratified": lambda df, seed: splitting.split_stratified(df, "id", "label", seed=seed),
 }
 
 
@@ -29,14 +30,16 @@ def test_a_draw_depends_on_the_seed_but_not_on_the_layout(spark, draw):
 
 def test_a_split_of_a_sample_with_the_same_seed_is_unbiased(spark):
     sample = sampling.sample_fraction(spark.range(50_000), "id", 0.1, seed=7)
-    sizes = dict(sampling.split_random(sample, "id", 0.2, seed=7).groupBy("split").count().collect())
+    sizes = dict(splitting.split_random(sample, "id", 0.2, seed=7).groupBy("split").count().collect())
     assert sizes == pytest.approx({"train": 4000, "test": 1000}, abs=200)
 
 
 def test_each_group_gives_exactly_n_rows_or_all_it_has(spark, both_plans):
     df = spark.range(5003).withColumn("g", F.when(F.col("id") >= 3, "large"))
     drawn = sampling.sample_n(df, "id", 400, by="g").toArrow()
-    assert rows_of(drawn, "g", "draw_no") == [(g, i + 1) for g, n in [(None, 3), ("large", 400)] for i in range(n)]
+    expected = [(g, i + 1) for g, n in [(None, 3), ("large", 400)] for i in range(n)]
+    assert rows_of(drawn, "g", "draw_no") == expected
+    assert_same_table(sampling.sample_n(df, "id", 400, by="g", has_copies=False), drawn)
     ids = drawn["id"].to_pylist()
     assert len(set(ids)) == 403
     assert sum(ids) / 400 == pytest.approx(2500, abs=250)
@@ -50,9 +53,12 @@ def test_copies_are_drawn_in_proportion(spark):
     assert set(drawn.values()) == {1}
 
 
-@pytest.mark.parametrize(("rows", "test_size", "held_out"), [(30, 0.1, 3), (2001, 0.2, 401), (1, 0.2, 1), (0, 0.2, 0)])
+@pytest.mark.parametrize(
+    ("rows", "test_size", "held_out"),
+    [(30, 0.1, 3), (100, 0.07, 7), (2001, 0.2, 401), (1, 0.2, 1), (0, 0.2, 0)],
+)
 def test_an_exact_split_rounds_up_and_needs_no_shuffle(spark, rows, test_size, held_out):
-    split = sampling.split_exact(spark.range(rows).select(F.col("id").cast("string")), "id", test_size)
+    split = splitting.split_exact(spark.range(rows).select(F.col("id").cast("string")), "id", test_size)
     assert Counter(row["split"] for row in split.collect()) == Counter(test=held_out, train=rows - held_out)
     assert "Exchange" not in plan_of(split)
 
@@ -64,7 +70,7 @@ def test_an_exact_split_rounds_up_and_needs_no_shuffle(spark, rows, test_size, h
 def test_a_stratified_split_is_exact_and_its_folds_are_even(spark, sizes):
     labels = [label for label, size in enumerate(sizes) for _ in range(size)]
     df = table(spark, "id int, label int", list(enumerate([*labels, None])))
-    parts = Counter(rows_of(sampling.split_stratified(df, "id", "label"), "label", "split", "fold"))
+    parts = Counter(rows_of(splitting.split_stratified(df, "id", "label"), "label", "split", "fold"))
     assert parts.total() == len(labels)
 
     places = math.ceil(len(labels) / 10)
@@ -81,7 +87,7 @@ def test_a_stratified_split_is_exact_and_its_folds_are_even(spark, sizes):
 
 def test_a_column_with_too_many_values_is_no_label(spark):
     with pytest.raises(ValueError, match="not a class label"):
-        sampling.class_sizes(spark.range(sampling.MAX_CLASSES + 1), "id")
+        Classes.count(spark.range(MAX_CLASSES + 1), "id")
 
 
 def test_rebalanced_rows_lie_in_the_partition_that_they_name(spark):

@@ -32,7 +32,7 @@ def with_gaps(table: pa.Table, filled: list[str]) -> pa.Table:
 
 @pytest.fixture(scope="session")
 def rough_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The small tables with more nulls and NaN, and with one row repeated until it is a third of its table."""
+    """The small tables with more nulls and NaN, and one row repeated until it is a third of its table."""
     folder = tmp_path_factory.mktemp("rough")
     for path in Path(small_dir).glob("*.parquet"):
         table = pq.read_table(path)

@@ -12,7 +12,11 @@ from tests.support import assert_rows, write_files
 
 EARLY = {"a.json": '{"car_model": "x", "price": 0.125, "fuel": "Diesel"}\n{"car_mo\n{"price": 1}\n'}
 LATE = {"z.csv": "car_model,price\nx,\ny,2.675\n,3\n"}
-MERGED = [("x", None, None, None, "z.csv", 1, 2), ("y", None, 2.68, None, "z.csv", 2, 1), (None, None, 3, None, "z.csv", 3, 2)]
+MERGED = [
+    ("x", None, None, None, "z.csv", 1, 2),
+    ("y", None, 2.68, None, "z.csv", 2, 1),
+    (None, None, 3, None, "z.csv", 3, 2),
+]
 
 
 def test_consolidating_a_folder_twice_leaves_the_same_tables(spark, tmp_path):

@@ -22,9 +22,10 @@ def test_the_delay_trend_matches_a_fit_row_by_row(spark, rough_dir):
     for month, rows in flights.groupby(["flight_year", "flight_month"]):
         clocks, delays = rows.crs_dep_time.to_numpy(int), rows.arr_delay.clip(lower=0).to_numpy()
         minutes = clocks // 100 * 60 + clocks % 100
+        times = set(zip(clocks, minutes, strict=True))
         for name, y in {"arr_delay": delays, "log_arr_delay": np.log1p(delays)}.items():
             trend = lowess(minutes, y)
-            expected += [(*month, name, clock, trend[x]) for clock, x in set(zip(clocks, minutes, strict=True))]
+            expected += [(*month, name, clock, trend[x]) for clock, x in times]
     assert_rows(queries.flights_delay_trend(spark, rough_dir), expected)
 
 
@@ -84,7 +85,8 @@ def test_the_filter_for_long_flights_reaches_the_scan(spark, small_dir):
 
 
 def test_reports_that_come_again_after_a_restart_count_once(spark, small_dir, tmp_path, fail_after):
-    flights, landing, output = read_table(spark, small_dir, "flights"), str(tmp_path / "in"), str(tmp_path / "out")
+    flights = read_table(spark, small_dir, "flights")
+    landing, output = str(tmp_path / "in"), str(tmp_path / "out")
     sink_parquet(flights.where("day_of_month > 10"), landing)
     fail_after(KeyedTable, "upsert", 1)
     with pytest.raises(StreamingQueryException):

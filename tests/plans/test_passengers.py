@@ -40,7 +40,7 @@ def test_the_forest_scores_everyone_alike_in_a_batch_and_in_a_stream(spark, medi
 
 def test_a_restarted_stream_scores_nobody_twice(spark, rough_dir, tmp_path, fail_after):
     passengers = read_table(spark, rough_dir, "passengers")
-    manifest, landing, model, output = (str(tmp_path / name) for name in ("csv", "landing", "model", "output"))
+    manifest, landing, model, output = (str(tmp_path / name) for name in ("csv", "in", "model", "out"))
     sink_csv(passengers, manifest)
     at_once = jobs.train_model(spark, manifest, model, trees=3, depth=3).drop("survived", "split")
     sink_parquet(passengers.where("passenger_id <= 50"), landing)

@@ -18,7 +18,8 @@ def test_clean_wines_are_split_exactly_and_scaled_by_the_training_range(spark, r
     features = clean[[*MEASURES, "cellar_encoded"]]
     train = features[found.split == "train"]
     assert len(features) - len(train) == math.ceil(len(features) / 5)
-    pd.testing.assert_frame_equal(found[features.columns], (features - train.min()) / (train.max() - train.min()))
+    expected = (features - train.min()) / (train.max() - train.min())
+    pd.testing.assert_frame_equal(found[features.columns], expected)
 
 
 def test_every_measure_gets_its_own_noise(spark, medium_dir):
@@ -38,7 +39,7 @@ def test_the_classifier_beats_the_largest_class_and_suffers_from_noise(spark, me
     assert scored.probability.between(1 / 3, 1).all()
 
     trials = sorted(queries.wine_noise_robustness(spark, medium_dir).collect())
-    assert [(trial.trial, trial.test_rows) for trial in trials] == [(number, len(test)) for number in range(51)]
+    assert [(trial.trial, trial.test_rows) for trial in trials] == [(i, len(test)) for i in range(51)]
     assert trials[0].accuracy == pytest.approx(accuracy)
     assert trials[0].ci_low < trials[0].noisy_mean < trials[0].ci_high < accuracy
 
@@ -46,8 +47,9 @@ def test_the_classifier_beats_the_largest_class_and_suffers_from_noise(spark, me
 def test_daily_runs_evaluate_only_a_winning_challenger(spark, medium_dir, tmp_path, monkeypatch):
     wines, database = read_table(spark, medium_dir, "wines"), unique_name("wines")
 
-    def run(rows, run_id, **settings):
-        return jobs.select_feature_set(spark, rows, str(tmp_path), run_id, database, replace(samples.DEFAULTS, **settings))
+    def run(rows, run_id, **changes):
+        settings = replace(samples.DEFAULTS, **changes)
+        return jobs.select_feature_set(spark, rows, str(tmp_path), run_id, database, settings)
 
     monday = run(wines, "monday", champion_tolerance=1.0).toArrow()
     sets = monday.to_pandas().set_index("feature_set")

@@ -1,4 +1,5 @@
 import csv
+import os
 from datetime import datetime
 
 import pytest
@@ -57,6 +58,14 @@ def test_a_folder_of_three_formats_is_one_table(spark, tmp_path):
     assert_rows(files.open_files(spark, folder).select("file_name", "body"), list(contents.items()))
 
 
+def test_landed_files_keep_their_names_and_are_skipped_by_time_unopened(spark, tmp_path):
+    folder = write_files(tmp_path, {"old.csv": "old", "new é+50%.csv": "new"})
+    os.utime(tmp_path / "old.csv", (1e9, 1e9))
+    recent = files.open_files(spark, folder).where(F.col("landed_at") >= "2002-01-01 00:00:00")
+    (tmp_path / "old.csv").unlink()
+    assert_rows(recent.drop("landed_at"), [("new é+50%.csv", "new")])
+
+
 def test_parquet_files_with_different_columns_are_stacked_by_name(spark, tmp_path):
     folder = str(tmp_path / "staging")
     sinks.sink_parquet(table(spark, "a int, b double", [(1, NAN)]), folder)
@@ -87,13 +96,16 @@ def test_a_single_csv_file_has_one_header_and_leaves_nothing_behind(spark, tmp_p
     sinks.sink_csv_file(df.repartition(3), str(tmp_path / "all.csv"))
     with open(tmp_path / "all.csv") as file:
         header, *rows = csv.reader(file)
-    assert (header, sorted(rows)) == (["id", "at"], [[str(i), "2020-01-02T03:04:05.000006"] for i in range(9)])
+    assert header == ["id", "at"]
+    assert sorted(rows) == [[str(i), "2020-01-02T03:04:05.000006"] for i in range(9)]
     assert not [path for path in tmp_path.iterdir() if path.is_dir()]
     with pytest.raises(FileExistsError):
         sinks.sink_csv_file(df, str(tmp_path / "all.csv"))
 
 
-@pytest.mark.parametrize("sink", [sinks.sink_csv, sinks.sink_parquet, lambda *to: sinks.sink_text(*to, "%d", "id")])
+@pytest.mark.parametrize(
+    "sink", [sinks.sink_csv, sinks.sink_parquet, lambda df, folder: sinks.sink_text(df, folder, "%d", "id")]
+)
 def test_sinks_refuse_an_existing_folder(spark, tmp_path, sink):
     with pytest.raises(AnalysisException, match="already exists"):
         sink(spark.range(1), str(tmp_path))

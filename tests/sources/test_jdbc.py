@@ -17,8 +17,11 @@ def calls(spark, monkeypatch):
         recorded.append(options)
         return table(spark, "low_key int, high_key int", [(3, 90)])
 
+    def save(writer, **options):
+        recorded.append(options | {"rows": writer._df})
+
     monkeypatch.setattr(DataFrameReader, "load", load)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **to: recorded.append(to | {"rows": writer._df}))
+    monkeypatch.setattr(DataFrameWriter, "save", save)
     return recorded
 
 

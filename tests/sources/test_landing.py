@@ -7,7 +7,10 @@ SCHEMA = {"model": "string", "year": "int", "price": "double"}
 
 # These files are made up, and their faults are deliberate.
 FILES = {
-    "a.csv": '﻿price,note,model,year\r\n\r\n1.5,x,"a, ""b""",2001\r\nask,x,0640 ,2002.0\n,\n1e999,,c,1,extra',
+    "a.csv": (
+        "\ufeffprice,note,model,year\r\n\r\n"
+        '1.5,x,"a, ""b""",2001\r\nask,x,0640 ,2002.0\n,\n1e999,,c,1,extra'
+    ),
     "b.json": '{"model": 640, "year": 3000000000}\n\n{"model": "cut\n[]\n{"model": "", "price": 2}\n',
     "c.xml": "<root>\n <row><year> 2003 </year><model> é &lt;</model></row>\n <row/>\n</root>",
     "d.xml": "<root><row>",

@@ -79,9 +79,13 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a table, or of some of its columns, as sorted tuples."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
+    table = _as_arrow(table)
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return _ordered(list(zip(*values, strict=True)))
 
@@ -96,7 +100,7 @@ def assert_rows(table: DataFrame | pa.Table, expected: list[tuple]) -> None:
 
 def assert_same_table(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both tables have the same columns, types and rows."""
-    found, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (found, expected))
+    found, expected = _as_arrow(found), _as_arrow(expected)
     assert found.column_names == expected.column_names, f"{found.column_names} != {expected.column_names}"
     for left, right in zip(found.schema, expected.schema, strict=True):
         assert left.type.id == right.type.id, f"{left.name} is {left.type} instead of {right.type}"
