@@ -80,21 +80,26 @@ class Cleaner:
         Cleaner.of(df, ["age", "sex"]).impute_median("age").impute_mode("sex").standard_scale("age").rows
     """
 
-    def __init__(self, rows: DataFrame, distribution: Distribution, statistics: Mapping[str, Row | None]):
+    def __init__(self, rows: DataFrame, counts: Distribution, statistics: Mapping[str, Row | None]):
         self.rows = rows
-        self._distribution = distribution
+        self._counts = counts
+        self._counts_are_merged = False
         self._statistics = dict(statistics)
 
     @classmethod
     def of(cls, df: DataFrame, columns: Names) -> "Cleaner":
         """Turns the columns into doubles and counts their values. Only these can be repaired."""
         rows = coerce_numeric(df, columns)
-        return cls(rows, Distribution.of(rows, columns), dict.fromkeys(as_list(columns)))
+        cleaner = cls(rows, Distribution.of(rows, columns), dict.fromkeys(as_list(columns)))
+        cleaner._counts_are_merged = True
+        return cleaner
 
     @property
     def distribution(self) -> Distribution:
         """The value counts of the columns as they are now."""
-        return self._distribution.merged()
+        if not self._counts_are_merged:
+            self._counts, self._counts_are_merged = self._counts.merged(), True
+        return self._counts
 
     def impute_median(self, columns: Names) -> "Cleaner":
         """Fills gaps with the median, the mean of the two middle values of an even count."""
@@ -190,6 +195,6 @@ class Cleaner:
         in_counts = F.when(column_name.isin(columns), rule(value, by_column)).otherwise(value)
         return Cleaner(
             self.rows.withColumns({column: in_rows(column) for column in columns}),
-            replace(self._distribution, counts=self._distribution.counts.withColumn("value", in_counts)),
+            replace(self._counts, counts=self._counts.counts.withColumn("value", in_counts)),
             self._statistics | dict.fromkeys(columns),
         )

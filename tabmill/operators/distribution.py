@@ -61,8 +61,9 @@ class Distribution:
         return replace(self, counts=self.counts.where(F.col("column_name").isin(as_list(columns))))
 
     def merged(self) -> "Distribution":
-        """Adds up the rows that have come to hold the same value."""
-        return replace(self, counts=self.counts.groupBy(*cols(self.keys), "value").agg(F.sum("n").alias("n")))
+        """Adds up the rows that have come to hold the same value, and keeps the result."""
+        counts = self.counts.groupBy(*cols(self.keys), "value").agg(F.sum("n").alias("n"))
+        return replace(self, counts=materialize(counts))
 
     def quartiles(self) -> DataFrame:
         """``n``, ``q1``, ``median`` and ``q3`` per group and column, interpolated between sorted values."""

@@ -8,7 +8,7 @@ from tabmill.operators.profiling import table_shape
 from tabmill.plans.cars import offers
 from tabmill.plans.cars.offers import CATALOG, MODEL, OFFER
 from tabmill.sources import landing
-from tabmill.sources.files import Source, open_files
+from tabmill.sources.inputs import Source, open_files
 from tabmill.sources.tables import FolderTables, report
 from tabmill.streaming.folders import run_stream, watch_files
 from tabmill.streaming.tables import AppendTable, KeyedTable

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.plans.cars import jobs, offers
 from tabmill.sources import landing
-from tabmill.sources.files import read_table, use_all_cores
+from tabmill.sources.inputs import read_table, use_all_cores
 from tabmill.streaming.folders import replay
 from tabmill.workspace import scratch_folder
 

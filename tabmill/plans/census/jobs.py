@@ -7,7 +7,7 @@ from tabmill.concurrency import run_concurrently
 from tabmill.operators.profiling import missing_counts, value_counts
 from tabmill.operators.sampling import rebalance
 from tabmill.plans.census import records
-from tabmill.sources.files import Source, open_lines, open_table
+from tabmill.sources.inputs import Source, TableInput, open_lines
 from tabmill.sources.sinks import sink_csv
 from tabmill.sources.tables import FolderTables, report
 
@@ -16,7 +16,7 @@ def export_features(spark: SparkSession, lines: Source, marital_stats: Source, o
     """Replaces the CSV export of census features, with reports on gaps and on bias by marital status."""
     tables = FolderTables(spark, output)
     typed = tables.replace("records", records.parse(open_lines(spark, lines)))
-    features = records.expand_and_join(typed, open_table(spark, marital_stats, records.MARITAL_STATS))
+    features = records.expand_and_join(typed, TableInput(records.MARITAL_STATS).open(spark, marital_stats))
     run_concurrently(
         spark,
         [

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.operators.profiling import missing_counts
 from tabmill.plans.census import jobs, records
-from tabmill.sources.files import read_table
+from tabmill.sources.inputs import read_table
 from tabmill.workspace import scratch_folder
 
 

@@ -10,6 +10,7 @@ from tabmill.operators.filters import drop_missing
 from tabmill.operators.joins import union_all
 from tabmill.operators.profiling import describe, description, group_skewness
 from tabmill.plans.flights.reports import AIRLINE, DAY, KEY, REPORTS
+from tabmill.streaming.copies import drop_copies
 
 DAILY_KEYS = (*DAY, AIRLINE)
 DAILY_DELAYS = {name: REPORTS[name] for name in DAILY_KEYS} | {
@@ -37,8 +38,7 @@ def daily_delays(reports: DataFrame) -> DataFrame:
     A report may come again at any later time and none is dropped for lateness, so there is no watermark.
     """
     return (
-        reports.select(KEY, *DAILY_KEYS, "cancelled", "dep_delay")
-        .dropDuplicates([KEY])
+        drop_copies(reports.select(KEY, *DAILY_KEYS, "cancelled", "dep_delay"), KEY)
         .groupBy(*DAILY_KEYS)
         .agg(
             F.count("*").alias("reports"),

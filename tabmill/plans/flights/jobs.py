@@ -7,13 +7,19 @@ from tabmill.operators.charts import box_stats
 from tabmill.operators.distribution import Distribution
 from tabmill.operators.filters import filter_equals
 from tabmill.operators.profiling import category_counts, correlation_matrix, missing_fractions, profile
+from tabmill.operators.sampling import sample_n
 from tabmill.plans.flights import carriers, reports, study
-from tabmill.plans.flights.reports import AIRLINE, CAUSES, EXTRACT, KEY, MONTH, REPORTS
-from tabmill.sources.files import Source, open_table
+from tabmill.plans.flights.reports import AIRLINE, CAUSES, KEY, MONTH, PUBLISHED, REPORTS
+from tabmill.sources.inputs import Source
 from tabmill.sources.sinks import sink_partitions
 from tabmill.sources.tables import FolderTables, replace_all, report
 from tabmill.streaming.folders import run_stream, watch_folder
 from tabmill.streaming.tables import KeyedTable
+from tabmill.workspace import materialize
+
+
+def _given(**options: object) -> dict[str, object]:
+    return {name: value for name, value in options.items() if value is not None}
 
 
 def store_months(
@@ -23,14 +29,21 @@ def store_months(
 
     ``year`` and ``month`` narrow the load. The whole extract is returned.
     """
-    wanted = {name: value for name, value in zip(MONTH, (year, month), strict=True) if value is not None}
-    rows = filter_equals(reports.study_columns(open_table(spark, flights, EXTRACT)), **wanted)
+    wanted = _given(flight_year=year, flight_month=month)
+    rows = filter_equals(reports.study_columns(PUBLISHED.open(spark, flights)), **wanted)
     return sink_partitions(rows, FolderTables(spark, output).path("extract"), MONTH)
 
 
-def monthly_study(spark: SparkSession, flights: Source, output: str) -> DataFrame:
-    """Writes all the tables behind the monthly study and returns its headline figures."""
-    rows = reports.study_columns(open_table(spark, flights, EXTRACT))
+def monthly_study(
+    spark: SparkSession, flights: Source, output: str, sample_size: int | None = None
+) -> DataFrame:
+    """Writes all the tables behind the monthly study and returns its headline figures.
+
+    It covers all reports, unless a ``sample_size`` per month is asked for.
+    """
+    rows = reports.study_columns(PUBLISHED.open(spark, flights))
+    if sample_size is not None:
+        rows = materialize(sample_n(rows, KEY, sample_size, MONTH).drop("draw_no"))
     routes = study.route_flights(rows)
     numbers = study.numeric_columns(rows)
     values = study.monthly_values(rows, [*numbers, "speed"])
@@ -53,7 +66,7 @@ def monthly_study(spark: SparkSession, flights: Source, output: str) -> DataFram
 
 def route_report(spark: SparkSession, flights: Source, output: str) -> DataFrame:
     """Writes daily traffic and delay histograms for the studied routes, and returns the traffic."""
-    routes = study.route_flights(open_table(spark, flights, EXTRACT))
+    routes = study.route_flights(PUBLISHED.open(spark, flights))
     tables = {
         "route_days": lambda: study.route_days(routes),
         "route_histograms": lambda: study.route_histograms(routes),
@@ -61,10 +74,16 @@ def route_report(spark: SparkSession, flights: Source, output: str) -> DataFrame
     return replace_all(FolderTables(spark, output), tables)["route_days"]
 
 
-def delay_report(spark: SparkSession, flights: Source, output: str) -> DataFrame:
-    """Reports mean and skewness of departure delay per airline, and describes the causes of delay."""
-    tables = FolderTables(spark, output)
-    rows = open_table(spark, flights, {name: REPORTS[name] for name in (AIRLINE, "dep_delay", *CAUSES)})
+def delay_report(
+    spark: SparkSession, flights: Source, output: str, origin: str | None = None, dest: str | None = None
+) -> DataFrame:
+    """Reports mean and skewness of departure delay per airline, and describes the causes of delay.
+
+    ``origin`` and ``dest`` narrow it to an airport or a route.
+    """
+    tables, route = FolderTables(spark, output), _given(origin=origin, dest=dest)
+    needed = PUBLISHED.only([AIRLINE, "dep_delay", *CAUSES, *route])
+    rows = filter_equals(needed.open(spark, flights), **route)
     airlines, causes, _ = run_concurrently(
         spark,
         [

@@ -15,7 +15,7 @@ from tabmill.operators.sampling import sample_n
 from tabmill.plans.flights import carriers, jobs, reports, study
 from tabmill.plans.flights.reports import AIRLINE, ARRIVAL_ORDER, CAUSES, DAY, DELAYS, KEY, MONTH, STUDY
 from tabmill.plans.samples import export_sample
-from tabmill.sources.files import read_table
+from tabmill.sources.inputs import read_table
 from tabmill.streaming.folders import replay
 from tabmill.workspace import scratch_folder
 

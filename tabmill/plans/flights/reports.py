@@ -7,6 +7,7 @@ from tabmill.functions.numbers import as_measure, decode_values, hhmm_to_hours,
 from tabmill.operators.columns import nan_to_null, rename_columns, select_columns
 from tabmill.operators.features import log1p_columns
 from tabmill.operators.filters import dedup_keep_first, filter_threshold
+from tabmill.sources.inputs import TableInput
 
 KEY = "report_id"
 MONTH = ("flight_year", "flight_month")
@@ -46,6 +47,7 @@ STUDY = {
 }
 EXTRACT = {KEY: "bigint", **STUDY}
 REPORTS = {**EXTRACT, "received_at": "timestamp_ntz"}
+PUBLISHED = TableInput(EXTRACT, KEY, aliases={"year": "flight_year", "month": "flight_month"})
 
 # The shorter names that three columns have in the study.
 SHORT_NAMES = {

@@ -1,11 +1,11 @@
 """The columns of the exam sheet and their roles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.operators.cleaning import null_invalid
 from tabmill.operators.columns import coerce_numeric, nan_to_null
-from tabmill.sources.files import Source, open_table
+from tabmill.sources.inputs import TableInput
 
 KEY, LABEL = "exam_id", "target"
 
@@ -26,12 +26,7 @@ MEASURES = [name for name in CLINICAL if name not in (*CODES, LABEL)]
 
 # Age is typed by hand, so it arrives as text.
 _NOT_INTEGERS = {"age": "string", "thaldur": "double", "thaltime": "double", "oldpeak": "double"}
-RAW_EXAMS = {KEY: "bigint"} | {name: _NOT_INTEGERS.get(name, "int") for name in CLINICAL}
-
-
-def open_exams(spark: SparkSession, source: Source) -> DataFrame:
-    """Raw exams from a table or CSV files, checked against the declared schema."""
-    return open_table(spark, source, RAW_EXAMS)
+RAW_EXAMS = TableInput({KEY: "bigint"} | {name: _NOT_INTEGERS.get(name, "int") for name in CLINICAL}, KEY)
 
 
 def typed_exams(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tabmill.operators.profiling import column_stats, description, value_counts
 from tabmill.operators.splitting import split_stratified
 from tabmill.plans.heart import cleaning, jobs, models, preparation
 from tabmill.plans.heart.exams import CLINICAL, KEY, LABEL, typed_exams
-from tabmill.sources.files import read_table
+from tabmill.sources.inputs import read_table
 from tabmill.sources.tables import FolderTables, report
 from tabmill.workspace import scratch_folder, unique_name
 

@@ -11,19 +11,17 @@ from tabmill.operators.columns import literal_table, nan_to_null, select_columns
 from tabmill.operators.filters import filter_equals
 from tabmill.plans.passengers import survival
 from tabmill.plans.passengers.survival import KEY, LABEL, PASSENGERS
-from tabmill.sources.files import Source, open_table, scan_csv
+from tabmill.sources.files import scan_csv
+from tabmill.sources.inputs import Source, TableInput
 from tabmill.sources.tables import FolderTables, report
 from tabmill.streaming.folders import run_stream, watch_folder
 from tabmill.streaming.tables import AppendTable
 
+_MANIFEST = TableInput(PASSENGERS, KEY, aliases={"name": "passenger_name"}, multiline=True)
 _ARRIVALS = {name: data_type for name, data_type in PASSENGERS.items() if name != LABEL}
 _PREDICTIONS = {KEY: "bigint", "probability": "double", "prediction": "int"}
 
 
-def _open(spark: SparkSession, passengers: Source) -> DataFrame:
-    return open_table(spark, passengers, PASSENGERS, multiline=True)
-
-
 def load_csv(spark: SparkSession, folder: str, output: str, as_text: bool = False) -> DataFrame:
     """Reads passengers from CSV files without a schema and reports the type found for each column.
 
@@ -40,7 +38,7 @@ def load_csv(spark: SparkSession, folder: str, output: str, as_text: bool = Fals
 
 def build_features(spark: SparkSession, passengers: Source, model: str) -> DataFrame:
     """Fits the feature pipeline on the labelled passengers, saves it, and applies the saved one to all."""
-    rows = _open(spark, passengers)
+    rows = _MANIFEST.open(spark, passengers)
     survival.preparation(rows).fit(survival.labelled(rows)).save(model)
     prepared = PipelineModel.load(model).transform(rows)
     return prepared.select(KEY, vector_to_array(F.col(FEATURES)).alias(FEATURES))
@@ -49,7 +47,7 @@ def build_features(spark: SparkSession, passengers: Source, model: str) -> DataF
 def tune_forest(spark: SparkSession, passengers: Source, output: str) -> DataFrame:
     """Tunes depth and tree count by cross-validation and reports the held-out ROC AUC of the choice."""
     tables = FolderTables(spark, output)
-    grid = tables.replace("grid", survival.tune_pipeline(_open(spark, passengers)))
+    grid = tables.replace("grid", survival.tune_pipeline(_MANIFEST.open(spark, passengers)))
     chosen = filter_equals(grid, chosen=True).select("test_auc", "max_depth", "num_trees")
     report(tables, "chosen_forest", chosen)
     return grid
@@ -59,7 +57,7 @@ def train_model(
     spark: SparkSession, passengers: Source, model: str, trees: int = 100, depth: int = 6
 ) -> DataFrame:
     """Trains a forest with its feature preparation, saves both in a new folder, and scores everyone."""
-    rows = _open(spark, passengers)
+    rows = _MANIFEST.open(spark, passengers)
     predictor = survival.train_forest(rows, trees, depth)
     predictor.save(spark, model)
     return survival.score(predictor, survival.hold_out(rows), LABEL, "split")

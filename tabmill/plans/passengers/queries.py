@@ -9,7 +9,7 @@ from tabmill.operators.scaling import column_means, impute_mean
 from tabmill.operators.splitting import split_random
 from tabmill.plans.passengers import jobs, survival
 from tabmill.plans.passengers.survival import KEY, LABEL, NOT_FEATURES
-from tabmill.sources.files import read_table
+from tabmill.sources.inputs import read_table
 from tabmill.sources.tables import FolderTables, report
 from tabmill.streaming.folders import replay
 from tabmill.workspace import scratch_folder

@@ -12,16 +12,20 @@ from tabmill.operators.filters import dedup_keep_first, drop_missing, filter_equ
 from tabmill.operators.joins import union_all
 from tabmill.operators.pages import html_list_items, html_table_rows
 from tabmill.operators.ranges import expand_ranges, extract_keyed_rate, parse_range_label
+from tabmill.sources.inputs import TableInput
 from tabmill.workspace import materialize
 
-PAGES = {
-    "page_id": "bigint",
-    "area": "string",
-    "layout": "string",
-    "fetched_at": "timestamp_ntz",
-    "http_status": "int",
-    "html": "string",
-}
+PAGES = TableInput(
+    {
+        "page_id": "bigint",
+        "area": "string",
+        "layout": "string",
+        "fetched_at": "timestamp_ntz",
+        "http_status": "int",
+        "html": "string",
+    },
+    multiline=True,
+)
 TABLE, CARDS = "table", "cards"
 NATIONAL = "national"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.plans.rates import extraction
-from tabmill.sources.files import read_table, use_all_cores
+from tabmill.sources.inputs import read_table, use_all_cores
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

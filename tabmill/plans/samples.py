@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.operators.sampling import sample_fraction
-from tabmill.sources.files import Source, open_table
 from tabmill.sources.filesystem import require_absent
+from tabmill.sources.inputs import Source, TableInput
 from tabmill.sources.sinks import sink_csv, sink_csv_file
 from tabmill.workspace import materialize
 
@@ -25,7 +25,7 @@ def export_sample(
     Rows are drawn by their ``key`` columns, or by their whole content if there are none.
     """
     require_absent(spark, folder, file)
-    rows = open_table(spark, table)
+    rows = TableInput().open(spark, table)
     sample = materialize(sample_fraction(rows, key or rows.columns, fraction, seed))
     sink_csv(sample, folder)
     sink_csv_file(sample, file)

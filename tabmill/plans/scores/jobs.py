@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.plans.scores import evaluation
-from tabmill.sources.files import Source, open_table
+from tabmill.sources.inputs import Source, TableInput
 from tabmill.sources.tables import FolderTables, replace_all
 
 SCORED_CASES = {
@@ -29,6 +29,6 @@ _REPORTS = {
 
 def evaluate_log(spark: SparkSession, cases: Source, output: str) -> DataFrame:
     """Writes the metrics and decisions of every daily run, and returns each run's best model."""
-    log = open_table(spark, cases, SCORED_CASES)
+    log = TableInput(SCORED_CASES).open(spark, cases)
     reports = {name: partial(build, log) for name, build in _REPORTS.items()}
     return replace_all(FolderTables(spark, output), reports)["best_models"]

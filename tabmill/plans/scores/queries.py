@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.plans.scores import evaluation
-from tabmill.sources.files import read_table
+from tabmill.sources.inputs import read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tabmill.plans.runs import StagedRun
 from tabmill.plans.wines import contest, samples
 from tabmill.plans.wines.contest import CHALLENGERS, CHAMPION
 from tabmill.plans.wines.samples import DEFAULTS, Settings
-from tabmill.sources.files import Source, open_table
+from tabmill.sources.inputs import Source, TableInput
 from tabmill.sources.tables import CatalogTables, Tables, stage_tables
 from tabmill.workspace import materialize
 
@@ -25,13 +25,13 @@ DECISION, TRIALS, OUTCOME = "decision", "noise_trials", "feature_sets"
 _RUN_TABLES = (RAW, CLEAN, SUMMARY, SPLIT, SCALING, *SCALED, *VALIDATIONS, DECISION, TRIALS, OUTCOME)
 
 
-def _open(spark: SparkSession, wines: Source) -> DataFrame:
-    return nan_to_null(open_table(spark, wines, infer=True))
+def _open(spark: SparkSession, wines: Source, settings: Settings) -> DataFrame:
+    return nan_to_null(TableInput(key=settings.key, infer=True).open(spark, wines))
 
 
-def load_raw(tables: Tables, wines: Source, table: str = RAW) -> DataFrame:
+def load_raw(tables: Tables, wines: Source, table: str = RAW, settings: Settings = DEFAULTS) -> DataFrame:
     """Replaces a table, schema included, by the raw samples, and returns it as read back."""
-    return tables.replace(table, _open(tables.spark, wines))
+    return tables.replace(table, _open(tables.spark, wines, settings))
 
 
 def stage_clean(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,7 +80,7 @@ def select_feature_set(
         tables.drop(name)
     run = StagedRun(tables)
 
-    raw = run.stage(RAW, partial(_open, spark, wines))
+    raw = run.stage(RAW, partial(_open, spark, wines, settings))
     cleaned = run.stage(CLEAN, partial(samples.clean, raw, settings))
     marked, _ = run.stages(
         {

@@ -12,7 +12,7 @@ from tabmill.operators.scaling import minmax_parameters, minmax_scale
 from tabmill.operators.splitting import TRAIN
 from tabmill.plans.wines import contest, jobs, samples
 from tabmill.plans.wines.samples import DEFAULTS, numeric_features
-from tabmill.sources.files import read_table
+from tabmill.sources.inputs import read_table
 from tabmill.sources.tables import FolderTables
 from tabmill.workspace import materialize, scratch_folder, unique_name
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.text import quoted
 from tabmill.operators.words import MIN_COUNT, word_count
-from tabmill.sources.files import Source, open_lines
 from tabmill.sources.filesystem import require_absent
+from tabmill.sources.inputs import Source, open_lines
 from tabmill.sources.sinks import sink_text
 from tabmill.streaming.folders import run_stream, watch_text
 from tabmill.streaming.tables import KeyedTable

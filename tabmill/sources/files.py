@@ -10,9 +10,6 @@ from tabmill.operators.columns import Schema, conform, ddl, require_columns, sel
 from tabmill.operators.filters import head
 from tabmill.sources.filesystem import matching
 
-Source = DataFrame | str
-"""A table, or the location of its files."""
-
 RECORD_FORMATS = ("csv", "json", "xml")
 """The formats of a landing folder, in the order in which their records count as earlier."""
 
@@ -61,7 +58,9 @@ def scan_csv_subset(
 
 def with_file_position(scan: DataFrame) -> DataFrame:
     """Adds ``file_position`` to a file scan. It sorts rows by file name and then as they lie in the file."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    # Spark numbers its files with five digits or more, so the shorter numbers need a leading zero to sort.
+    path = F.regexp_replace("_metadata.file_path", r"/part-(\d{5})-", "/part-0$1-")
+    place = F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id())
     return scan.withColumn("file_position", place)
 
 
@@ -109,62 +108,8 @@ def scan_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     return reduce(DataFrame.unionByName, frames).replace("", None)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<name>.parquet`` in a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spreads a scan that has fewer splits than there are cores, ahead of costly parsing.
-
-    A large input has enough splits and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
-def _holds(spark: SparkSession, path: str, ending: str) -> bool:
-    endings = (f".{ending}", f".{ending}.gz")
-    return path.rstrip("/").endswith(endings) or any(matching(spark, f"{path}/*{{{','.join(endings)}}}"))
-
-
-def open_table(
-    spark: SparkSession,
-    source: Source,
-    schema: Schema | None = None,
-    infer: bool = False,
-    multiline: bool = False,
-) -> DataFrame:
-    """A job's input: a table, Parquet files, or CSV files with a header.
-
-    With a ``schema`` it keeps exactly those columns and fails if one is absent. Without, CSV stays text
-    unless its types are to be inferred.
-    """
-    if isinstance(source, str) and _holds(spark, source, "csv"):
-        source = scan_csv(spark, source, infer, multiline=multiline)
-    elif isinstance(source, str):
-        source = spark.read.parquet(source)
-    return source if schema is None else conform(source, schema)
-
-
-def open_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """A job's input: text files, or a table with the columns of :func:`scan_text`."""
-    if not isinstance(source, str):
-        return source
-    return spark.read.parquet(source) if _holds(spark, source, "parquet") else scan_text(spark, source)
-
-
-def open_files(spark: SparkSession, source: Source) -> DataFrame:
-    """A job's input: a landing folder, or a table of ``file_name``, ``landed_at`` and ``body``."""
-    if not isinstance(source, str):
-        return source
-    if _holds(spark, source, "parquet"):
-        return spark.read.parquet(source)
-    return whole_files(spark.read.load(source, "binaryFile"))
-
-
 def whole_files(binary_files: DataFrame) -> DataFrame:
-    """A batch or stream of Spark's ``binaryFile`` source in the form of :func:`open_files`.
+    """A batch or stream of Spark's ``binaryFile`` source as ``file_name``, ``landed_at`` and ``body``.
 
     Name and time come from the file listing, so a filter on them skips files without opening them.
     """

@@ -2,7 +2,7 @@ import csv
 import math
 
 from tabmill.plans.census import jobs, records
-from tabmill.sources.files import open_lines, read_table
+from tabmill.sources.inputs import open_lines, read_table
 from tabmill.sources.tables import FolderTables
 from tests.support import assert_rows, assert_same_table, write_files
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tabmill.plans.flights import jobs, queries, sql
+from tabmill.plans.flights import carriers, jobs, queries, sql
 from tabmill.plans.samples import export_sample
-from tabmill.sources.files import read_table, scan_csv
+from tabmill.sources.files import scan_csv
+from tabmill.sources.inputs import read_table
 from tabmill.sources.sinks import sink_csv, sink_parquet
 from tabmill.streaming.tables import KeyedTable
 from tests.brute_force import lowess
@@ -78,6 +79,21 @@ def test_reloading_a_month_from_csv_replaces_only_that_month(spark, small_dir, t
         jobs.store_months(spark, flights.drop("tail_number"), output)
 
 
+def test_a_study_of_a_sample_writes_every_table(spark, small_dir, tmp_path):
+    headline = jobs.monthly_study(spark, f"{small_dir}/flights.parquet", str(tmp_path), sample_size=50)
+    assert_rows(headline.select("n_rows"), [(50,)] * 12)
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 12
+    derived = spark.read.parquet(str(tmp_path / "derived_flights"))
+    assert {"unique_carrier", "weekday", "log_arr_delay", "decimal_dep_time", "speed"} <= set(derived.columns)
+
+
+def test_the_delay_report_can_be_narrowed_to_an_airport(spark, small_dir, tmp_path):
+    flights = read_table(spark, small_dir, "flights")
+    airlines = jobs.delay_report(spark, flights, str(tmp_path), origin="ORD")
+    assert_same_table(airlines, carriers.airline_delays(flights.where("origin = 'ORD'")))
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 4
+
+
 def test_the_filter_for_long_flights_reaches_the_scan(spark, small_dir):
     plan = plan_of(queries.flights_long_airtime(spark, small_dir))
     assert "GreaterThan(air_time,500.0)" in plan

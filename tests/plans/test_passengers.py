@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabmill.plans.passengers import jobs, queries
-from tabmill.sources.files import read_table
+from tabmill.sources.inputs import read_table
 from tabmill.sources.sinks import sink_csv, sink_parquet
 from tabmill.sources.tables import FolderTables
 from tabmill.streaming.tables import AppendTable

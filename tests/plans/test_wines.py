@@ -7,7 +7,7 @@ import pytest
 
 from tabmill.plans.wines import jobs, queries, samples, sql
 from tabmill.plans.wines.sql import MEASURES
-from tabmill.sources.files import read_table
+from tabmill.sources.inputs import read_table
 from tabmill.workspace import unique_name
 from tests.support import assert_same_table, run_sql
 

@@ -1,5 +1,4 @@
 import csv
-import os
 from datetime import datetime
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tabmill.sources import files, sinks
-from tests.support import NAN, assert_rows, assert_same_table, plan_of, table, write_files
+from tests.support import NAN, assert_rows, assert_same_table, table, write_files
 
 SCHEMA = {"model": "string", "year": "int"}
 
@@ -43,6 +42,11 @@ def test_a_subset_has_the_named_columns_of_the_first_rows(spark, tmp_path):
     assert_rows(files.scan_csv_subset(spark, folder, ["x"], nrows=3), [(9,), (1,), (3,)])
 
 
+def test_part_files_are_in_the_order_of_their_numbers(spark, tmp_path):
+    folder = write_files(tmp_path, {"part-100000-x.csv": "x\n2\n", "part-99999-x.csv": "x\n1\n"})
+    assert_rows(files.scan_csv_subset(spark, folder, nrows=1), [(1,)])
+
+
 def test_a_folder_of_three_formats_is_one_table(spark, tmp_path):
     contents = {
         "a.csv": "year,model\n2001,0640\n",
@@ -55,15 +59,6 @@ def test_a_folder_of_three_formats_is_one_table(spark, tmp_path):
     assert_rows(files.scan_folder(spark, folder, SCHEMA), expected)
     assert_rows(files.scan_xml(spark, f"{folder}/c.xml", SCHEMA), [("c & d", 2003)])
     assert_rows(files.scan_jsonl(spark, f"{folder}/b.json").select("extra"), [(1,)])
-    assert_rows(files.open_files(spark, folder).select("file_name", "body"), list(contents.items()))
-
-
-def test_landed_files_keep_their_names_and_are_skipped_by_time_unopened(spark, tmp_path):
-    folder = write_files(tmp_path, {"old.csv": "old", "new é+50%.csv": "new"})
-    os.utime(tmp_path / "old.csv", (1e9, 1e9))
-    recent = files.open_files(spark, folder).where(F.col("landed_at") >= "2002-01-01 00:00:00")
-    (tmp_path / "old.csv").unlink()
-    assert_rows(recent.drop("landed_at"), [("new é+50%.csv", "new")])
 
 
 def test_parquet_files_with_different_columns_are_stacked_by_name(spark, tmp_path):
@@ -74,23 +69,10 @@ def test_parquet_files_with_different_columns_are_stacked_by_name(spark, tmp_pat
 
 
 def test_text_keeps_empty_lines(spark, tmp_path):
-    lines = files.open_lines(spark, write_files(tmp_path, {"a.txt": "one\n\n two\r\n"}))
+    lines = files.scan_text(spark, write_files(tmp_path, {"a.txt": "one\n\n two\r\n"}))
     assert_rows(lines.drop("line_id"), [("a.txt", "one"), ("a.txt", ""), ("a.txt", " two")])
 
 
-def test_a_job_takes_a_table_or_its_files_alike(spark, tmp_path):
-    df = table(spark, "extra int, year int, model string", [(0, 2001, "007")])
-    sinks.sink_csv(df, str(tmp_path / "text"))
-    sinks.sink_parquet(df, str(tmp_path / "columns"))
-    for source in (df, str(tmp_path / "text"), str(tmp_path / "columns")):
-        assert_rows(files.open_table(spark, source, SCHEMA), [("007", 2001)])
-
-
-def test_only_a_scan_with_few_splits_is_spread(spark):
-    assert "Exchange" in plan_of(files.use_all_cores(spark.range(99, numPartitions=1), "id"))
-    assert "Exchange" not in plan_of(files.use_all_cores(spark.range(99, numPartitions=32), "id"))
-
-
 def test_a_single_csv_file_has_one_header_and_leaves_nothing_behind(spark, tmp_path):
     df = table(spark, "id int, at timestamp_ntz", [(i, datetime(2020, 1, 2, 3, 4, 5, 6)) for i in range(9)])
     sinks.sink_csv_file(df.repartition(3), str(tmp_path / "all.csv"))
