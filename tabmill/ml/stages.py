@@ -14,7 +14,7 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 
-from tabmill.functions.expressions import Names, as_list
+from tabmill.functions.expressions import Names, as_list, cols
 from tabmill.operators.cleaning import fill_constant
 from tabmill.operators.columns import columns_of_type
 from tabmill.operators.encoding import Vocabulary
@@ -113,7 +113,7 @@ class CategoryIndexer(ColumnsStage, HasOutputCols, Estimator):
 
 def assemble_features(columns: Names) -> VectorAssembler:
     """A stage that packs numeric columns into the vector ``features``."""
-    return VectorAssembler(inputCols=as_list(columns), outputCol=FEATURES)
+    return VectorAssembler(inputCols=cols(columns), outputCol=FEATURES)
 
 
 def feature_pipeline(df: DataFrame, exclude: Names) -> Pipeline:

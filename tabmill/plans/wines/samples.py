@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tabmill.operators.cleaning import drop_outliers
-from tabmill.operators.columns import cast_columns, columns_of_type
+from tabmill.operators.columns import cast_columns, columns_of_type, select_columns
 from tabmill.operators.encoding import label_encode
 from tabmill.operators.filters import drop_missing, filter_equals
 from tabmill.operators.scaling import minmax_parameters
@@ -48,7 +48,8 @@ def clean(wines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def split(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Key, label, ``split`` and the features in their own units, with an exact share held out."""
     marked = split_exact(cleaned, settings.key, settings.test_size, settings.seed)
-    return marked.select(settings.key, settings.label, "split", *numeric_features(cleaned, settings))
+    features = numeric_features(cleaned, settings)
+    return select_columns(marked, [settings.key, settings.label, "split", *features])
 
 
 def scaling(marked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabmill.concurrency import run_concurrently
 from tabmill.functions.expressions import Names, as_list, quote
 from tabmill.operators.columns import select_columns
-from tabmill.sources.filesystem import is_complete, temporary_folder
+from tabmill.sources.filesystem import is_complete, qualified, temporary_folder
 from tabmill.sources.sinks import sink_parquet
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ class FolderTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = qualified(spark, folder).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where a table's files lie. A name cannot lead out of the common folder."""

@@ -80,7 +80,7 @@ def test_a_saved_predictor_scores_the_same_even_with_one_class(spark, points, tm
 
 
 def test_the_feature_pipeline_fills_every_gap_and_survives_saving(spark, tmp_path):
-    schema = "id int, a int, none double, kind string"
+    schema = "id int, `a.b` int, none double, `the.kind` string"
     known = table(spark, schema, [(1, 2, None, "y"), (2, 4, NAN, "y"), (3, None, None, "x")])
     feature_pipeline(known, exclude="id").fit(known).save(str(tmp_path / "unit"))
     new = table(spark, schema, [(4, None, 5.0, "x"), (5, 1, None, "unseen")])

@@ -61,7 +61,7 @@ def test_daily_runs_evaluate_only_a_winning_challenger(spark, medium_dir, tmp_pa
     assert sets.test_accuracy.count() == 1
     assert not list(tmp_path.glob("monday/*_features*"))
 
-    narrow = wines.select("sample_id", wines.cultivar.alias("kind"), "alcohol", "hue")
+    narrow = wines.select("sample_id", "cultivar", "ash", "hue").toDF("sample_id", "kind", "Ash.g", "A hue")
     tuesday = run(narrow, "tuesday", label="kind", champion_tolerance=-1.0).toPandas()
     assert tuesday.feature_set[tuesday.chosen].tolist() == ["production"]
     assert tuesday.test_accuracy.isna().all()
