@@ -9,6 +9,7 @@ from tabmill.ml import classifiers, metrics
 from tabmill.ml.predictor import Task
 from tabmill.ml.selection import best_model
 from tabmill.ml.validation import Holdout, holdout_scores
+from tabmill.operators.columns import drop_columns
 from tabmill.operators.features import square_columns
 from tabmill.operators.filters import drop_missing, filter_equals
 from tabmill.operators.joins import join_many, union_all
@@ -62,7 +63,7 @@ def merge_branches(run: StagedRun, raw: DataFrame, pages: DataFrame) -> DataFram
 
 
 def _score_branch(merged: DataFrame, branch: str) -> DataFrame:
-    complete = drop_missing(merged.drop("smoke_x", "smoke_y"))
+    complete = drop_missing(drop_columns(merged, ["smoke_x", "smoke_y"]))
     usable = hold_out(complete.select(KEY, LABEL, *_FEATURES[branch]))
     task = Task.on_columns(KEY, LABEL, _FEATURES[branch])
     holdout = Holdout.of(task, filter_equals(usable, split=TRAIN), filter_equals(usable, split=TEST))

@@ -80,3 +80,15 @@ def test_outliers_are_dropped_one_column_after_another(spark):
     # The first extreme row hides the second in b, unless a has removed it by then.
     assert cleaning.drop_outliers(df, ["same", "a", "b"]).count() == 30
     assert cleaning.drop_outliers(df, ["b", "a"]).count() == 31
+
+
+def test_dropping_outliers_matches_pandas_and_spares_gaps(spark):
+    random = np.random.default_rng(6)
+    values = random.standard_t(8, size=(2000, 3))
+    values[random.random(values.shape) < 0.01] = NAN
+    values[:40] = 100
+    expected = pd.DataFrame(values, columns=list("abc"))
+    for name in "abc":
+        expected = expected[~((expected[name] - expected[name].mean()).abs() >= 3.01 * expected[name].std())]
+    df = table(spark, "id int, a double, b double, c double", [(i, *row) for i, row in enumerate(values)])
+    assert sorted(row.id for row in cleaning.drop_outliers(df, list("abc")).collect()) == list(expected.index)

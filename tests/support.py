@@ -52,6 +52,8 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Runs DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, which can lead DuckDB to conclude that a column has none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
