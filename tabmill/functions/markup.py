@@ -7,7 +7,6 @@ simplified markup. Only the short texts that are finally extracted go to Python,
 
 import html
 import re
-from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,6 +16,7 @@ from tabmill.functions.expressions import let, struct_of
 
 _START, _END = "\0<", "\0>"
 _ANY_TAG = r"\x00<[^\x00]*\x00>"
+_NEARBY_PIECES = 8
 
 # What can follow a tag's name: its class list, the value of another attribute, a gap, or a name.
 _ATTRIBUTE_PART = "|".join(
@@ -61,34 +61,33 @@ def _starts(pieces: Column, opening: str) -> Column:
     return F.array_compact(F.transform(pieces, lambda piece, i: F.when(piece.rlike(rf"\A{opening}"), i)))
 
 
-def _element_from(pieces: Column, start: Column, nested: Callable[[Column], Column]) -> Column:
-    """Joins the pieces from an opening tag to its own closing tag, counting depth on the way."""
+def _depth_after(depth: Column, piece: Column) -> Column:
+    return depth + F.when(piece.startswith(_START + "/"), -1).otherwise(1)
 
-    def take(state: Column, piece: Column) -> Column:
-        depth = state.depth + F.when(piece.startswith(_START + "/"), -1).otherwise(1)
-        addition = F.when(depth == 0, "").when(depth == 1, piece).otherwise(nested(piece))
-        advanced = struct_of(depth=depth, markup=F.concat(state.markup, addition))
+
+def _element_from(pieces: Column, start: Column) -> Column:
+    """Joins the pieces from an opening tag up to its own closing tag, or to the end if it has none."""
+
+    def step(state: Column, piece: Column) -> Column:
+        advanced = struct_of(depth=_depth_after(state.depth, piece), length=state.length + 1)
         return F.when(state.depth == 0, state).otherwise(advanced)
 
-    opened = struct_of(depth=1, markup=F.get(pieces, start))
-    whole = F.aggregate(F.slice(pieces, start + 2, F.size(pieces)), opened, take).markup
-    closes_at_once = F.get(pieces, start + 1).startswith(_START + "/")
-    return F.when(closes_at_once, F.get(pieces, start)).otherwise(whole)
+    def length_within(ahead: Column | int) -> Column:
+        following, opened = F.slice(pieces, start + 2, ahead), struct_of(depth=1, length=0)
+        return F.aggregate(following, opened, step, lambda state: F.when(state.depth == 0, state.length))
 
+    # A fold cannot stop early, so it first tries the next few pieces, where most elements end.
+    length = F.coalesce(length_within(_NEARBY_PIECES), length_within(F.size(pieces)), F.size(pieces))
+    return F.array_join(F.slice(pieces, start + 1, length), "")
 
-def nth_element(
-    markup: Column, tag: str, index: int, css_class: str | None = None, flatten_nested: bool = False
-) -> Column:
-    """The markup of the matching element at a 0-based place in page order, or null.
 
-    With ``flatten_nested``, elements of the same tag inside it keep only their text.
-    """
-    nested = _without_tags if flatten_nested else lambda piece: piece
+def nth_element(markup: Column, tag: str, index: int, css_class: str | None = None) -> Column:
+    """The markup of the matching element at a 0-based place in page order, or null."""
     return let(
         F.split(markup, _before_either_end(tag)),
         lambda pieces: let(
             F.get(_starts(pieces, _opening(tag, css_class)), index),
-            lambda start: _element_from(pieces, start, nested),
+            lambda start: _element_from(pieces, start),
         ),
     )
 
@@ -98,12 +97,22 @@ def elements(markup: Column, tag: str, css_class: str | None = None) -> Column:
     return let(
         F.split(markup, _before_either_end(tag)),
         lambda pieces: F.transform(
-            _starts(pieces, _opening(tag, css_class)),
-            lambda start: _element_from(pieces, start, lambda piece: piece),
+            _starts(pieces, _opening(tag, css_class)), lambda start: _element_from(pieces, start)
         ),
     )
 
 
+def flatten_nested(element: Column, tag: str) -> Column:
+    """An element in which those of the same tag inside it keep only their text."""
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = _depth_after(state.depth, piece)
+        kept = F.when(depth > 1, _without_tags(piece)).otherwise(piece)
+        return struct_of(depth=depth, markup=F.concat(state.markup, kept))
+
+    return F.aggregate(F.split(element, _before_either_end(tag)), struct_of(depth=0, markup=""), step).markup
+
+
 def table_rows(table: Column, skip: int = 0) -> Column:
     """The rows of a table without nested tables, leaving out the first ``skip`` of each section."""
 

@@ -69,3 +69,17 @@ def xml_records(document: Column, fields: Sequence[str], row_tag: str = "row") -
         F.from_xml(document, f"{quote(row_tag)} {records}, _bad string", _XML_OPTIONS),
         lambda root: F.when(root["_bad"].isNull(), F.coalesce(root[row_tag], F.array().cast(records))),
     )
+
+
+def xml_fragments(document: Column, row_tag: str = "row") -> Column:
+    """Cuts a document into small ones of one row each, or gives null unless it holds nothing but rows.
+
+    A cut by pattern could go wrong at a comment or a nested row, but then it leaves something behind.
+    """
+    row = rf"(?s)<{row_tag}(?:\s[^<>]*)?/>|<{row_tag}(?:\s[^<>]*)?>.*?</{row_tag}\s*>"
+    empty_root = r"\A(?:<\?xml[^<>]*>)?\s*<([^\s<>!?]+)[^<>]*>\s*</\1\s*>\s*\z"
+    rows = F.regexp_extract_all(document, F.lit(row), 0)
+    return F.when(
+        F.regexp_replace(document, row, "").rlike(empty_root),
+        F.transform(rows, lambda text: F.concat(F.lit("<root>"), text, F.lit("</root>"))),
+    )

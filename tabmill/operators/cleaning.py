@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names, as_list, col, cols, look_up, pick
 from tabmill.functions.numbers import ROUNDING_SLACK, as_measure
-from tabmill.operators.columns import coerce_numeric
+from tabmill.operators.columns import coerce_numeric, nan_to_null
 from tabmill.operators.distribution import Distribution
 
 Statistic = Callable[[str], Column]
@@ -25,8 +25,9 @@ def null_invalid(df: DataFrame, column: str, invalid: Column) -> DataFrame:
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Fills nulls with a constant per column. Unlike ``fillna`` it widens an integer column for 2.5."""
-    return df.withColumns({name: F.coalesce(col(name), F.lit(value)) for name, value in values.items()})
+    """Fills gaps with a constant per column. Unlike ``fillna`` it widens an integer column for 2.5."""
+    filled = {name: F.coalesce(col(name), F.lit(value)) for name, value in values.items()}
+    return nan_to_null(df, values).withColumns(filled)
 
 
 def _replace_outside(value: Column, low: float | None, high: float | None, by: Column | float) -> Column:
@@ -37,8 +38,9 @@ def _replace_outside(value: Column, low: float | None, high: float | None, by: C
 def replace_range_constant(
     df: DataFrame, columns: Names, value: float, low: float | None = None, high: float | None = None
 ) -> DataFrame:
-    """Replaces values strictly outside the bounds by a constant. Null stays null."""
-    return df.withColumns({name: _replace_outside(col(name), low, high, value) for name in as_list(columns)})
+    """Replaces values strictly outside the bounds by a constant. Gaps stay gaps."""
+    replaced = {name: _replace_outside(col(name), low, high, value) for name in as_list(columns)}
+    return nan_to_null(df, columns).withColumns(replaced)
 
 
 def clean_flags(df: DataFrame, columns: Names) -> DataFrame:
@@ -80,19 +82,19 @@ class Cleaner:
         Cleaner.of(df, ["age", "sex"]).impute_median("age").impute_mode("sex").standard_scale("age").rows
     """
 
-    def __init__(self, rows: DataFrame, counts: Distribution, statistics: Mapping[str, Row | None]):
+    def __init__(
+        self, rows: DataFrame, counts: Distribution, statistics: Mapping[str, Row | None], merged: bool
+    ):
         self.rows = rows
         self._counts = counts
-        self._counts_are_merged = False
+        self._counts_are_merged = merged
         self._statistics = dict(statistics)
 
     @classmethod
     def of(cls, df: DataFrame, columns: Names) -> "Cleaner":
         """Turns the columns into doubles and counts their values. Only these can be repaired."""
         rows = coerce_numeric(df, columns)
-        cleaner = cls(rows, Distribution.of(rows, columns), dict.fromkeys(as_list(columns)))
-        cleaner._counts_are_merged = True
-        return cleaner
+        return cls(rows, Distribution.of(rows, columns), dict.fromkeys(as_list(columns)), merged=True)
 
     @property
     def distribution(self) -> Distribution:
@@ -197,4 +199,5 @@ class Cleaner:
             self.rows.withColumns({column: in_rows(column) for column in columns}),
             replace(self._counts, counts=self._counts.counts.withColumn("value", in_counts)),
             self._statistics | dict.fromkeys(columns),
+            merged=False,
         )

@@ -80,11 +80,11 @@ def cast_columns(df: DataFrame, columns: Names, data_type: str) -> DataFrame:
     return df.withColumns({name: col(name).try_cast(data_type) for name in as_list(columns)})
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Leaves null as the only way to be missing. Types are unchanged."""
-    return df.withColumns(
-        {name: F.when(~F.isnan(quote(name)), col(name)) for name in columns_of_type(df, "floating")}
-    )
+def nan_to_null(df: DataFrame, columns: Names | None = None) -> DataFrame:
+    """Leaves null as the only way to be missing, by default in all columns. Types are unchanged."""
+    chosen = df.columns if columns is None else as_list(columns)
+    floating = {name: col(name) for name in columns_of_type(df, "floating") if name in chosen}
+    return df.withColumns({name: F.when(~F.isnan(value), value) for name, value in floating.items()})
 
 
 def coerce_numeric(df: DataFrame, columns: Names) -> DataFrame:

@@ -25,8 +25,8 @@ def html_table_rows(df: DataFrame, page: str, table: int = 1, cell: int = 9, ski
         headers, cells = markup.row_cells(row, "th"), markup.row_cells(row, "td")
         return struct_of(label=F.get(headers, 0), cell=F.get(cells, cell))
 
-    chosen = markup.nth_element(markup.simplify(col(page)), "table", table, flatten_nested=True)
-    rows = F.transform(markup.table_rows(chosen, skip), wanted_cells)
+    chosen = markup.nth_element(markup.simplify(col(page)), "table", table)
+    rows = F.transform(markup.table_rows(markup.flatten_nested(chosen, "table"), skip), wanted_cells)
     complete = F.filter(rows, lambda row: row.label.isNotNull() & row.cell.isNotNull())
     texts = {"label": markup.text_of(F.col("_item.label")), "cell_text": markup.text_of(F.col("_item.cell"))}
     return _numbered(df, page, complete).withColumns(texts).drop("_item")

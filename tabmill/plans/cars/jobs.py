@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabmill.operators.lookup import Lookup
 from tabmill.operators.profiling import table_shape
 from tabmill.plans.cars import offers
-from tabmill.plans.cars.offers import CATALOG, MODEL, OFFER
+from tabmill.plans.cars.offers import CATALOG, MODEL, OFFER, ORIGIN
 from tabmill.sources import landing
 from tabmill.sources.inputs import Source, open_files
 from tabmill.sources.tables import FolderTables, report
@@ -26,9 +26,13 @@ def consolidate_folder(spark: SparkSession, files: Source, staging: str) -> Data
     tables.replace("unreadable_lines", landing.unreadable(condensed))
     staged = tables.replace("offers", catalog.drop("offers"))
 
-    records = F.coalesce(F.sum("offers"), F.lit(0))
-    before = catalog.agg(records, F.lit(len(landing.readable(parsed).columns)), F.lit("extracted"))
-    report(tables, "shapes", table_shape(staged).withColumn("step", F.lit("staged")).union(before))
+    before = catalog.agg(
+        F.coalesce(F.sum("offers"), F.lit(0)).alias("total_rows"),
+        F.lit(len(ORIGIN | OFFER)).alias("total_columns"),
+        F.lit("extracted").alias("step"),
+    )
+    after = table_shape(staged).withColumn("step", F.lit("staged"))
+    report(tables, "shapes", before.unionByName(after))
     return staged
 
 

@@ -37,21 +37,20 @@ def parse_files(files: DataFrame, schema: Schema, large_file_bytes: int = LARGE_
     Absent, empty and mistyped fields are null. A JSON line that is not one object, or an ill-formed XML
     document, gives a row whose text is in ``unreadable``, which is null for all real records.
 
-    Files are parsed where they lie. Only the lines of a large file are first spread over the cluster.
+    Files are parsed where they lie. Only the records of a large file are first spread over the cluster.
     """
     fields = list(schema)
     known = files.where(file_format(F.col("file_name")) != IGNORED)
     is_large = F.octet_length("body") > large_file_bytes
-    spread = _split(known.where(is_large), fields).repartition(
-        shuffle_partitions(files.sparkSession), "file_name", "record_no"
-    )
-    pieces = _split(known.where(~is_large), fields).unionByName(spread)
+    small, large = _split(known.where(~is_large), fields), _split(known.where(is_large), fields, cut_xml=True)
+    spread = large.repartition(shuffle_partitions(files.sparkSession), "file_name", "record_no")
+    pieces = small.unionByName(spread)
 
     kind, text = file_format(F.col("file_name")), F.col("_piece.text")
     record = (
         F.when(kind == "csv", records.csv_record(text, F.col("_positions"), fields))
         .when(kind == "json", records.json_record(text, fields))
-        .otherwise(F.col("_piece.record"))
+        .otherwise(F.coalesce("_piece.record", F.get(records.xml_records(text, fields), 0)))
     )
     about = {name: data_type for name, data_type in pieces.dtypes if name not in ("_piece", "_positions")}
     # Exploding the record keeps later filters from being pushed down and parsing the line a second time.
@@ -75,8 +74,8 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _split(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per record: a line that is yet to be parsed or, as XML has no lines, a parsed element."""
+def _split(files: DataFrame, fields: Sequence[str], cut_xml: bool = False) -> DataFrame:
+    """One row per record: text that is yet to be parsed or, for XML that is not cut up, the parsed fields."""
     kind, lines = file_format(F.col("file_name")), F.col("_lines")
     body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
 
@@ -84,6 +83,8 @@ def _split(files: DataFrame, fields: Sequence[str]) -> DataFrame:
         return struct_of(text=text, record=None)
 
     elements = F.transform(records.xml_records(body, fields), lambda row: struct_of(text=None, record=row))
+    if cut_xml:
+        elements = F.coalesce(F.transform(records.xml_fragments(body), unparsed), elements)
     pieces = (
         F.when(kind == "csv", F.transform(F.slice(lines, 2, F.size(lines)), unparsed))
         .when(kind == "json", F.transform(lines, unparsed))

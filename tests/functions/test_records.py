@@ -31,3 +31,10 @@ def test_xml_records_are_the_row_elements_under_the_root(spark):
     ]
     found = evaluate(spark, lambda document: records.xml_records(document, ["a"]), documents)
     assert found == [[(" x & <y>",), (None,)], [], None]
+
+
+def test_only_a_document_of_nothing_but_rows_is_cut_up(spark):
+    flat = '<?xml version="1.0"?>\n<r a="b">\n<row id="1"><a>x</a></row> <row/></r>\n'
+    others = ["<r><!-- <row/> --></r>", "<r><row><row></row></row></r>", "<r><x><row/></x></r>", "<r><row/>"]
+    rows = ['<root><row id="1"><a>x</a></row></root>', "<root><row/></root>"]
+    assert evaluate(spark, records.xml_fragments, [flat, *others]) == [rows, *[None] * len(others)]

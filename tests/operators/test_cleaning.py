@@ -25,6 +25,12 @@ def test_constant_repairs(spark):
     assert values_of(cleaning.clean_flags(df, "x")) == [0, -9, 0, 1, 0]
 
 
+def test_constant_repairs_take_nan_as_missing(spark):
+    df = column(spark, [NAN])
+    assert values_of(cleaning.fill_constant(df, {"x": 1})) == [1]
+    assert values_of(cleaning.replace_range_constant(df, "x", 7, 0, 1)) == [None]
+
+
 def test_each_fill_uses_its_statistic_and_leaves_present_values_alone(spark):
     present = [1.0, 1.0, 2.0, 5.0, 9.0, 9.0]
     cleaner = Cleaner.of(column(spark, [None, NAN, *present]), "x")

@@ -1,5 +1,8 @@
 """The pages in these tests are made up."""
 
+import random
+from html.parser import HTMLParser
+
 from tabmill.operators.pages import html_list_items, html_table_rows
 from tabmill.operators.ranges import expand_ranges, extract_keyed_rate, parse_range_label
 from tests.support import assert_rows, plan_of, table
@@ -50,6 +53,52 @@ def test_items_come_from_a_card_up_to_its_own_closing_tag(spark):
     assert_rows(items, [(0, topic, *item) for topic in texts for item in enumerate(texts[topic], start=1)])
 
 
+class ItemCollector(HTMLParser):
+    """Gathers the text of the items in the second card with Python's own parser."""
+
+    def __init__(self):
+        super().__init__()
+        self.cards, self.open_divs, self.open_items, self.items = 0, [], [], []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "div":
+            is_card = "card-body" in (dict(attrs).get("class") or "").split()
+            self.cards += is_card
+            self.open_divs.append(is_card and self.cards == 2)
+        elif tag == "li":
+            self.open_items.append([])
+            if any(self.open_divs):
+                self.items.append(self.open_items[-1])
+
+    def handle_endtag(self, tag):
+        if tag in ("div", "li"):
+            (self.open_divs if tag == "div" else self.open_items).pop()
+
+    def handle_data(self, data):
+        for item in self.open_items:
+            item.append(data)
+
+
+def random_markup(draw, depth=0):
+    if depth == 5 or draw.random() < 0.15:
+        return draw.choice(["", " é ", "&amp;", "&nbsp;x", "1 < 2", "<br/>", "<!-- </div><li> -->", "\n"])
+    tag = draw.choice(["div", "DIV", "li", "Li", "b"])
+    attributes = draw.choice(["", ' class="card-body"', " id='>' class='a card-body'", " class=card-bodyx"])
+    inner = "".join(random_markup(draw, depth + 1) for _ in range(draw.randrange(5)))
+    return f"<{tag}{attributes}>{inner}</{tag}>"
+
+
+def test_items_agree_with_an_html_parser_on_random_pages(spark):
+    draw = random.Random(7)
+    texts, expected = [random_markup(draw) for _ in range(300)], []
+    for page, text in enumerate(texts):
+        parser = ItemCollector()
+        parser.feed(text)
+        expected += [(page, "all", i, "".join(item).strip()) for i, item in enumerate(parser.items, start=1)]
+    assert len(expected) > 100
+    assert_rows(html_list_items(pages(spark, *texts), "html", {"all": (1, None)}), expected)
+
+
 def test_a_large_page_is_read_to_its_end(spark):
     filler = f"<p {'a=b ' * 5000}>{'word ' * 50_000}</p><!-- {'-' * 50_000} -->" + "<div>x</div>" * 2000
     page = f'<div class="card-body">{filler}<li>last</li></div>'

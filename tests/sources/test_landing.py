@@ -14,6 +14,7 @@ FILES = {
     "b.json": '{"model": 640, "year": 3000000000}\n\n{"model": "cut\n[]\n{"model": "", "price": 2}\n',
     "c.xml": "<root>\n <row><year> 2003 </year><model> é &lt;</model></row>\n <row/>\n</root>",
     "d.xml": "<root><row>",
+    "e.xml": "<root><!-- <row/> --><row><year>1</year></row></root>",
     "empty.csv": "",
     "empty.xml": "",
     "header.csv": "model,year\n",
@@ -37,6 +38,7 @@ def test_each_fault_spoils_only_its_own_field_or_line(spark, large_file_bytes):
             ("b.json", 4, None, None, 2.0),
             ("c.xml", 1, " é <", 2003, None),
             ("c.xml", 2, None, None, None),
+            ("e.xml", 1, None, 1, None),
         ],
     )
     unreadable = [("b.json", 2, '{"model": "cut'), ("b.json", 3, "[]"), ("d.xml", 1, "<root><row>")]
