@@ -44,7 +44,7 @@ def monthly_study(
     rows = reports.study_columns(PUBLISHED.open(spark, flights))
     if sample_size is not None:
         rows = materialize(sample_n(rows, KEY, sample_size, MONTH).drop("draw_no"))
-    routes = study.route_flights(rows)
+    routes = materialize(study.route_flights(rows))
     numbers = study.numeric_columns(rows)
     values = study.monthly_values(rows, [*numbers, "speed"])
     tables = {
@@ -54,7 +54,7 @@ def monthly_study(
         "missing_shares": lambda: missing_fractions(rows, rows.drop(KEY).columns, MONTH),
         "value_counts": lambda: category_counts(values.only(numbers)),
         "histograms": lambda: study.histograms(rows),
-        "box_stats": lambda: box_stats(values.only(study.BOX_COLUMNS)),
+        "box_stats": lambda: box_stats(values),
         "scatter_grids": lambda: study.scatter_grids(rows),
         "derived_flights": lambda: reports.derive_features(rows),
         "route_days": lambda: study.route_days(routes),
@@ -66,7 +66,7 @@ def monthly_study(
 
 def route_report(spark: SparkSession, flights: Source, output: str) -> DataFrame:
     """Writes daily traffic and delay histograms for the studied routes, and returns the traffic."""
-    routes = study.route_flights(PUBLISHED.open(spark, flights))
+    routes = materialize(study.route_flights(PUBLISHED.open(spark, flights)))
     tables = {
         "route_days": lambda: study.route_days(routes),
         "route_histograms": lambda: study.route_histograms(routes),

@@ -22,6 +22,7 @@ SCATTER_PAIRS = (("dep_delay", "arr_delay"), ("crs_dep_time", "arr_delay"), ("di
 # The two routes that are studied more closely.
 HUB, DESTINATIONS = "ORD", ("SFO", "LGA")
 _ROUTE = (*MONTH, "dest")
+_DAYS = ("day_of_month", "day_of_week")
 
 
 def numeric_columns(flights: DataFrame) -> list[str]:
@@ -59,14 +60,15 @@ def delay_trend(flights: DataFrame) -> DataFrame:
 
 
 def route_flights(flights: DataFrame) -> DataFrame:
-    """The flights on the studied routes, with early counted as on time."""
-    return log1p_columns(filter_equals(flights, origin=HUB, dest=DESTINATIONS), DELAYS)
+    """Day and delays of the flights on the studied routes, with early counted as on time."""
+    delays = {name: clip_lower(as_measure(F.col(name))) for name in DELAYS}
+    return filter_equals(flights, origin=HUB, dest=DESTINATIONS).select(*_ROUTE, *_DAYS, *named(delays))
 
 
 def route_days(routes: DataFrame) -> DataFrame:
     """Traffic and mean delays of :func:`route_flights`, by day of month and by weekday."""
     return (
-        routes.unpivot([*_ROUTE, *DELAYS], ["day_of_month", "day_of_week"], "column_name", "day_value")
+        routes.unpivot([*_ROUTE, *DELAYS], _DAYS, "column_name", "day_value")
         .where(F.col("day_value").isNotNull())
         .groupBy(*_ROUTE, "column_name", "day_value")
         .agg(

@@ -18,7 +18,7 @@ def test_a_json_line_must_be_exactly_one_object(spark):
 
     objects = ['{"a": "x", "b": 2, "c": [1]}', " {} ", '{"a": 640, "b": null}']
     assert evaluate(spark, read, objects) == [("x", "2"), (None, None), ("640", None)]
-    # These lines are broken on purpose.
+    # These lines are made up and broken on purpose.
     others = ['{"a": "x"', '{"a": 1} z', "{}{}", "{},{}", "[{}]", "{}]", "{'a': 1}", "null", "5", " "]
     assert evaluate(spark, read, others) == [None] * len(others)
 
