@@ -2,17 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tabmill.settings import concurrent_jobs
 
-Result = TypeVar("Result")
 
-
-def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_concurrently[Result](spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Returns the results in the order of ``tasks``. A failure cancels the tasks that have not started."""
     pool = ThreadPoolExecutor(max_workers=concurrent_jobs(spark))
     try:

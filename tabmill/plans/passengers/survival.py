@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from tabmill.concurrency import run_concurrently
 from tabmill.ml import metrics
 from tabmill.ml.classifiers import random_forest
+from tabmill.ml.forests import search_forest_sizes
 from tabmill.ml.predictor import Predictor, Task
 from tabmill.ml.stages import feature_pipeline
-from tabmill.ml.validation import Holdout, grid_search, holdout_scores
+from tabmill.ml.validation import Holdout, holdout_scores
 from tabmill.operators.columns import literal_table
 from tabmill.operators.filters import drop_missing, filter_equals
 from tabmill.operators.splitting import TEST, TRAIN, random_folds, split_random
@@ -82,23 +82,19 @@ def tune_pipeline(
     """The cross-validated ROC AUC of each forest size, and the held-out AUC of the best, refitted."""
     spark, task = passengers.sparkSession, Task(KEY, LABEL, preparation(passengers))
     train, test = (filter_equals(hold_out(passengers), split=part) for part in (TRAIN, TEST))
-    sizes = {str(size): size for size in sorted(product(depths, tree_counts))}
-    # The largest forests start first, so that the small ones fill the time while they grow.
-    grid = {name: random_forest(trees, depth, SEED) for name, (depth, trees) in reversed(sizes.items())}
-
     folded = random_folds(train, KEY, FOLDS, SEED)
     search, final, test_rows = run_concurrently(
         spark,
         [
-            partial(grid_search, folded, task, grid, metrics.roc_auc, "auc", FOLDS),
+            partial(search_forest_sizes, folded, task, depths, tree_counts, FOLDS, SEED),
             partial(Holdout.of, task, train, test),
             test.count,
         ],
     )
-    best = search.best(list(sizes))
-    tested = holdout_scores([final], LABEL, {best: grid[best]}, metrics.roc_auc)
-    test_auc = dict(tested.select("model_name", "auc").collect())
+    best = search.best()
+    refitted = {"best": random_forest(best.trees, best.depth, SEED)}
+    test_auc = {best: row.auc for row in holdout_scores([final], LABEL, refitted, metrics.roc_auc).collect()}
 
     counts = (final.train.size + test_rows, test_rows)
-    rows = [(*sizes[name], *counts, search.scores[name], name == best, test_auc.get(name)) for name in sizes]
+    rows = [(*size, *counts, auc, size == best, test_auc.get(size)) for size, auc in search.scores.items()]
     return literal_table(spark, rows, _GRID_COLUMNS)

@@ -47,3 +47,25 @@ def best_logistic_terms(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         gradient = design.T @ (p - labels) + penalty @ terms
         terms -= np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, gradient)
     return terms
+
+
+def multinomial_probabilities(train: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The class probabilities of ``rows`` under the penalised multinomial model, by Newton's method."""
+
+    def with_intercept(features: np.ndarray) -> np.ndarray:
+        return np.column_stack([features, np.ones(len(features))])
+
+    def probabilities(design: np.ndarray) -> np.ndarray:
+        odds = np.exp(design @ terms.T)
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    design, truth = with_intercept(train), labels[:, None] == np.unique(labels)
+    terms = np.zeros((truth.shape[1], design.shape[1]))
+    penalty = np.tile([1.0] * train.shape[1] + [0.0], len(terms))
+    for _ in range(30):
+        p = probabilities(design)
+        gradient = ((p - truth).T @ design).ravel() + penalty * terms.ravel()
+        spread = p[:, :, None] * (np.eye(len(terms)) - p[:, None, :])
+        curvature = np.einsum("nab,ni,nj->aibj", spread, design, design).reshape(terms.size, -1)
+        terms -= np.linalg.lstsq(curvature + np.diag(penalty), gradient, rcond=1e-12)[0].reshape(terms.shape)
+    return probabilities(with_intercept(rows))

@@ -5,11 +5,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabmill.ml import classifiers, metrics
+from tabmill.ml.forests import search_forest_sizes
 from tabmill.ml.kernel import FourierFeatures
 from tabmill.ml.predictor import Predictor, Task
 from tabmill.ml.stages import assemble_features, feature_pipeline
 from tabmill.ml.validation import GridResult, Holdout, cross_val_scores, grid_search
 from tabmill.operators.splitting import random_folds
+from tests import brute_force
 from tests.support import NAN, assert_rows, assert_same_table, table
 
 
@@ -111,3 +113,19 @@ def test_grid_search_finds_the_setting_that_fits(points):
     result = grid_search(random_folds(points, "id", 2), task, grid, metrics.roc_auc, "auc", 2)
     assert result.best() == "depth 5"
     assert GridResult({"failed": None, "first": 0.0, "second": 0.0}).best() == "first"
+
+
+def test_a_larger_forest_is_scored_as_the_pool_of_its_additions(points):
+    task, folded = Task.on_columns("id", "ring", ["x", "y"]), random_folds(points, "id", 2)
+    expected = []
+    for fold in (1, 2):
+        holdout = Holdout.of(task, folded.where(f"fold != {fold}"), folded.where(f"fold = {fold}"))
+        first, more = (
+            holdout.predictions(classifiers.random_forest(trees, 2, seed)).toPandas().sort_values("id")
+            for trees, seed in [(2, 2), (5, 7)]
+        )
+        scores = [first.score, (2 * first.score + 5 * more.score) / 7]
+        expected.append([brute_force.roc_auc(first.ring.to_numpy(), score.to_numpy()) for score in scores])
+    search = search_forest_sizes(folded, task, depths=[2, 1], tree_counts=[7, 2], folds=2, seed=0)
+    assert list(search.scores) == [(1, 2), (1, 7), (2, 2), (2, 7)]
+    assert [search.scores[2, 2], search.scores[2, 7]] == pytest.approx(np.mean(expected, axis=0))

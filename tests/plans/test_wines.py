@@ -9,6 +9,7 @@ from tabmill.plans.wines import jobs, queries, samples, sql
 from tabmill.plans.wines.sql import MEASURES
 from tabmill.sources.inputs import read_table
 from tabmill.workspace import unique_name
+from tests.brute_force import multinomial_probabilities
 from tests.support import assert_same_table, run_sql
 
 
@@ -31,12 +32,17 @@ def test_every_measure_gets_its_own_noise(spark, medium_dir):
     assert np.abs(noise.corr() - np.eye(len(MEASURES))).max(axis=None) < 5 * unit
 
 
-def test_the_classifier_beats_the_largest_class_and_suffers_from_noise(spark, medium_dir):
+def test_the_classifier_reaches_its_optimum_and_suffers_from_noise(spark, medium_dir):
     scored = queries.wine_logistic_predictions(spark, medium_dir).toPandas()
     test = scored[scored.split == "test"]
     accuracy = (test.prediction == test.cultivar).mean()
     assert accuracy > scored.cultivar.value_counts(normalize=True).max() + 0.25
-    assert scored.probability.between(1 / 3, 1).all()
+
+    clean = run_sql(sql.CLEAN_WINES, medium_dir).to_pandas().set_index("sample_id").loc[scored.sample_id]
+    features, trained_on = clean[[*MEASURES, "cellar_encoded"]].to_numpy(), scored.split.to_numpy() == "train"
+    scaled = (features - features[trained_on].min(axis=0)) / np.ptp(features[trained_on], axis=0)
+    best = multinomial_probabilities(scaled[trained_on], scored.cultivar.to_numpy()[trained_on], scaled)
+    assert scored.probability.to_numpy() == pytest.approx(best.max(axis=1), abs=1e-4)
 
     trials = sorted(queries.wine_noise_robustness(spark, medium_dir).collect())
     assert [(trial.trial, trial.test_rows) for trial in trials] == [(i, len(test)) for i in range(51)]
