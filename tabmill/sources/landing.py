@@ -40,19 +40,22 @@ def parse_files(files: DataFrame, schema: Schema, large_file_bytes: int = LARGE_
     Files are parsed where they lie. Only the records of a large file are first spread over the cluster.
     """
     fields = list(schema)
-    known = files.where(file_format(F.col("file_name")) != IGNORED)
-    is_large = F.octet_length("body") > large_file_bytes
-    small, large = _split(known.where(~is_large), fields), _split(known.where(is_large), fields, cut_xml=True)
+    kind, text, is_large = F.col("_format"), F.col("_piece.text"), F.col("_large")
+    described = files.withColumns(
+        {"_format": file_format(F.col("file_name")), "_large": F.octet_length("body") > large_file_bytes}
+    )
+    split = _split(described.where(kind != IGNORED), fields)
+    # Spark moves both filters below the split, so no file is split twice.
+    small, large = split.where(~is_large), split.where(is_large)
     spread = large.repartition(shuffle_partitions(files.sparkSession), "file_name", "record_no")
     pieces = small.unionByName(spread)
 
-    kind, text = file_format(F.col("file_name")), F.col("_piece.text")
     record = (
         F.when(kind == "csv", records.csv_record(text, F.col("_positions"), fields))
         .when(kind == "json", records.json_record(text, fields))
         .otherwise(F.coalesce("_piece.record", F.get(records.xml_records(text, fields), 0)))
     )
-    about = {name: data_type for name, data_type in pieces.dtypes if name not in ("_piece", "_positions")}
+    about = dict(files.drop("body").dtypes) | {"record_no": "int"}
     # Exploding the record keeps later filters from being pushed down and parsing the line a second time.
     parsed = pieces.withColumn("_record", F.explode(F.array(record))).select(
         *cols(about),
@@ -74,21 +77,20 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _split(files: DataFrame, fields: Sequence[str], cut_xml: bool = False) -> DataFrame:
-    """One row per record: text that is yet to be parsed or, for XML that is not cut up, the parsed fields."""
-    kind, lines = file_format(F.col("file_name")), F.col("_lines")
+def _split(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per record: text that is yet to be parsed or, for XML that is parsed whole, the fields."""
+    kind, lines = F.col("_format"), F.col("_lines")
     body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
 
     def unparsed(text: Column) -> Column:
         return struct_of(text=text, record=None)
 
     elements = F.transform(records.xml_records(body, fields), lambda row: struct_of(text=None, record=row))
-    if cut_xml:
-        elements = F.coalesce(F.transform(records.xml_fragments(body), unparsed), elements)
+    fragments = F.when(F.col("_large"), F.transform(records.xml_fragments(body), unparsed))
     pieces = (
         F.when(kind == "csv", F.transform(F.slice(lines, 2, F.size(lines)), unparsed))
         .when(kind == "json", F.transform(lines, unparsed))
-        .when(body.rlike(r"\S"), F.coalesce(elements, F.array(unparsed(body))))
+        .when(body.rlike(r"\S"), F.coalesce(fragments, elements, F.array(unparsed(body))))
     )
     return (
         files.withColumn("_lines", F.when(kind != "xml", records.non_empty_lines(body)))
