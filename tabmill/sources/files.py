@@ -39,17 +39,28 @@ def scan_csv(
     return _reader(spark, dict(found.dtypes) | dict(types)).csv(path, **options)
 
 
-def scan_csv_schema(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Headerless CSV files with a declared schema. A field that does not fit its type is null."""
-    texts = _reader(spark, dict.fromkeys(schema, "string")).csv(path, escape='"')
+def scan_csv_schema(
+    spark: SparkSession, path: str, schema: Schema, multiline: bool = False, line_end: str = "\n"
+) -> DataFrame:
+    """Headerless CSV files with a declared schema. A field that does not fit its type is null.
+
+    ``multiline`` files must have the given ``line_end``. Without a header it cannot be guessed, as the first
+    line break may lie inside quotes.
+    """
+    lines = {"multiLine": True, "lineSep": line_end} if multiline else {}
+    texts = _reader(spark, dict.fromkeys(schema, "string")).csv(path, escape='"', **lines)
     return conform(texts, schema)
 
 
 def scan_csv_subset(
-    spark: SparkSession, path: str, columns: Names | None = None, nrows: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Names | None = None,
+    nrows: int | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Only some columns of CSV files with a header, or only their first rows in order of file name."""
-    rows = scan_csv(spark, path)
+    rows = scan_csv(spark, path, multiline=multiline)
     kept = rows.columns if columns is None else columns
     if nrows is not None:
         rows = head(with_file_position(rows), ["file_position"], nrows)

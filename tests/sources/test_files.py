@@ -17,6 +17,10 @@ def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
     df = table(spark, "text string, id int", [(text, i) for i, text in enumerate(texts)])
     sinks.sink_csv(df.repartition(3), str(tmp_path / "out"))
     assert_same_table(files.scan_csv(spark, str(tmp_path / "out"), multiline=True), df)
+    assert_same_table(files.scan_csv_subset(spark, str(tmp_path / "out"), multiline=True), df)
+    sinks.sink_csv(df, str(tmp_path / "bare"), header=False)
+    declared = files.scan_csv_schema(spark, str(tmp_path / "bare"), dict(df.dtypes), multiline=True)
+    assert_same_table(declared, df)
 
 
 def test_csv_types_are_found_across_all_files_or_overridden(spark, tmp_path):
