@@ -1,4 +1,6 @@
 import os
+import queue
+from concurrent.futures import ThreadPoolExecutor
 
 from tabmill.streaming import folders
 from tests.support import write_files
@@ -27,3 +29,25 @@ def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path):
     catch_up()
     assert [row.raw_line for row in lines] == ["new", "old"]
     assert spark.conf.getAll == before
+
+
+def test_with_an_interval_a_stream_keeps_watching_until_it_is_stopped(spark, tmp_path):
+    landing, batches = tmp_path / "landing", queue.Queue()
+    stream = folders.watch_text(spark, write_files(landing, {"first.txt": "first"}))
+
+    def store(rows, batch):
+        batches.put([row.raw_line for row in rows.collect()])
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(folders.run_stream, stream, store, str(tmp_path), "append", "200 milliseconds")
+        try:
+            assert batches.get(timeout=60) == ["first"]
+            write_files(tmp_path, {"later.txt": "later"})
+            (tmp_path / "later.txt").rename(landing / "later.txt")
+            assert batches.get(timeout=60) == ["later"]
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        running.result(timeout=60)
