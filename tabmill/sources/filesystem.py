@@ -1,28 +1,22 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from tabmill.workspace import unique_name
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+from tabmill.workspace import locate, unique_name
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path. The catalog would look for a relative one in its warehouse folder."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
@@ -40,15 +34,22 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that a glob matches."""
-    file_system, hadoop_path = _locate(spark, pattern)
+    file_system, hadoop_path = locate(spark, pattern)
     return (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Writes a small file, refusing to replace one."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Renames a file, refusing to replace one."""
     require_absent(spark, target)
-    file_system, source_path = _locate(spark, source)
-    if not file_system.rename(source_path, _locate(spark, target)[1]):
+    file_system, source_path = locate(spark, source)
+    if not file_system.rename(source_path, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
 
 
@@ -59,5 +60,5 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator
     try:
         yield folder
     finally:
-        file_system, hadoop_path = _locate(spark, folder)
+        file_system, hadoop_path = locate(spark, folder)
         file_system.delete(hadoop_path, True)

@@ -4,11 +4,18 @@ import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as it takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -36,3 +43,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and pins its rows, their partitions and their order in a reliable checkpoint."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Computes ``df`` once into a new Parquet folder, which is removed when the application ends.
+
+    Unlike a checkpoint, it keeps neither partitions nor order, but is compressed and read column by column.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(folder)
+    file_system, hadoop_path = locate(spark, folder)
+    file_system.deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(folder)
