@@ -1,19 +1,22 @@
 """Turns CSV, JSON and XML text into structs of text fields, so that a bad value can spoil only itself."""
 
 from collections.abc import Sequence
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import let, quote, struct_of
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_ESCAPED_TEXT = r'(?:[^"\\]++|\\.)*+'
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
-_XML_OPTIONS = {
-    "ignoreSurroundingSpaces": "false",
-    "excludeAttribute": "true",
-    "columnNameOfCorruptRecord": "_bad",
-}
+# JSON up to its next number with a fraction or an exponent, and that number.
+_JSON_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
+)
 
 
 def _text_struct(fields: Sequence[str]) -> str:
@@ -25,15 +28,19 @@ def non_empty_lines(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def csv_values(line: Column) -> Column:
-    """The values of a CSV line, however many it has. A quote inside a quoted value is written twice."""
+def csv_values(line: Column, backslashes: bool = False) -> Column:
+    """The values of a CSV line, however many it has.
+
+    A quote inside a quoted value is written twice or, with ``backslashes``, escaped as a backslash is.
+    """
+    text, escape = (_ESCAPED_TEXT, r'\\(["\\])') if backslashes else (_QUOTED_TEXT, '"(")')
 
     def unquote(value: Column) -> Column:
-        inner, rest = (F.regexp_extract(value, rf'(?s)"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
-        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        inner, rest = (F.regexp_extract(value, rf'(?s)"({text})"?(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.regexp_replace(inner, escape, "$1"), rest)
         return F.when(value.startswith('"'), unquoted).otherwise(value)
 
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf',((?:"{_QUOTED_TEXT}"?)?[^,]*)'), 1)
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf'(?s),((?:"{text}"?)?[^,]*)'), 1)
     return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))
 
 
@@ -55,31 +62,35 @@ def csv_record(line: Column, positions: Column, fields: Sequence[str]) -> Column
 
 def json_record(line: Column, fields: Sequence[str]) -> Column:
     """The fields of a line that is exactly one JSON object. Any other line gives null."""
+    # The parser would give 1.50 back as 1.5, so such numbers are put in quotes first.
+    as_written = F.regexp_replace(line, _JSON_FRACTION, '$1"$2"')
     # On its own the parser ignores whatever follows the first object. Inside brackets it cannot.
-    bracketed = F.concat(F.lit("["), line, F.lit("]"))
+    bracketed = F.concat(F.lit("["), as_written, F.lit("]"))
     objects = F.from_json(bracketed, f"array<{_text_struct(fields)}>", _JSON_OPTIONS)
     ends_like_object = F.rtrim(line, F.lit(" \t\r")).endswith("}")
     return F.when(ends_like_object, let(objects, lambda found: F.when(F.size(found) == 1, found[0])))
 
 
 def xml_records(document: Column, fields: Sequence[str], row_tag: str = "row") -> Column:
-    """The fields of every ``row_tag`` element under the root. An ill-formed document gives null."""
-    records = f"array<{_text_struct(fields)}>"
-    return let(
-        F.from_xml(document, f"{quote(row_tag)} {records}, _bad string", _XML_OPTIONS),
-        lambda root: F.when(root["_bad"].isNull(), F.coalesce(root[row_tag], F.array().cast(records))),
-    )
+    """The fields of every ``row_tag`` element under the root. An ill-formed document gives null.
 
+    Names are matched exactly, but for a namespace, and of two equal ones the first counts. Spark's
+    ``from_xml`` ignores case and takes time quadratic in the rows, so this runs the standard parser instead.
+    """
+    result_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
 
-def xml_fragments(document: Column, row_tag: str = "row") -> Column:
-    """Cuts a document into small ones of one row each, or gives null unless it holds nothing but rows.
+    def name_of(element: ElementTree.Element) -> str:
+        return element.tag.rpartition("}")[2]
 
-    A cut by pattern could go wrong at a comment or a nested row, but then it leaves something behind.
-    """
-    row = rf"(?s)<{row_tag}(?:\s[^<>]*)?/>|<{row_tag}(?:\s[^<>]*)?>.*?</{row_tag}\s*>"
-    empty_root = r"\A(?:<\?xml[^<>]*>)?\s*<([^\s<>!?]+)[^<>]*>\s*</\1\s*>\s*\z"
-    rows = F.regexp_extract_all(document, F.lit(row), 0)
-    return F.when(
-        F.regexp_replace(document, row, "").rlike(empty_root),
-        F.transform(rows, lambda text: F.concat(F.lit("<root>"), text, F.lit("</root>"))),
-    )
+    def rows_of(text: str) -> list[dict[str, str | None]] | None:
+        try:
+            rows = [row for row in ElementTree.fromstring(text) if name_of(row) == row_tag]
+        except ElementTree.ParseError:
+            return None
+        return [{name_of(field): field.text for field in reversed(row)} for row in rows]
+
+    @F.arrow_udf(f"array<{_text_struct(fields)}>")
+    def parse(documents: pa.Array) -> pa.Array:
+        return pa.array([rows_of(text) if text else None for text in documents.to_pylist()], result_type)
+
+    return parse(F.make_valid_utf8(document))

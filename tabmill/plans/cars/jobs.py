@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabmill.operators.lookup import Lookup
 from tabmill.operators.profiling import table_shape
+from tabmill.operators.ranking import add_row_id
 from tabmill.plans.cars import offers
 from tabmill.plans.cars.offers import CATALOG, MODEL, OFFER, ORIGIN
 from tabmill.sources import landing
@@ -64,10 +65,12 @@ def merge_new_files(spark: SparkSession, files: Source, output: str) -> DataFram
 def backfill_catalog(spark: SparkSession, files: Source, output: str, batches: int = 3) -> DataFrame:
     """Merges a backlog in landing order, in batches of about equally many files, so a stop costs only one."""
     files = open_files(spark, files)
-    shares = [batch / batches for batch in range(1, batches + 1)]
-    ends = files.agg(F.percentile_approx("landed_at", shares).cast("array<string>")).first()[0] or []
-    for end in ends[:-1]:
-        merge_new_files(spark, files.where(F.col("landed_at") <= end), output)
+    listed = add_row_id(files.select(*_LEDGER), ["landed_at", "file_name"], "place")
+    count, landed_at = listed.count(), F.col("landed_at")
+    ends = listed.where(F.col("place").isin([count * batch // batches - 1 for batch in range(1, batches)]))
+    for _, time, name in sorted(ends.select("place", landed_at.cast("string"), "file_name").collect()):
+        so_far = (landed_at <= time) & ((landed_at < time) | (F.col("file_name") <= name))
+        merge_new_files(spark, files.where(so_far), output)
     return merge_new_files(spark, files, output)
 
 

@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -38,6 +38,13 @@ def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
+def hidden_files(spark: SparkSession, folder: str, endings: Sequence[str]) -> list[tuple[str, int]]:
+    """The name and modification time, in milliseconds, of each file of these kinds that Spark does not list."""
+    file_system, hadoop_path = locate(spark, f"{folder}/[_.]*.{{{','.join(endings)}}}")
+    found = file_system.globStatus(hadoop_path) or ()
+    return [(status.getPath().getName(), status.getModificationTime()) for status in found]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Writes a small file, refusing to replace one."""
     file_system, hadoop_path = locate(spark, path)
@@ -62,3 +69,24 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator
     finally:
         file_system, hadoop_path = locate(spark, folder)
         file_system.delete(hadoop_path, True)
+
+
+class OwnFolders:
+    """Remembers the folders that did not exist before this run wrote them, and can remove only those."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, folder: str) -> str:
+        """Returns a folder that is about to be written."""
+        if not exists(self._spark, folder):
+            self._made.add(folder)
+        return folder
+
+    def remove(self, folder: str) -> None:
+        """Removes a folder if this run made it, and otherwise does nothing."""
+        if folder in self._made:
+            self._made.remove(folder)
+            file_system, hadoop_path = locate(self._spark, folder)
+            file_system.delete(hadoop_path, True)

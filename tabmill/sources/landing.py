@@ -16,6 +16,7 @@ from tabmill.settings import shuffle_partitions
 from tabmill.sources.files import RECORD_FORMATS
 
 IGNORED = "ignored"
+NOT_READ = "The file was not read. Its name must not start with an underscore or a dot."
 LARGE_FILE_BYTES = 1 << 20
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -35,15 +36,16 @@ def parse_files(files: DataFrame, schema: Schema, large_file_bytes: int = LARGE_
     """One row per record, with the file's columns but ``body``, a ``record_no`` from 1 and the typed fields.
 
     Absent, empty and mistyped fields are null. A JSON line that is not one object, or an ill-formed XML
-    document, gives a row whose text is in ``unreadable``, which is null for all real records.
+    document, gives a row whose text is in ``unreadable``, which is null for all real records. A file
+    without a ``body`` gives one such row too.
 
-    Files are parsed where they lie. Only the records of a large file are first spread over the cluster.
+    Files are cut into records where they lie. Those of a large file are then spread over the cluster, which
+    changes only who does the rest of the work.
     """
     fields = list(schema)
     kind, text, is_large = F.col("_format"), F.col("_piece.text"), F.col("_large")
-    described = files.withColumns(
-        {"_format": file_format(F.col("file_name")), "_large": F.octet_length("body") > large_file_bytes}
-    )
+    size = F.coalesce(F.octet_length("body"), F.lit(0))
+    described = files.withColumns({"_format": file_format(F.col("file_name")), "_large": size > large_file_bytes})
     split = _split(described.where(kind != IGNORED), fields)
     # Spark moves both filters below the split, so no file is split twice.
     small, large = split.where(~is_large), split.where(is_large)
@@ -51,16 +53,16 @@ def parse_files(files: DataFrame, schema: Schema, large_file_bytes: int = LARGE_
     pieces = small.unionByName(spread)
 
     record = (
-        F.when(kind == "csv", records.csv_record(text, F.col("_positions"), fields))
+        F.when(text.isNull(), F.col("_piece.record"))
+        .when(kind == "csv", records.csv_record(text, F.col("_positions"), fields))
         .when(kind == "json", records.json_record(text, fields))
-        .otherwise(F.coalesce("_piece.record", F.get(records.xml_records(text, fields), 0)))
     )
     about = dict(files.drop("body").dtypes) | {"record_no": "int"}
     # Exploding the record keeps later filters from being pushed down and parsing the line a second time.
     parsed = pieces.withColumn("_record", F.explode(F.array(record))).select(
         *cols(about),
         *[F.nullif(F.col("_record")[name], F.lit("")).alias(name) for name in fields],
-        F.when(F.col("_record").isNull(), text).alias("unreadable"),
+        F.when(F.col("_record").isNull(), F.coalesce(text, F.lit(NOT_READ))).alias("unreadable"),
     )
     return conform(parsed, {**about, **schema, "unreadable": "string"})
 
@@ -78,24 +80,25 @@ def unreadable(parsed: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per record: text that is yet to be parsed or, for XML that is parsed whole, the fields."""
+    """One row per record: text that is yet to be parsed or, for XML, the fields."""
     kind, lines = F.col("_format"), F.col("_lines")
     body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
 
     def unparsed(text: Column) -> Column:
         return struct_of(text=text, record=None)
 
-    elements = F.transform(records.xml_records(body, fields), lambda row: struct_of(text=None, record=row))
-    fragments = F.when(F.col("_large"), F.transform(records.xml_fragments(body), unparsed))
+    elements = F.transform("_rows", lambda row: struct_of(text=None, record=row))
     pieces = (
-        F.when(kind == "csv", F.transform(F.slice(lines, 2, F.size(lines)), unparsed))
+        F.when(body.isNull(), F.array(unparsed(F.lit(None).cast("string"))))
+        .when(kind == "csv", F.transform(F.slice(lines, 2, F.size(lines)), unparsed))
         .when(kind == "json", F.transform(lines, unparsed))
-        .when(body.rlike(r"\S"), F.coalesce(fragments, elements, F.array(unparsed(body))))
+        .when(body.rlike(r"\S"), F.coalesce(elements, F.array(unparsed(body))))
     )
     return (
         files.withColumn("_lines", F.when(kind != "xml", records.non_empty_lines(body)))
         .withColumn("_positions", F.when(kind == "csv", records.csv_positions(F.get(lines, 0), fields)))
+        .withColumn("_rows", records.xml_records(F.when(kind == "xml", body), fields))
         .select("*", F.posexplode(pieces).alias("record_no", "_piece"))
         .withColumn("record_no", F.col("record_no") + 1)
-        .drop("body", "_lines")
+        .drop("body", "_lines", "_rows")
     )

@@ -33,8 +33,7 @@ def test_xml_records_are_the_row_elements_under_the_root(spark):
     assert found == [[(" x & <y>",), (None,)], [], None]
 
 
-def test_only_a_document_of_nothing_but_rows_is_cut_up(spark):
-    flat = '<?xml version="1.0"?>\n<r a="b">\n<row id="1"><a>x</a></row> <row/></r>\n'
-    others = ["<r><!-- <row/> --></r>", "<r><row><row></row></row></r>", "<r><x><row/></x></r>", "<r><row/>"]
-    rows = ['<root><row id="1"><a>x</a></row></root>', "<root><row/></root>"]
-    assert evaluate(spark, records.xml_fragments, [flat, *others]) == [rows, *[None] * len(others)]
+def test_json_numbers_keep_the_text_they_were_written_in(spark):
+    lines = ['{"a": 1.50, "b": 1e3}', '{"b": -7, "x": "\\": 1.0,", "a": -0.10 }', '{"a": 01.5}', '{1.5: "a"}']
+    found = evaluate(spark, lambda line: records.json_record(line, ["a", "b"]), lines)
+    assert found == [("1.50", "1e3"), ("-0.10", "-7"), None, None]

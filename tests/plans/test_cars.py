@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabmill.plans.cars import jobs
+from tabmill.sources.landing import NOT_READ
 from tabmill.sources.tables import FolderTables
-from tabmill.streaming.tables import KeyedTable
+from tabmill.streaming.tables import AppendTable, KeyedTable
 from tests.support import assert_rows, write_files
 
 EARLY = {"a.json": '{"car_model": "x", "price": 0.125, "fuel": "Diesel"}\n{"car_mo\n{"price": 1}\n'}
@@ -48,3 +49,19 @@ def test_a_file_that_is_read_late_but_landed_earlier_takes_over(spark, tmp_path,
     os.utime(f"{landing}/a.json", (1e9, 1e9))
     expected = [("x", None, 0.12, "Diesel", "a.json", 1, 2), MERGED[1], (None, None, 1, None, "a.json", 3, 2)]
     assert_rows(jobs.stream_catalog(spark, landing, output), expected)
+
+
+def test_a_stray_parquet_file_is_ignored_and_a_hidden_file_is_set_aside(spark, tmp_path):
+    files = LATE | {"old.parquet": "not a table", "_b.csv": "car_model\nw\n", "_SUCCESS": ""}
+    staging = str(tmp_path / "staging")
+    assert jobs.consolidate_folder(spark, write_files(tmp_path / "landing", files), staging).count() == 3
+    assert_rows(FolderTables(spark, staging).read("unreadable_lines"), [("_b.csv", 1, NOT_READ)])
+
+
+def test_files_that_landed_at_one_time_are_still_merged_in_three_batches(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {f"{number}.csv": "car_model\nx\n" for number in range(6)})
+    for path in (tmp_path / "landing").iterdir():
+        os.utime(path, (1e9, 1e9))
+    assert_rows(jobs.backfill_catalog(spark, landing, str(tmp_path)), [("x", None, None, None, "0.csv", 1, 6)])
+    ledger = AppendTable(spark, f"{tmp_path}/merged_files", {"file_name": "string"})
+    assert [ledger.read([batch]).count() for batch in ledger.batches()] == [2, 2, 2]

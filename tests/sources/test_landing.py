@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tabmill.sources import landing
 from tests.support import assert_rows, table
@@ -43,3 +45,24 @@ def test_each_fault_spoils_only_its_own_field_or_line(spark, large_file_bytes):
     )
     unreadable = [("b.json", 2, '{"model": "cut'), ("b.json", 3, "[]"), ("d.xml", 1, "<root><row>")]
     assert_rows(landing.unreadable(parsed), unreadable)
+
+
+# Parts of an XML document, each with the models of the records that it holds.
+XML_PARTS = {
+    '<row note="x>y"/>': [None],
+    "<row><model>a</model><!-- </row><row> --><year>1</year></row>": ["a"],
+    "<row><model><![CDATA[</row><row>]]></model></row>": ["</row><row>"],
+    "<row><Model>b</Model><model>c&amp;d</model><MODEL>e</MODEL></row>": ["c&d"],
+    "<ROW><model>f</model></ROW>": [],
+    "<?note <row/> ?><!-- <row/> -->": [],
+    "<group><row><model>g</model></row></group>": [],
+}
+
+
+@given(st.lists(st.sampled_from(list(XML_PARTS)), min_size=8))
+def test_xml_gives_the_same_records_at_every_size(spark, parts):
+    paddings = {"small.xml": "", "large.xml": " " * landing.LARGE_FILE_BYTES}
+    bodies = [(name, f"<root>{''.join(parts)}{padding}</root>") for name, padding in paddings.items()]
+    parsed = landing.parse_files(table(spark, "file_name string, body string", bodies), {"model": "string"})
+    models = [model for part in parts for model in XML_PARTS[part]]
+    assert_rows(parsed, [(name, *record, None) for name in paddings for record in enumerate(models, 1)])
