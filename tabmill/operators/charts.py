@@ -1,14 +1,16 @@
 """The tables behind histograms, box plots and scatter charts. They stay small however large the input."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names, as_list, col, cols, pick, struct_of
 from tabmill.functions.numbers import ROUNDING_SLACK, equal_width_bin, is_finite
 from tabmill.operators.distribution import QUARTILES, Distribution
 from tabmill.operators.lookup import Lookup
+from tabmill.workspace import materialize
 
 BINS = 25
 
@@ -18,11 +20,20 @@ def histogram(df: DataFrame, columns: Names, by: Names = (), bins: int = BINS) -
 
     Empty bins are reported. A constant column gets a range of width 1 around its value.
     """
-    columns, keys = as_list(columns), [*as_list(by), "_column"]
-    value, low, high, bin_no = F.col("_value"), F.col("_low"), F.col("_high"), F.col("bin_no")
-    cells = F.array(*[col(name).cast("double") for name in columns])
-    values = df.select(*cols(by), F.posexplode(cells).alias("_column", "_value")).where(is_finite(value))
+    cells = F.array(*[col(name).cast("double") for name in as_list(columns)])
+    values = df.select(*cols(by), F.posexplode(cells).alias("_column", "_value"), F.lit(1).alias("_rows"))
+    return _histogram(values, pick(as_list(columns), "_column"), by, bins)
+
+
+def counted_histogram(distribution: Distribution, bins: int = BINS) -> DataFrame:
+    """The :func:`histogram` of values that are counted already, which needs no scan of their table."""
+    values = distribution.counts.withColumnsRenamed({"column_name": "_column", "value": "_value", "n": "_rows"})
+    return _histogram(values, F.col("_column"), distribution.by, bins)
+
 
+def _histogram(values: DataFrame, column_name: Column, by: Names, bins: int) -> DataFrame:
+    value, low, high, bin_no = F.col("_value"), F.col("_low"), F.col("_high"), F.col("bin_no")
+    values, keys = values.where(is_finite(value)), [*as_list(by), "_column"]
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     ranges = values.groupBy(*cols(keys)).agg(
         (F.min(value) - margin).alias("_low"), (F.max(value) + margin).alias("_high")
@@ -31,13 +42,13 @@ def histogram(df: DataFrame, columns: Names, by: Names = (), bins: int = BINS) -
         Lookup.of(ranges)
         .attach_to_groups(values, keys)
         .groupBy(*cols(keys), low, high, equal_width_bin(value, low, high, bins).alias("bin_no"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("_rows").alias("n"))
         .groupBy(*cols(keys), low, high)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("_counts"))
     )
     return occupied.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
         *cols(by),
-        pick(columns, "_column").alias("column_name"),
+        column_name.alias("column_name"),
         bin_no,
         (low + bin_no * (high - low) / bins).alias("bin_low"),
         (low + (bin_no + 1) * (high - low) / bins).alias("bin_high"),
@@ -75,35 +86,62 @@ def scatter_grid(
     Only rows with both values finite are used. Each group of ``by`` has its own axes, which all its
     ``classes`` share. ``above_diagonal`` counts a cell's rows whose y is greater than their x.
     """
-    keys = [*as_list(by), "_pair"]
-    x, y = F.col("_x"), F.col("_y")
-    coordinates = [
-        struct_of(_pair=number, _x=col(first).cast("double"), _y=col(second).cast("double"))
-        for number, (first, second) in enumerate(pairs)
-    ]
-    points = df.select(*cols(by), *cols(classes), F.inline(F.array(*coordinates)))
-    points = points.where(is_finite(x) & is_finite(y))
-    axes = points.groupBy(*cols(keys)).agg(
-        F.min(x).alias("_x_low"),
-        F.max(x).alias("_x_high"),
-        F.min(y).alias("_y_low"),
-        F.max(y).alias("_y_high"),
-    )
-    x_bin = equal_width_bin(x, F.col("_x_low"), F.col("_x_high"), bins).alias("x_bin")
-    y_bin = equal_width_bin(y, F.col("_y_low"), F.col("_y_high"), bins).alias("y_bin")
-    return (
-        Lookup.of(axes)
-        .attach_to_groups(points, keys)
-        .groupBy(*cols(keys), x_bin, y_bin, *cols(classes))
-        .agg(F.count("*").alias("n"), F.count_if(y > x).alias("above_diagonal"))
-        .select(
-            *cols(by),
-            pick([first for first, _ in pairs], "_pair").alias("x_column"),
-            pick([second for _, second in pairs], "_pair").alias("y_column"),
-            "x_bin",
-            "y_bin",
-            *cols(classes),
-            "n",
-            "above_diagonal",
+    return Points.of(df, pairs, by, classes).grid(bins)
+
+
+@dataclass(frozen=True)
+class Points:
+    """The values of some ``pairs`` of columns: ``_pair``, ``_x``, ``_y`` and the ``_rows`` that have them."""
+
+    table: DataFrame
+    pairs: Sequence[tuple[str, str]]
+    by: Names
+    classes: Names
+
+    @classmethod
+    def of(cls, df: DataFrame, pairs: Sequence[tuple[str, str]], by: Names = (), classes: Names = ()) -> "Points":
+        """One point per row and pair, lazily."""
+        coordinates = [
+            struct_of(_pair=number, _x=col(first).cast("double"), _y=col(second).cast("double"), _rows=1)
+            for number, (first, second) in enumerate(pairs)
+        ]
+        return cls(df.select(*cols(by), *cols(classes), F.inline(F.array(*coordinates))), pairs, by, classes)
+
+    def counted(self) -> "Points":
+        """Scans the table once and keeps one row per distinct point. That pays where values repeat a lot."""
+        distinct = self.table.groupBy(*cols(self.table.drop("_rows").columns))
+        return replace(self, table=materialize(distinct.agg(F.sum("_rows").alias("_rows"))))
+
+    def of_pair(self, x: str, y: str) -> DataFrame:
+        """The points of one pair under the names of its columns, with their number of rows as ``n``."""
+        own = self.table.where(F.col("_pair") == list(self.pairs).index((x, y))).drop("_pair")
+        return own.withColumnsRenamed({"_x": x, "_y": y, "_rows": "n"})
+
+    def grid(self, bins: int = BINS) -> DataFrame:
+        """The cells of :func:`scatter_grid`."""
+        x, y, rows, keys = F.col("_x"), F.col("_y"), F.col("_rows"), [*as_list(self.by), "_pair"]
+        points = self.table.where(is_finite(x) & is_finite(y))
+        axes = points.groupBy(*cols(keys)).agg(
+            F.min(x).alias("_x_low"),
+            F.max(x).alias("_x_high"),
+            F.min(y).alias("_y_low"),
+            F.max(y).alias("_y_high"),
+        )
+        x_bin = equal_width_bin(x, F.col("_x_low"), F.col("_x_high"), bins).alias("x_bin")
+        y_bin = equal_width_bin(y, F.col("_y_low"), F.col("_y_high"), bins).alias("y_bin")
+        return (
+            Lookup.of(axes)
+            .attach_to_groups(points, keys)
+            .groupBy(*cols(keys), x_bin, y_bin, *cols(self.classes))
+            .agg(F.sum(rows).alias("n"), F.sum(F.when(y > x, rows).otherwise(0)).alias("above_diagonal"))
+            .select(
+                *cols(self.by),
+                pick([first for first, _ in self.pairs], "_pair").alias("x_column"),
+                pick([second for _, second in self.pairs], "_pair").alias("y_column"),
+                "x_bin",
+                "y_bin",
+                *cols(self.classes),
+                "n",
+                "above_diagonal",
+            )
         )
-    )

@@ -27,13 +27,13 @@ def reach(x: np.ndarray, rows: np.ndarray, frac: Fraction) -> np.ndarray:
 
 
 def fit(
-    x: np.ndarray, radius: np.ndarray, mass: np.ndarray, level: np.ndarray, mean: np.ndarray
+    x: np.ndarray, places: np.ndarray, radius: np.ndarray, mass: np.ndarray, level: np.ndarray, mean: np.ndarray
 ) -> np.ndarray:
-    """The height at each x of a line through the points ``(x, level)``, weighted by mass and nearness.
+    """The height at ``x[places]`` of lines through the points ``(x, level)``, weighted by mass and nearness.
 
     Where fewer than two points have weight, it is the ``mean`` at that x.
     """
-    blocks = np.array_split(np.arange(len(x)), min(len(x), 1 + len(x) ** 2 // _BLOCK_CELLS))
+    blocks = np.array_split(places, 1 + min(len(places), len(places) * len(x) // _BLOCK_CELLS))
     with np.errstate(divide="ignore", invalid="ignore"):
         return np.concatenate([_lines(x - x[at, None], radius[at], mass, level, mean[at]) for at in blocks])
 

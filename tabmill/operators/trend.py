@@ -2,12 +2,15 @@
 
 A weighted line depends on the rows only through their sums per distinct x. Spark therefore does everything
 that touches rows, namely residuals, their exact median and the weighted sums, and the lines are fitted to one
-row per distinct x. That suits an x such as a clock time or an age; round a continuous x first.
+row per distinct x, a block of them to a task. That work is quadratic in the distinct x, which suits a clock
+time or an age; rounding a continuous x first saves most of it.
 """
 
+import math
 from dataclasses import replace
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -21,7 +24,7 @@ from tabmill.operators.lookup import Lookup
 from tabmill.settings import shuffle_partitions
 from tabmill.workspace import materialize
 
-MAX_DISTINCT_X = 100_000
+_BLOCK_POINTS = 512
 _RESIDUAL_CUTOFF = 6.0
 
 # The helper travels with the tasks, so executors do not need this package.
@@ -29,26 +32,33 @@ cloudpickle.register_pickle_by_value(local_lines)
 
 
 def lowess_trend(
-    df: DataFrame, x: str, y: str, by: Names = (), frac: Fraction = Fraction(2, 3), robust_iters: int = 3
+    df: DataFrame,
+    x: str,
+    y: str,
+    by: Names = (),
+    frac: Fraction = Fraction(2, 3),
+    robust_iters: int = 3,
+    rows: str | None = None,
 ) -> DataFrame:
     """The ``trend`` of y at every distinct x of each group. Rows without finite values are skipped.
 
     Each line is fitted to the nearest ``frac`` of the group's rows with tricube weights. It is then refitted
     ``robust_iters`` times, with rows weighed down by their last residual against six times the median one.
-    A group whose median residual is 0 keeps the fit it has.
+    A group whose median residual is 0 keeps the fit it has. If the input is counted already, the column
+    ``rows`` tells how many rows each one stands for.
     """
     by = tuple(as_list(by))
     keys = [*by, "column_name"]
     cells = materialize(
         df.where(is_finite(col(x)) & is_finite(col(y)))
         .groupBy(*cols(by), col(x).cast("double").alias("_x"), col(y).cast("double").alias("_y"))
-        .agg(F.count("*").alias("n"), F.lit(y).alias("column_name"))
+        .agg(F.sum(col(rows) if rows else F.lit(1)).alias("n"), F.lit(y).alias("column_name"))
     )
     most_cells, most_x = _largest_sizes(cells, keys)
-    if most_x > MAX_DISTINCT_X:
-        raise ValueError(f"{x!r} has over {MAX_DISTINCT_X} distinct values in one group; round it first.")
+    blocks = max(math.ceil(most_x / _BLOCK_POINTS), 1)
 
-    fit = Lookup.of(_fit_lines(_points(cells, keys, weight=F.lit(1.0), settled=F.lit(None)), keys, frac))
+    points = _points(cells, keys, weight=F.lit(1.0), settled=F.lit(None))
+    fit = Lookup.of(_fit_lines(points, keys, frac, blocks))
     residual, cutoff = F.abs(F.col("_y") - F.col("trend")), F.col("median") * _RESIDUAL_CUTOFF
     weight = F.when(residual < cutoff, F.pow(1 - F.pow(residual / cutoff, 2), 2)).otherwise(0.0)
     for _ in range(robust_iters):
@@ -56,9 +66,11 @@ def lowess_trend(
         medians = Distribution(fitted.withColumn("value", residual), by, most_cells).quartiles()
         # Neither a later fit nor the one median per group is larger than the first fit, which was measured.
         scales = replace(fit, table=materialize(medians.select(*cols(keys), "median")))
+        if scales.table.where(cutoff > 0).isEmpty():
+            break
         settled = F.when(cutoff == 0, F.col("trend"))
         points = _points(scales.attach_to_groups(fitted, keys), keys, weight, settled)
-        fit = replace(fit, table=materialize(_fit_lines(points, keys, frac)))
+        fit = replace(fit, table=materialize(_fit_lines(points, keys, frac, blocks)))
     return fit.table.select(*cols(by), F.col("_x").alias(x), "trend")
 
 
@@ -81,16 +93,21 @@ def _points(cells: DataFrame, keys: list[str], weight: Column, settled: Column)
     )
 
 
-def _fit_lines(points: DataFrame, keys: list[str], frac: Fraction) -> DataFrame:
-    def fit_group(group: pa.Table) -> pa.Table:
+def _fit_lines(points: DataFrame, keys: list[str], frac: Fraction, blocks: int) -> DataFrame:
+    """Every block gets all points of its group, and fits the lines at its own share of them."""
+
+    def fit_block(group: pa.Table) -> pa.Table:
         group = group.sort_by("_x")
         x, rows, *sums = (group[name].to_numpy() for name in ("_x", "_rows", "_mass", "_level", "_mean"))
-        return group.append_column("_line", [local_lines.fit(x, local_lines.reach(x, rows, frac), *sums)])
+        own = np.arange(group["_block"][0].as_py(), len(x), blocks)
+        lines = local_lines.fit(x, own, local_lines.reach(x, rows, frac), *sums)
+        return group.take(own).append_column("_line", [lines])
 
+    points = points.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     # A fixed partition count keeps adaptive execution from packing these few but costly rows into one task.
     return (
-        points.repartition(shuffle_partitions(points.sparkSession), *cols(keys))
-        .groupBy(*cols(keys))
-        .applyInArrow(fit_group, points.withColumn("_line", F.col("_settled")).schema)
+        points.repartition(shuffle_partitions(points.sparkSession), *cols(keys), "_block")
+        .groupBy(*cols(keys), "_block")
+        .applyInArrow(fit_block, points.withColumn("_line", F.col("_settled")).schema)
         .select(*cols(keys), "_x", F.coalesce("_settled", "_line").alias("trend"))
     )

@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.concurrency import run_concurrently
-from tabmill.operators.charts import box_stats
+from tabmill.operators.charts import box_stats, counted_histogram
 from tabmill.operators.distribution import Distribution
 from tabmill.operators.filters import filter_equals
-from tabmill.operators.profiling import category_counts, correlation_matrix, missing_fractions, profile
+from tabmill.operators.profiling import (
+    category_counts,
+    correlation_matrix,
+    missing_fractions,
+    profile,
+    value_counts,
+)
 from tabmill.operators.sampling import sample_n
 from tabmill.plans.flights import carriers, reports, study
 from tabmill.plans.flights.reports import AIRLINE, CAUSES, KEY, MONTH, PUBLISHED, REPORTS
-from tabmill.sources.inputs import Source
+from tabmill.sources.inputs import Source, is_csv
 from tabmill.sources.sinks import sink_partitions
 from tabmill.sources.tables import FolderTables, replace_all, report
 from tabmill.streaming.folders import run_stream, watch_folder
 from tabmill.streaming.tables import KeyedTable
-from tabmill.workspace import materialize
+from tabmill.workspace import materialize, store
 
 
 def _given(**options: object) -> dict[str, object]:
@@ -34,28 +40,44 @@ def store_months(
     return sink_partitions(rows, FolderTables(spark, output).path("extract"), MONTH)
 
 
+def load_monthly_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Loads CSV files without ids, each by its own header, and numbers the records of each month from 1.
+
+    Records count by file name and then by place in the file, so a month gets the same numbers whenever it is
+    loaded. Only the loaded months are replaced. The whole table is returned, and its months are reported.
+    """
+    tables = FolderTables(spark, output)
+    stored = sink_partitions(reports.MONTHLY_FILES.open(spark, folder), tables.path("flights"), MONTH)
+    report(tables, "records_per_month", value_counts(stored, MONTH))
+    return stored
+
+
 def monthly_study(
     spark: SparkSession, flights: Source, output: str, sample_size: int | None = None
 ) -> DataFrame:
     """Writes all the tables behind the monthly study and returns its headline figures.
 
-    It covers all reports, unless a ``sample_size`` per month is asked for.
+    It covers all reports, unless a ``sample_size`` per month is asked for. They are scanned six times, as
+    most tables follow from the counts of their values and of three pairs of values. CSV is parsed only once.
     """
     rows = reports.study_columns(PUBLISHED.open(spark, flights))
+    if is_csv(spark, flights):
+        rows = store(rows, "flights")
     if sample_size is not None:
-        rows = materialize(sample_n(rows, KEY, sample_size, MONTH).drop("draw_no"))
+        rows = store(sample_n(rows, KEY, sample_size, MONTH).drop("draw_no"), "sample")
     routes = materialize(study.route_flights(rows))
     numbers = study.numeric_columns(rows)
     values = study.monthly_values(rows, [*numbers, "speed"])
+    pairs = study.monthly_pairs(rows)
     tables = {
-        "delay_trend": lambda: study.delay_trend(rows),
+        "delay_trend": lambda: study.delay_trend(pairs),
         "headline": lambda: study.headline(rows, values),
         "profile": lambda: profile(values.only(numbers)),
         "missing_shares": lambda: missing_fractions(rows, rows.drop(KEY).columns, MONTH),
         "value_counts": lambda: category_counts(values.only(numbers)),
-        "histograms": lambda: study.histograms(rows),
+        "histograms": lambda: counted_histogram(values.only(study.HISTOGRAM_COLUMNS)),
         "box_stats": lambda: box_stats(values),
-        "scatter_grids": lambda: study.scatter_grids(rows),
+        "scatter_grids": pairs.grid,
         "derived_flights": lambda: reports.derive_features(rows),
         "route_days": lambda: study.route_days(routes),
         "route_histograms": lambda: study.route_histograms(routes),

@@ -138,7 +138,7 @@ def flights_log_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The robust monthly trend of arrival delay over the scheduled time of day."""
-    return study.delay_trend(_flights(spark, data_dir))
+    return study.delay_trend(study.monthly_pairs(_flights(spark, data_dir), [study.TREND_PAIR]))
 
 
 def flights_route_report(spark: SparkSession, data_dir: str) -> DataFrame:

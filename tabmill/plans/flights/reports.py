@@ -1,13 +1,14 @@
 """The columns of a flight report, and the work that is done report by report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.numbers import as_measure, decode_values, hhmm_to_hours, rate_per_hour
+from tabmill.functions.text import whole_number
 from tabmill.operators.columns import nan_to_null, rename_columns, select_columns
 from tabmill.operators.features import log1p_columns
 from tabmill.operators.filters import dedup_keep_first, filter_threshold
-from tabmill.sources.inputs import TableInput
+from tabmill.sources.inputs import TableInput, number_within
 
 KEY = "report_id"
 MONTH = ("flight_year", "flight_month")
@@ -47,7 +48,6 @@ STUDY = {
 }
 EXTRACT = {KEY: "bigint", **STUDY}
 REPORTS = {**EXTRACT, "received_at": "timestamp_ntz"}
-PUBLISHED = TableInput(EXTRACT, KEY, aliases={"year": "flight_year", "month": "flight_month"})
 
 # The shorter names that three columns have in the study.
 SHORT_NAMES = {
@@ -60,6 +60,29 @@ LONG_FLIGHT_MINUTES = 500
 TOP_SPEED_MPH = 650
 
 _FLIGHT = (*DAY, AIRLINE, "flight_number_reporting_airline", "origin")
+_PUBLISHED_NAMES = {"year": "flight_year", "month": "flight_month"}
+_IDS_PER_MONTH = 10**12
+
+
+def _month_number() -> Column:
+    """Year and month as one number, from their text in a file, where ``07`` and ``7`` are the same month."""
+    year, month = (F.coalesce(whole_number(F.col(name), "bigint"), F.lit(0)) for name in MONTH)
+    return year * 100 + month
+
+
+def _number_in_month(rows: DataFrame, key: str) -> DataFrame:
+    return number_within(rows.withColumn("_month", _month_number()), key, "_month").drop("_month")
+
+
+def _lasting_ids(rows: DataFrame, key: str) -> DataFrame:
+    """Ids that read as year, month and the record's number in that month, so a reload gives the same ones."""
+    return _number_in_month(rows, key).withColumn(key, _month_number() * _IDS_PER_MONTH + F.col(key))
+
+
+PUBLISHED = TableInput(EXTRACT, KEY, _PUBLISHED_NAMES, numbering=_lasting_ids)
+MONTHLY_FILES = TableInput(
+    {"record_no": "bigint", **STUDY}, "record_no", _PUBLISHED_NAMES, numbering=_number_in_month
+)
 
 
 def study_columns(flights: DataFrame) -> DataFrame:

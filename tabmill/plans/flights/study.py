@@ -1,11 +1,13 @@
 """The tables of the monthly study."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names, named
 from tabmill.functions.numbers import as_measure, clip_lower, hhmm_to_minutes
-from tabmill.operators.charts import histogram, scatter_grid
+from tabmill.operators.charts import Points, histogram, scatter_grid
 from tabmill.operators.columns import columns_of_type
 from tabmill.operators.distribution import Distribution
 from tabmill.operators.features import log1p_columns
@@ -17,7 +19,8 @@ from tabmill.plans.flights.reports import CAUSES, DELAYS, KEY, MONTH
 
 HISTOGRAM_COLUMNS = ("crs_dep_time", *DELAYS)
 BOX_COLUMNS = (*DELAYS, "air_time", "distance", "taxi_in", "taxi_out", *CAUSES, "speed")
-SCATTER_PAIRS = (("dep_delay", "arr_delay"), ("crs_dep_time", "arr_delay"), ("distance", "air_time"))
+TREND_PAIR = ("crs_dep_time", "arr_delay")
+SCATTER_PAIRS = (("dep_delay", "arr_delay"), TREND_PAIR, ("distance", "air_time"))
 
 # The two routes that are studied more closely.
 HUB, DESTINATIONS = "ORD", ("SFO", "LGA")
@@ -35,6 +38,11 @@ def monthly_values(flights: DataFrame, columns: Names) -> Distribution:
     return Distribution.of(reports.with_speed(flights), columns, MONTH)
 
 
+def monthly_pairs(flights: DataFrame, pairs: Sequence[tuple[str, str]] = SCATTER_PAIRS) -> Points:
+    """The counts per month of the values that some pairs of columns take together."""
+    return Points.of(flights, pairs, MONTH).counted()
+
+
 def histograms(flights: DataFrame) -> DataFrame:
     """Monthly histograms of the scheduled departure time and of both delays."""
     return histogram(flights, HISTOGRAM_COLUMNS, MONTH)
@@ -45,17 +53,17 @@ def scatter_grids(flights: DataFrame) -> DataFrame:
     return scatter_grid(flights, SCATTER_PAIRS, MONTH)
 
 
-def delay_trend(flights: DataFrame) -> DataFrame:
+def delay_trend(pairs: Points) -> DataFrame:
     """The robust monthly trend of the floored arrival delay, and of its logarithm, over the time of day."""
     keys = [*MONTH, "y_column"]
     points = (
-        log1p_columns(drop_missing(flights, ["crs_dep_time", "arr_delay"]), "arr_delay")
-        .unpivot([*MONTH, "crs_dep_time"], ["arr_delay", "log_arr_delay"], "y_column", "y")
+        log1p_columns(drop_missing(pairs.of_pair(*TREND_PAIR), TREND_PAIR), "arr_delay")
+        .unpivot([*MONTH, "crs_dep_time", "n"], ["arr_delay", "log_arr_delay"], "y_column", "y")
         # The trend is the same in any unit of time, and in whole minutes equal distances compare as equal.
         .withColumn("minutes", hhmm_to_minutes(F.col("crs_dep_time")).cast("double"))
     )
-    clock_times = points.select(*keys, "minutes", "crs_dep_time").distinct()
-    trend = lowess_trend(points, "minutes", "y", keys)
+    clock_times = points.select(*keys, "minutes", F.col("crs_dep_time").cast("int")).distinct()
+    trend = lowess_trend(points, "minutes", "y", keys, rows="n")
     return join_inner(clock_times, trend, [*keys, "minutes"]).select(*keys, "crs_dep_time", "trend")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabmill.operators.cleaning import null_invalid
 from tabmill.operators.columns import coerce_numeric, nan_to_null
-from tabmill.sources.inputs import TableInput
+from tabmill.sources.inputs import TableInput, number_by_origin
 
 KEY, LABEL = "exam_id", "target"
 
@@ -26,7 +26,8 @@ MEASURES = [name for name in CLINICAL if name not in (*CODES, LABEL)]
 
 # Age is typed by hand, so it arrives as text.
 _NOT_INTEGERS = {"age": "string", "thaldur": "double", "thaltime": "double", "oldpeak": "double"}
-RAW_EXAMS = TableInput({KEY: "bigint"} | {name: _NOT_INTEGERS.get(name, "int") for name in CLINICAL}, KEY)
+_RAW_COLUMNS = {KEY: "bigint"} | {name: _NOT_INTEGERS.get(name, "int") for name in CLINICAL}
+RAW_EXAMS = TableInput(_RAW_COLUMNS, KEY, numbering=number_by_origin)
 
 
 def typed_exams(raw: DataFrame) -> DataFrame:

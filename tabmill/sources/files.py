@@ -1,14 +1,18 @@
 """Scans of CSV, JSON, XML, Parquet and text files."""
 
+import re
+from collections import defaultdict
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names
+from tabmill.functions.expressions import Names, as_list, col
 from tabmill.operators.columns import Schema, conform, ddl, require_columns, select_columns
 from tabmill.operators.filters import head
 from tabmill.sources.filesystem import matching
+from tabmill.workspace import materialize
 
 RECORD_FORMATS = ("csv", "json", "xml")
 """The formats of a landing folder, in the order in which their records count as earlier."""
@@ -24,7 +28,11 @@ def _file_name() -> Column:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, infer: bool = True, types: Schema | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    infer: bool = True,
+    types: Schema | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """CSV files that all have the same header. Types are found from all values, or everything is text.
 
@@ -39,6 +47,23 @@ def scan_csv(
     return _reader(spark, dict(found.dtypes) | dict(types)).csv(path, **options)
 
 
+def csv_layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files at a path, grouped by their header line. Tasks read it from each file's first block."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    headers = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.xxhash64(F.min_by("value", "place")))
+    )
+    layouts = defaultdict(list)
+    for uri, header in sorted(headers.collect()):
+        layouts[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+    return list(layouts.values()) if len(layouts) > 1 else [[path]]
+
+
 def scan_csv_schema(
     spark: SparkSession, path: str, schema: Schema, multiline: bool = False, line_end: str = "\n"
 ) -> DataFrame:
@@ -59,19 +84,36 @@ def scan_csv_subset(
     nrows: int | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Only some columns of CSV files with a header, or only their first rows in order of file name."""
-    rows = scan_csv(spark, path, multiline=multiline)
-    kept = rows.columns if columns is None else columns
+    """Only some columns of CSV files, each found by its file's own header, or only their first rows.
+
+    Rows are in order of file name. The kept columns become numbers if all their kept values are.
+    """
+    scans = [scan_csv(spark, files, infer=False, multiline=multiline) for files in csv_layouts(spark, path)]
+    kept = scans[0].columns if columns is None else as_list(columns)
+    parts = [select_columns(with_file_position(scan), [*kept, "file_position"]) for scan in scans]
+    rows = reduce(DataFrame.unionByName, parts)
     if nrows is not None:
-        rows = head(with_file_position(rows), ["file_position"], nrows)
-    return select_columns(rows, kept)
+        rows = materialize(head(rows, ["file_position"], nrows))
+    return _with_inferred_numbers(rows.drop("file_position"))
+
+
+def _with_inferred_numbers(texts: DataFrame) -> DataFrame:
+    """Gives each column the narrowest of int, bigint and double that holds all its values, if any does."""
+
+    def narrowest(name: str) -> Column:
+        values = F.nullif(F.count(col(name)), F.lit(0))
+        fits = [F.when(F.count(col(name).try_cast(kind)) == values, kind) for kind in ("int", "bigint", "double")]
+        return F.coalesce(*fits, F.lit("string"))
+
+    types = texts.agg(*map(narrowest, texts.columns)).first()
+    return texts.withColumns({name: col(name).cast(kind) for name, kind in zip(texts.columns, types)})
 
 
 def with_file_position(scan: DataFrame) -> DataFrame:
     """Adds ``file_position`` to a file scan. It sorts rows by file name and then as they lie in the file."""
     # Spark numbers its files with five digits or more, so the shorter numbers need a leading zero to sort.
-    path = F.regexp_replace("_metadata.file_path", r"/part-(\d{5})-", "/part-0$1-")
-    place = F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id())
+    name = F.regexp_replace(_file_name(), r"^part-(\d{5})-", "part-0$1-").alias("name")
+    place = F.struct(name, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return scan.withColumn("file_position", place)
 
 

@@ -1,20 +1,42 @@
 """Opening the input of a job, which may be a DataFrame or the location of files."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, as_list
-from tabmill.operators.columns import Schema, conform
-from tabmill.operators.ranking import add_row_id
-from tabmill.sources.files import scan_csv, scan_text, whole_files, with_file_position
-from tabmill.sources.filesystem import matching
+from tabmill.functions.expressions import Names, as_list, cols
+from tabmill.operators.columns import Schema, conform, literal_table, select_columns
+from tabmill.operators.joins import union_all
+from tabmill.operators.ranking import add_row_id, running_totals
+from tabmill.sources import files
+from tabmill.sources.filesystem import hidden_files, matching
+
+log = logging.getLogger(__name__)
 
 Source = DataFrame | str
 """A table, or the location of its files."""
 
 
+def number_in_load(rows: DataFrame, key: str) -> DataFrame:
+    """Numbers rows from 0 by their ``file_position``. That suits a job which is always given all its files."""
+    return add_row_id(rows, ["file_position"], key)
+
+
+def number_within(rows: DataFrame, key: str, by: Names) -> DataFrame:
+    """Numbers the rows of each group from 1 by their ``file_position``, whatever other groups are loaded."""
+    counted = running_totals(rows, by, ["file_position"], {"_records": F.lit(1)})
+    return counted.select(*cols(rows.columns), (F.col("_records_before") + 1).alias(key))
+
+
+def number_by_origin(rows: DataFrame, key: str) -> DataFrame:
+    """Hashes a row's file name, place and content, so that separate loads of different files share no id."""
+    placed = number_within(rows.withColumn("_file", F.col("file_position.name")), key, "_file")
+    return placed.withColumn(key, F.xxhash64(*cols(placed.drop("file_position").columns))).drop("_file")
+
+
 @dataclass(frozen=True)
 class TableInput:
     """What a job expects of a table that comes as a DataFrame, as Parquet, or as CSV with a header.
@@ -22,8 +44,9 @@ class TableInput:
     With a ``schema`` the job gets exactly those columns, and an absent one is an error. Without, it gets all
     columns, those of CSV files as text unless it asks to ``infer`` their types.
 
-    CSV files are taken as they are published. Case and underscores in a header do not matter, ``aliases``
-    gives the columns that other headers stand for, and files without the ``key`` get their rows numbered.
+    CSV files are taken as they are published, each by its own header. Case and underscores in a header do not
+    matter, ``aliases`` gives the columns that other headers stand for, and files without the ``key`` get it from
+    ``numbering``.
     """
 
     schema: Schema | None = None
@@ -31,12 +54,12 @@ class TableInput:
     aliases: Mapping[str, str] = field(default_factory=dict)
     infer: bool = False
     multiline: bool = False
+    numbering: Callable[[DataFrame, str], DataFrame] = number_in_load
 
     def open(self, spark: SparkSession, source: Source) -> DataFrame:
         """The table, lazily unless its rows have to be numbered."""
         if isinstance(source, str):
-            is_csv = _holds(spark, source, "csv")
-            source = self._open_csv(spark, source) if is_csv else spark.read.parquet(source)
+            source = self._open_csv(spark, source) if is_csv(spark, source) else spark.read.parquet(source)
         return source if self.schema is None else conform(source, self.schema)
 
     def only(self, columns: Names) -> "TableInput":
@@ -45,30 +68,55 @@ class TableInput:
         return replace(self, schema=schema, key=self.key if self.key in schema else None)
 
     def _open_csv(self, spark: SparkSession, path: str) -> DataFrame:
-        scan = scan_csv(spark, path, self.infer, multiline=self.multiline)
+        scans = [self._scan_layout(spark, layout) for layout in files.csv_layouts(spark, path)]
+        keyed = [scan for scan in scans if self.key is None or self.key in scan.columns]
+        keyless = [scan for scan in scans if self.key is not None and self.key not in scan.columns]
+        if keyless:
+            keyed.append(self.numbering(union_all(keyless), self.key))
+        return union_all([scan.drop("file_position") for scan in keyed])
+
+    def _scan_layout(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """Files with equal headers, under the names that the job knows and with their ``file_position``."""
+        scan = files.with_file_position(files.scan_csv(spark, paths, self.infer, multiline=self.multiline))
         meanings = {**self.aliases, **{name: name for name in self.schema or ()}}
         known = {_plain(header): name for header, name in meanings.items() if name not in scan.columns}
         names = [known.get(_plain(header), header) for header in scan.columns]
-        if self.key is None or self.key in names:
-            return scan.toDF(*names)
-        numbered = add_row_id(with_file_position(scan), ["file_position"], self.key).drop("file_position")
-        return numbered.toDF(*names, self.key)
+        if absent := [name for name in self.schema or () if name not in (*names, self.key)]:
+            raise ValueError(f"The header of {paths[0]} lacks the columns {absent}.")
+        wanted = [name for name in names if self.schema is None or name in (*self.schema, "file_position")]
+        return select_columns(scan.toDF(*names), wanted)
+
+
+def is_csv(spark: SparkSession, source: Source) -> bool:
+    """Whether a source is a CSV file, a pattern for some, or a folder that holds one."""
+    if not isinstance(source, str):
+        return False
+    return source.rstrip("/").endswith((".csv", ".csv.gz")) or any(matching(spark, f"{source}/*.{{csv,csv.gz}}"))
 
 
 def open_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Text files, or a table of ``line_id``, ``file_name`` and ``raw_line``."""
+    """Text files, or a table of ``line_id``, ``file_name`` and ``raw_line`` whose path ends in ``.parquet``."""
     if not isinstance(source, str):
         return source
-    return spark.read.parquet(source) if _holds(spark, source, "parquet") else scan_text(spark, source)
+    return spark.read.parquet(source) if _names_table(source) else files.scan_text(spark, source)
 
 
 def open_files(spark: SparkSession, source: Source) -> DataFrame:
-    """A landing folder, or a table of ``file_name``, ``landed_at`` and ``body``."""
+    """A landing folder, or a table of ``file_name``, ``landed_at`` and ``body`` whose path ends in ``.parquet``.
+
+    Spark cannot open a file whose name starts with ``_`` or a dot. Such files are logged and have no body.
+    """
     if not isinstance(source, str):
         return source
-    if _holds(spark, source, "parquet"):
+    if _names_table(source):
         return spark.read.parquet(source)
-    return whole_files(spark.read.load(source, "binaryFile"))
+    landed = files.whole_files(spark.read.load(source, "binaryFile"))
+    if hidden := hidden_files(spark, source, files.RECORD_FORMATS):
+        log.warning("%d files in %s must be renamed to be read, such as %s.", len(hidden), source, hidden[0][0])
+        listed = literal_table(spark, hidden, {"file_name": "string", "landed_at": "bigint"})
+        landed_at = F.timestamp_millis("landed_at").cast("timestamp_ntz")
+        return union_all([landed, listed.withColumn("landed_at", landed_at)])
+    return landed
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,6 +137,5 @@ def _plain(header: str) -> str:
     return header.replace("_", "").lower()
 
 
-def _holds(spark: SparkSession, path: str, ending: str) -> bool:
-    endings = (f".{ending}", f".{ending}.gz")
-    return path.rstrip("/").endswith(endings) or any(matching(spark, f"{path}/*{{{','.join(endings)}}}"))
+def _names_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

@@ -18,9 +18,11 @@ _CSV_OPTIONS = {
 }
 
 
-def sink_csv(df: DataFrame, folder: str, header: bool = True, mode: str = "errorifexists") -> None:
-    """A folder of CSV files, written in parallel."""
-    df.write.mode(mode).options(header=header, **_CSV_OPTIONS).csv(folder)
+def sink_csv(
+    df: DataFrame, folder: str, header: bool = True, mode: str = "errorifexists", by: Names = ()
+) -> None:
+    """A folder of CSV files, written in parallel, with a subfolder for each value of the ``by`` columns."""
+    df.write.save(folder, "csv", mode, as_list(by) or None, header=header, **_CSV_OPTIONS)
 
 
 def sink_csv_file(df: DataFrame, path: str) -> None:

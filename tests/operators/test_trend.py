@@ -36,7 +36,10 @@ def test_a_line_is_found_despite_an_outlier(spark, both_plans):
     assert max(abs(row.trend - 2 * row.x) for row in fitted) < 0.02
 
 
-def test_a_continuous_x_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(trend, "MAX_DISTINCT_X", 10)
-    with pytest.raises(ValueError, match="round it"):
-        lowess_trend(spark.range(11).selectExpr("id as x", "id as y"), "x", "y")
+def test_fitting_in_blocks_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(trend, "_BLOCK_POINTS", 7)
+    x, y = groups_of_points()["curve with outliers"]
+    rows = [("many", int(a), float(b)) for a, b in zip(x, y, strict=True)] + [("one", 3, 4.0)]
+    expected = [("many", *point) for point in lowess(x, y, 1).items()] + [("one", 3, 4.0)]
+    df = table(spark, "g string, x int, y double", rows)
+    assert_rows(lowess_trend(df, "x", "y", "g", robust_iters=1), expected)

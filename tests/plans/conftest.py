@@ -6,6 +6,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tests.support import plan_of
 
 # The columns that are never null, for the tables that get extra gaps, and the tables that may repeat rows.
 FILLED = {
@@ -61,3 +64,22 @@ def fail_after(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
         monkeypatch.setattr(owner, name, flaky)
 
     return arrange
+
+
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Collects the plan of everything that is checkpointed or written as Parquet, which a result's own hides."""
+    plans = []
+
+    def record(owner: type, name: str, frame_of: Callable[[object], DataFrame]) -> None:
+        original = getattr(owner, name)
+
+        def recording(self: object, *args: object, **kwargs: object) -> object:
+            plans.append(plan_of(frame_of(self)))
+            return original(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -109,3 +110,10 @@ def test_reports_that_come_again_after_a_restart_count_once(spark, small_dir, tm
         jobs.stream_daily_delays(spark, landing, output)
     sink_parquet(flights.where("day_of_month < 20"), landing, "append")
     assert_same_table(jobs.stream_daily_delays(spark, landing, output), run_sql(sql.DAILY_DELAYS, small_dir))
+
+
+def test_the_monthly_study_scans_the_reports_six_times(spark, small_dir, tmp_path, stored_plans):
+    jobs.monthly_study(spark, f"{small_dir}/flights.parquet", str(tmp_path))
+    assert len(re.findall(r"Location: .*flights\.parquet", "".join(stored_plans))) == 6
+    for name, statement in (("histograms", sql.MONTHLY_HISTOGRAMS), ("scatter_grids", sql.MONTHLY_SCATTER)):
+        assert_same_table(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(statement, small_dir))

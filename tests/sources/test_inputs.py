@@ -1,10 +1,12 @@
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabmill.sources import sinks
-from tabmill.sources.inputs import TableInput, open_files, use_all_cores
+from tabmill.sources.files import scan_csv_subset
+from tabmill.sources.inputs import TableInput, number_by_origin, open_files, use_all_cores
 from tests.support import assert_rows, plan_of, table, write_files
 
 FLIGHTS = TableInput(
@@ -27,6 +29,22 @@ def test_published_files_have_their_headers_matched_and_their_rows_numbered(spar
     assert "Scan csv" in plan_of(FLIGHTS.only("tail_number").open(spark, folder))
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {"a [1] é.csv": "Year,TailNumber\n2019,A\n", "b.csv": 'Note,TailNumber,Year\n"x, y",B,2020\n'}
+    folder = write_files(tmp_path, files)
+    assert_rows(FLIGHTS.open(spark, folder), [(0, 2019, "A"), (1, 2020, "B")])
+    assert_rows(scan_csv_subset(spark, folder, ["TailNumber", "Year"]), [("A", 2019), ("B", 2020)])
+    with pytest.raises(ValueError, match=r"c\.csv lacks the columns \['tail_number'\]"):
+        FLIGHTS.open(spark, write_files(tmp_path, {"c.csv": "Year\n2021\n"}))
+
+
+def test_ids_by_origin_differ_between_files_and_last_between_loads(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["a.csv", "b.csv"], "Year,TailNumber\n2019,A\n2019,A\n"))
+    appended = replace(FLIGHTS, numbering=number_by_origin)
+    alone, together = ({row.id for row in appended.open(spark, path).collect()} for path in (f"{folder}/b.csv", folder))
+    assert len(alone) == 2 and len(together) == 4 and alone < together
+
+
 def test_any_other_absent_column_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="tail_number"):
         FLIGHTS.open(spark, write_files(tmp_path, {"1.csv": "id,Year\n1,2019\n"}))
