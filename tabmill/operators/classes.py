@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import col
-
-MAX_CLASSES = 100
+from tabmill.settings import MAX_CLASSES, max_classes
 
 
 @dataclass(frozen=True)
@@ -22,9 +21,10 @@ class Classes:
     def count(cls, df: DataFrame, label: str) -> tuple["Classes", list[int]]:
         """The non-null classes that occur, and the number of rows of each."""
         counts = df.where(col(label).isNotNull()).groupBy(col(label)).count()
-        rows = counts.orderBy(col(label)).limit(MAX_CLASSES + 1).collect()
-        if len(rows) > MAX_CLASSES:
-            raise ValueError(f"{label!r} has more than {MAX_CLASSES} values, so it is not a class label.")
+        most = max_classes(df.sparkSession)
+        rows = counts.orderBy(col(label)).limit(most + 1).collect()
+        if len(rows) > most:
+            raise ValueError(f"{label!r} has over {most} values. If they are classes, raise {MAX_CLASSES}.")
         return cls([name for name, _ in rows], dict(df.dtypes)[label]), [size for _, size in rows]
 
     def number_of(self, label: Column) -> Column:

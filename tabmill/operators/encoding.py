@@ -17,7 +17,7 @@ from tabmill.operators.lookup import Lookup, row_bytes
 from tabmill.operators.ranking import add_row_id
 
 MAX_FLAGS = 10_000
-"""The most columns that one-hot encoding may add."""
+"""The most columns that one-hot encoding may add, unless the caller allows more."""
 
 
 class Vocabulary:
@@ -101,7 +101,7 @@ def impute_category(train: DataFrame, df: DataFrame, columns: Names, prefix: str
     )
 
 
-def levels_of(source: DataFrame | Distribution, columns: Names) -> dict[str, list]:
+def levels_of(source: DataFrame | Distribution, columns: Names, max_flags: int = MAX_FLAGS) -> dict[str, list]:
     """The sorted values of a few categorical columns, from one scan or from counts that exist already."""
     columns = as_list(columns)
     if isinstance(source, Distribution):
@@ -111,9 +111,9 @@ def levels_of(source: DataFrame | Distribution, columns: Names) -> dict[str, lis
         values = {name: col(name) for name in columns}
     # Each row keeps one value, in a column of its own, so that the columns can differ in type.
     apart = [F.when(F.col("column_name") == name, value).alias(name) for name, value in values.items()]
-    rows = cells.select(*apart).dropna("all").distinct().limit(MAX_FLAGS + 1).collect()
-    if len(rows) > MAX_FLAGS:
-        raise ValueError(f"{columns} have more than {MAX_FLAGS} values; give them codes instead of flags.")
+    rows = cells.select(*apart).dropna("all").distinct().limit(max_flags + 1).collect()
+    if len(rows) > max_flags:
+        raise ValueError(f"{columns} have more than {max_flags} values; give them codes instead of flags.")
     return {name: sorted(row[name] for row in rows if row[name] is not None) for name in columns}
 
 

@@ -9,11 +9,21 @@ from tabmill.functions.draws import random_choice, uniform
 from tabmill.functions.expressions import Names, col, cols
 from tabmill.operators.lookup import Lookup
 from tabmill.operators.ranking import running_totals
+from tabmill.settings import shuffle_partitions
+
+_RUN_COPIES = 10_000
 
 
 def sample_fraction(df: DataFrame, key: Names, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keeps each row with the given probability. Rows with equal keys share their fate."""
-    return df.where(uniform(cols(key), seed, "sample") < fraction)
+    """Keeps each row with the given probability. Repeated rows are drawn one by one as well."""
+    single, repeated = _split_off_repeats(df, key)
+    first, copies = F.col("_first"), F.col("_copies")
+    # The copies of a row that floods the table are numbered in runs, which are spread over the cluster.
+    runs = repeated.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_RUN_COPIES))))
+    runs = runs.repartition(shuffle_partitions(df.sparkSession), *cols(key), "_first")
+    each = runs.withColumn("_copy", F.explode(F.sequence(first, F.least(first + _RUN_COPIES, copies) - 1)))
+    drawn = each.where(uniform([*cols(df.columns), "_copy"], seed, "sample") < fraction)
+    return single.where(uniform(cols(key), seed, "sample") < fraction).union(drawn.select(*cols(df.columns)))
 
 
 def sample_n(
@@ -23,12 +33,12 @@ def sample_n(
 
     The rows up to any smaller ``draw_no`` are a sample too. Rows with equal keys must be copies. They are
     drawn one by one, so a row that fills a third of the table fills a third of the sample. Counting them
-    takes a shuffle, which ``has_copies=False`` saves where keys are unique.
+    shuffles the keys, which ``has_copies=False`` saves where they are unique.
     """
+    single, repeated = _split_off_repeats(df, key) if has_copies else (df, None)
+    draws = single.withColumn("_draw", uniform([*cols(key), F.lit(0).cast("bigint")], seed, "draw"))
     if has_copies:
-        draws = _draw_for_each_copy(df, key, n, seed)
-    else:
-        draws = df.withColumn("_draw", uniform([*cols(key), F.lit(0).cast("bigint")], seed, "draw"))
+        draws = draws.unionByName(_draw_for_each_copy(repeated, key, n, seed))
 
     # Only the lowest draws need ranking. Fewer than n of them lie below this bound with a chance of 1e-21.
     enough = math.ceil(n + 10 * math.sqrt(n) + 100)
@@ -39,14 +49,22 @@ def sample_n(
     return ranked.where(draw_no <= n).select(*cols(df.columns), draw_no.cast("int").alias("draw_no"))
 
 
-def _draw_for_each_copy(df: DataFrame, key: Names, n: int, seed: int) -> DataFrame:
+def _split_off_repeats(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs once, unshuffled, and the distinct other rows with their number of ``_copies``."""
+    key_hash = F.xxhash64(*cols(key))
+    counts = df.groupBy(key_hash.alias("_key")).agg(F.count("*").alias("_repeats"))
+    flagged = Lookup.of(counts.where("_repeats > 1")).attach(df, {"_key": key_hash})
+    repeated = flagged.where("_repeats > 1").groupBy(*cols(df.columns)).agg(F.count("*").alias("_copies"))
+    return flagged.where("_repeats IS NULL").drop("_repeats"), repeated
+
+
+def _draw_for_each_copy(repeated: DataFrame, key: Names, n: int, seed: int) -> DataFrame:
     """Copy i of c draws within the i-th of c equal parts of the range, so only the first n can be chosen."""
     copy, copies = F.col("_copy"), F.col("_copies")
     return (
-        df.groupBy(*cols(df.columns))
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(n)) - 1)))
+        repeated.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(n)) - 1)))
         .withColumn("_draw", (copy + uniform([*cols(key), copy], seed, "draw")) / copies)
+        .drop("_copy", "_copies")
     )
 
 

@@ -22,7 +22,8 @@ def export_sample(
 ) -> DataFrame:
     """Writes a repeatable sample both as a CSV folder and as one CSV file. Neither may exist yet.
 
-    Rows are drawn by their ``key`` columns, or by their whole content if there are none.
+    Rows are drawn by their ``key`` columns, or by their whole content if there are none. Repeated rows
+    do not share a draw.
     """
     require_absent(spark, folder, file)
     rows = TableInput().open(spark, table)

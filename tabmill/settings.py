@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.tabmill.broadcastBytes"
 TASK_ROWS = "spark.tabmill.taskRows"
 CONCURRENT_JOBS = "spark.tabmill.concurrentJobs"
+TRAINING_ROWS = "spark.tabmill.trainingRows"
+MAX_CLASSES = "spark.tabmill.maxClasses"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -22,6 +24,16 @@ def concurrent_jobs(spark: SparkSession) -> int:
     return int(spark.conf.get(CONCURRENT_JOBS, "8"))
 
 
+def training_rows(spark: SparkSession) -> int:
+    """The most rows that one task of a fit works on."""
+    return int(spark.conf.get(TRAINING_ROWS, "50000"))
+
+
+def max_classes(spark: SparkSession) -> int:
+    """The most values of a label that are brought to the driver. More suggest that an id was taken for it."""
+    return int(spark.conf.get(MAX_CLASSES, "100000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

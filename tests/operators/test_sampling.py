@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabmill.operators import sampling, splitting
-from tabmill.operators.classes import MAX_CLASSES, Classes
-from tests.support import assert_same_table, plan_of, rows_of, table
+from tabmill.operators.classes import Classes
+from tabmill.settings import MAX_CLASSES
+from tests.support import assert_same_table, plan_of, rows_of, session_settings, table
 
 DRAWS = {
     "fraction": lambda df, seed: sampling.sample_fraction(df, "id", 0.3, seed),
@@ -86,8 +87,8 @@ def test_a_stratified_split_is_exact_and_its_folds_are_even(spark, sizes):
 
 
 def test_a_column_with_too_many_values_is_no_label(spark):
-    with pytest.raises(ValueError, match="not a class label"):
-        Classes.count(spark.range(MAX_CLASSES + 1), "id")
+    with session_settings(spark, {MAX_CLASSES: "100"}), pytest.raises(ValueError, match=MAX_CLASSES):
+        Classes.count(spark.range(101), "id")
 
 
 def test_rebalanced_rows_lie_in_the_partition_that_they_name(spark):
@@ -95,3 +96,18 @@ def test_rebalanced_rows_lie_in_the_partition_that_they_name(spark):
     sizes = even.groupBy("output_no", F.spark_partition_id()).count().collect()
     assert sorted(tuple(row[:2]) for row in sizes) == [(number, number) for number in range(6)]
     assert [row["count"] for row in sizes] == pytest.approx([1000] * 6, abs=150)
+
+
+def test_over_a_hundred_classes_are_split_exactly(spark):
+    rows = spark.range(1010).withColumn("label", F.col("id") % 101)
+    split = splitting.split_stratified(rows, "id", "label", test_size=0.2, folds=2)
+    expected = {(label, fold): 4 if fold else 2 for label in range(101) for fold in (None, 1, 2)}
+    assert Counter((row.label, row.fold) for row in split.collect()) == expected
+
+
+def test_a_fraction_draws_each_repeat_on_its_own(spark):
+    rows = spark.range(60_000).select(F.least("id", F.lit(30_000)).alias("id"))
+    kept = Counter(row.id for row in sampling.sample_fraction(rows, "id", 0.01).collect())
+    assert kept == Counter(row.id for row in sampling.sample_fraction(rows.repartition(3), "id", 0.01).collect())
+    for drawn in (kept.pop(30_000), kept.total()):
+        assert drawn == pytest.approx(300, abs=math.sqrt(30_000) / 2)
