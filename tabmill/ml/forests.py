@@ -12,11 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import Names, cols, look_up
+from tabmill.functions.expressions import cols, look_up
 from tabmill.ml.classifiers import random_forest
 from tabmill.ml.metrics import roc_auc
 from tabmill.ml.predictor import Task
-from tabmill.ml.validation import GridResult, grid_search
+from tabmill.ml.validation import FIT, GridResult, fold_holdouts, holdout_predictions, mean_scores
 
 
 class ForestSize(NamedTuple):
@@ -39,15 +39,13 @@ def search_forest_sizes(
     additions = {
         str(size): random_forest(added[size], size.depth, seed + size.trees) for size in reversed(added)
     }
-
-    def auc_of_pooled_scores(predictions: DataFrame, label: str, by: Names) -> DataFrame:
-        name = F.col("model_name")
-        depth = look_up(name, {str(size): size.depth for size in added})
-        trees = look_up(name, {str(size): size.trees for size in added})
-        weight = look_up(name, {str(size): added[size] for size in added})
-        so_far = Window.partitionBy(depth, "fold", *cols(task.key)).orderBy(trees)
-        pooled = F.sum(F.col("score") * weight).over(so_far) / trees
-        return roc_auc(predictions.withColumn("score", pooled), label, by=by)
-
-    search = grid_search(train, task, additions, auc_of_pooled_scores, "auc", folds)
-    return GridResult({size: search.scores[str(size)] for size in added})
+    predictions = holdout_predictions(fold_holdouts(train, task, folds), additions)
+
+    name = F.col("model_name")
+    depth = look_up(name, {str(size): size.depth for size in added})
+    trees = look_up(name, {str(size): size.trees for size in added})
+    weight = look_up(name, {str(size): added[size] for size in added})
+    so_far = Window.partitionBy(depth, "fold", *cols(task.key)).orderBy(trees)
+    pooled = predictions.withColumn("score", F.sum(F.col("score") * weight).over(so_far) / trees)
+    scores = mean_scores(roc_auc(pooled, task.label, by=FIT), "auc", additions)
+    return GridResult({size: scores[str(size)] for size in added})

@@ -133,6 +133,11 @@ def heart_cross_validated_models(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.cross_validate_models(spark, *_inputs(spark, data_dir), scratch_folder(spark, "heart"))
 
 
+def heart_cross_validated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and accuracy of a logistic and a kernel classifier on each of five folds."""
+    return jobs.cross_validate_metrics(spark, _exams(spark, data_dir), scratch_folder(spark, "heart"))
+
+
 def heart_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two settings each of three classifiers, with held-out metrics for the better one."""
     return jobs.tune_models(spark, *_inputs(spark, data_dir), scratch_folder(spark, "heart"))

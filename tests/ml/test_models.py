@@ -9,7 +9,7 @@ from tabmill.ml.forests import search_forest_sizes
 from tabmill.ml.kernel import FourierFeatures
 from tabmill.ml.predictor import Predictor, Task
 from tabmill.ml.stages import assemble_features, feature_pipeline
-from tabmill.ml.validation import GridResult, Holdout, cross_val_scores, grid_search
+from tabmill.ml.validation import GridResult, Holdout, cross_val_scores, fold_holdouts, grid_search
 from tabmill.operators.splitting import random_folds
 from tests import brute_force
 from tests.support import NAN, assert_rows, assert_same_table, table
@@ -75,7 +75,7 @@ def test_a_forest_does_not_depend_on_how_its_rows_were_stored(points):
 
 @pytest.mark.parametrize("rows", ["true", "ring = 1"])
 def test_a_saved_predictor_scores_the_same_even_with_one_class(spark, points, tmp_path, rows):
-    predictor = train(points.where(rows), "ring", classifiers.rbf_svm(components=16, max_iter=3))
+    predictor = train(points.where(rows), "ring", classifiers.rbf_svm(components=16))
     predictor.save(spark, str(tmp_path / "model"))
     loaded = Predictor.load(spark, str(tmp_path / "model"))
     assert_same_table(loaded.predict(points), predictor.predict(points))
@@ -129,3 +129,23 @@ def test_a_larger_forest_is_scored_as_the_pool_of_its_additions(points):
     search = search_forest_sizes(folded, task, depths=[2, 1], tree_counts=[7, 2], folds=2, seed=0)
     assert list(search.scores) == [(1, 2), (1, 7), (2, 2), (2, 7)]
     assert [search.scores[2, 2], search.scores[2, 7]] == pytest.approx(np.mean(expected, axis=0))
+
+
+def test_the_kernel_fit_ends_on_its_tolerance_close_to_the_optimum(points):
+    def objectives(**tolerance):
+        svm = train(points, "ring", classifiers.rbf_svm(components=16, **tolerance)).classifier.model.stages[-1]
+        return svm.summary().objectiveHistory
+
+    usual, strict = objectives(), objectives(tolerance=1e-6)
+    assert len(usual) < len(strict) and usual[-1] == pytest.approx(strict[-1], rel=0.01)
+
+
+def test_folds_share_one_stored_copy_if_the_preparation_learns_nothing(points, monkeypatch):
+    stored, materialize = [], classifiers.materialize
+    monkeypatch.setattr(classifiers, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    holdouts = fold_holdouts(random_folds(points, "id", 3), Task.on_columns("id", "side", ["x", "y"]), 3)
+    assert len(stored) == 1
+    for holdout in holdouts:
+        trained = {row._row.id for row in holdout.train.rows.collect()}
+        tested = {row.id for row in holdout.test.collect()}
+        assert len(trained) == holdout.train.size and trained == set(range(900)) - tested
