@@ -2,21 +2,21 @@
 
 :func:`simplify` rewrites every tag as its name and class list between two markers that cannot occur in a
 page. After that a tag can be told from text by its marker alone, and the other functions here take such
-simplified markup. Only the short texts that are finally extracted go to Python, to have entities decoded.
+simplified markup.
 """
 
-import html
 import re
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabmill.functions.entities import decode_entities
 from tabmill.functions.expressions import let, struct_of
 
 _START, _END = "\0<", "\0>"
 _ANY_TAG = r"\x00<[^\x00]*\x00>"
 _NEARBY_PIECES = 8
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(1 << 16))))
 
 # What can follow a tag's name: its class list, the value of another attribute, a gap, or a name.
 _ATTRIBUTE_PART = "|".join(
@@ -130,10 +130,4 @@ def row_cells(row: Column, tag: str) -> Column:
 
 def text_of(markup: Column) -> Column:
     """All text inside some markup, with entities decoded and outer white space stripped."""
-
-    @F.pandas_udf("string")
-    def decode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: html.unescape(text).strip(), na_action="ignore")
-
-    # Marked so that a later filter reuses the result instead of being pushed down and decoding again.
-    return decode.asNondeterministic()(_without_tags(markup))
+    return F.btrim(let(_without_tags(markup), decode_entities), F.lit(_WHITE_SPACE))

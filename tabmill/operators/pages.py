@@ -14,6 +14,11 @@ def _numbered(df: DataFrame, page: str, items: Column) -> DataFrame:
     return exploded.withColumn("item_no", F.col("item_no") + 1)
 
 
+def _with_texts(items: DataFrame, **texts: Column) -> DataFrame:
+    """Inlining keeps later filters from being pushed down, where they would decode each text again."""
+    return items.drop(*texts).select("*", F.inline(F.array(struct_of(**texts)))).drop("_item")
+
+
 def html_table_rows(df: DataFrame, page: str, table: int = 1, cell: int = 9, skip: int = 1) -> DataFrame:
     """The text of the first ``th`` (``label``) and of one ``td`` (``cell_text``) in the rows of one table.
 
@@ -29,7 +34,7 @@ def html_table_rows(df: DataFrame, page: str, table: int = 1, cell: int = 9, ski
     rows = F.transform(markup.table_rows(markup.flatten_nested(chosen, "table"), skip), wanted_cells)
     complete = F.filter(rows, lambda row: row.label.isNotNull() & row.cell.isNotNull())
     texts = {"label": markup.text_of(F.col("_item.label")), "cell_text": markup.text_of(F.col("_item.cell"))}
-    return _numbered(df, page, complete).withColumns(texts).drop("_item")
+    return _with_texts(_numbered(df, page, complete), **texts)
 
 
 def html_list_items(
@@ -53,4 +58,4 @@ def html_list_items(
     topics = F.array(*[items_of(topic, *place) for topic, place in lists.items()])
     by_topic = df.withColumn(page, markup.simplify(col(page))).select(*kept, F.inline(topics))
     items = _numbered(by_topic, "_items", F.col("_items"))
-    return items.withColumn("item_text", markup.text_of(F.col("_item"))).drop("_item")
+    return _with_texts(items, item_text=markup.text_of(F.col("_item")))

@@ -76,7 +76,9 @@ def age_bands(pages: DataFrame) -> DataFrame:
 
 def by_age(pages: DataFrame) -> DataFrame:
     """Each page's rate per year of age. Where bands overlap, the later one counts."""
-    return expand_ranges(age_bands(pages), "min_age", "max_age", order="item_no", name="age", by="page_id")
+    # Bands overlap only within a page, so shuffling them spares a shuffle of their far more numerous ages.
+    bands = age_bands(pages).repartition("page_id")
+    return expand_ranges(bands, "min_age", "max_age", order="item_no", name="age", by="page_id")
 
 
 def current_pages(pages: DataFrame, area: str = NATIONAL) -> DataFrame:
