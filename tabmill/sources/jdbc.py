@@ -22,7 +22,8 @@ def scan_jdbc(
     if split_by is None:
         return whole
     # The database finds the bounds, so that the column does not pass through one connection first.
-    extremes = f"(SELECT MIN({split_by}) AS low_key, MAX({split_by}) AS high_key FROM {table}) key_range"
+    column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(split_by)
+    extremes = f"(SELECT MIN({column}) AS low_key, MAX({column}) AS high_key FROM {table}) key_range"
     low, high = spark.read.load(format="jdbc", **settings | {"dbtable": extremes}).first()
     if low is None:
         return whole
@@ -54,16 +55,21 @@ def sink_jdbc_append(
 
 
 class JdbcTables:
-    """The named tables of one database, for the jobs that take :class:`~tabmill.sources.tables.Tables`."""
+    """The named tables of one database, for the jobs that take :class:`~tabmill.sources.tables.Tables`.
 
-    def __init__(self, spark: SparkSession, url: str, split_by: str | None = None, **options: object):
+    ``split_by`` names, for each large table, the column by whose ranges it is read in parallel.
+    """
+
+    def __init__(
+        self, spark: SparkSession, url: str, split_by: Mapping[str, str] | None = None, **options: object
+    ):
         self.spark = spark
         self._url = url
-        self._split_by = split_by
+        self._split_by = dict(split_by or {})
         self._options = options
 
     def read(self, name: str) -> DataFrame:
-        return scan_jdbc(self.spark, self._url, name, self._split_by, **self._options)
+        return scan_jdbc(self.spark, self._url, name, self._split_by.get(name), **self._options)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         sink_jdbc_replace(df, self._url, name, **self._options)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabmill.functions.expressions import Names, as_list
 from tabmill.operators.columns import Schema, conform, ddl, literal_table
 from tabmill.operators.filters import dedup_keep_first
-from tabmill.sources.filesystem import matching
+from tabmill.sources.filesystem import OwnFolders, matching
 from tabmill.sources.sinks import sink_parquet
 
 
@@ -21,6 +21,7 @@ class AppendTable:
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._own = OwnFolders(spark)
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
@@ -29,7 +30,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Stores the rows of one batch."""
-        sink_parquet(conform(rows, self._schema), f"{self._folder}/batch={batch}", "overwrite")
+        sink_parquet(conform(rows, self._schema), self._own.claim(f"{self._folder}/batch={batch}"), "overwrite")
+
+    def discard_before(self, batch: int) -> None:
+        """Removes the earlier batches whose folders this object made. Those of an earlier run stay."""
+        for earlier in self.batches():
+            if earlier < batch:
+                self._own.remove(f"{self._folder}/batch={earlier}")
 
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The rows of some finished batches, by default of all."""
@@ -44,7 +51,8 @@ class KeyedTable:
     """A table in which each batch inserts or updates rows by key.
 
     A batch stores only the rows it changed, and a key's latest row counts. Every ``snapshot_every`` batches
-    the whole table is stored, so a reader never needs anything older.
+    the whole table is stored, so a reader never needs anything older. What this run wrote before the last
+    snapshot but one is then removed, which leaves a slow reader that long to finish.
     """
 
     def __init__(
@@ -64,7 +72,10 @@ class KeyedTable:
         self._changes.append(changed.withColumn("changed_in", F.lit(batch)), batch)
         # A snapshot stops one batch short, because only the batches before this one can no longer be redone.
         if batch > 0 and batch % self._snapshot_every == 0 and batch - 1 not in self._snapshots.batches():
+            previous = max(self._snapshots.batches(), default=-1)
             self._snapshots.append(self._latest_rows(batch - 1), batch - 1)
+            self._changes.discard_before(previous + 1)
+            self._snapshots.discard_before(previous)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after the batch ``as_of``, by default the last."""
@@ -73,7 +84,10 @@ class KeyedTable:
     def _latest_rows(self, batch: int) -> DataFrame:
         snapshot = [number for number in self._snapshots.batches() if number <= batch][-1:]
         after = max(snapshot, default=-1)
-        rows = self._changes.read([number for number in self._changes.batches() if after < number <= batch])
+        changes = [number for number in self._changes.batches() if after < number <= batch]
+        if after < batch < max(self._snapshots.batches(), default=-1) and batch not in changes:
+            raise LookupError(f"The table as it was after batch {batch} is no longer kept.")
+        rows = self._changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read(snapshot))
         return dedup_keep_first(rows, self._keys, [-F.col("changed_in")])

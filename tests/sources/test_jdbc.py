@@ -27,7 +27,7 @@ def calls(spark, monkeypatch):
 
 def test_a_scan_is_split_over_the_range_that_the_database_reports(spark, calls):
     jdbc.scan_jdbc(spark, URL, "exams", split_by="exam_id", numPartitions=4)
-    assert "MIN(exam_id)" in calls[1]["dbtable"]
+    assert 'MIN("exam_id")' in calls[1]["dbtable"]
     wanted = {"dbtable": "exams", "partitionColumn": "exam_id", "lowerBound": 3, "upperBound": 90}
     assert (wanted | {"format": "jdbc", "url": URL, "numPartitions": 4}).items() <= calls[2].items()
 
@@ -41,3 +41,11 @@ def test_replacing_overwrites_and_stores_nan_as_null(spark, calls):
 def test_appending_declares_the_column_types_for_a_new_table(spark, calls):
     jdbc.sink_jdbc_append(table(spark, "name string", []), URL, "exams", {"name": "varchar(20)"})
     assert {"mode": "append", "createTableColumnTypes": "`name` varchar(20)"}.items() <= calls[0].items()
+
+
+def test_each_table_has_its_own_split_column(spark, calls):
+    tables = jdbc.JdbcTables(spark, URL, split_by={"wines": "sample id"})
+    tables.read("scaling")
+    assert len(calls) == 1 and "partitionColumn" not in calls[0]
+    tables.read("wines")
+    assert 'MAX("sample id")' in calls[2]["dbtable"] and calls[3]["partitionColumn"] == "sample id"

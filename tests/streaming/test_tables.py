@@ -1,3 +1,5 @@
+import pytest
+
 from tabmill.streaming.tables import AppendTable, KeyedTable
 from tests.support import assert_rows, table
 
@@ -21,3 +23,17 @@ def test_the_latest_row_of_a_key_counts_across_snapshots(spark, tmp_path):
     assert_rows(rows.read(), [("old", 0), (None, 2), ("a", None)])
     assert_rows(rows.read(as_of=1), [("old", 0), (None, 0), ("a", 1)])
     assert {path.split("/")[-2] for path in rows.read().inputFiles()} == {"batch=3", "batch=4"}
+
+
+def test_superseded_batches_are_removed_only_by_the_run_that_wrote_them(spark, tmp_path):
+    earlier_run, this_run = (KeyedTable(spark, str(tmp_path), SCHEMA, "k", snapshot_every=2) for _ in range(2))
+    for batch, run in enumerate([earlier_run, *[this_run] * 4]):
+        run.upsert(table(spark, "k string, v int", [(str(batch), batch)]), batch)
+        (tmp_path / "changes" / "notes.txt").touch()
+    left = {path.name for path in (tmp_path / "changes").iterdir()}
+    assert left == {"notes.txt", "batch=0", "batch=2", "batch=3", "batch=4"}
+    assert_rows(this_run.read(), [(str(batch), batch) for batch in range(5)])
+    for batch in (5, 6):
+        this_run.upsert(table(spark, "k string, v int", []), batch)
+    with pytest.raises(LookupError, match="no longer kept"):
+        this_run.read(as_of=2)
