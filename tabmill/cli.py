@@ -20,13 +20,17 @@ from tabmill.plans.wines import jobs as wines
 from tabmill.plans.words import jobs as words
 from tabmill.session import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = dict[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     "cars-consolidate": cars.consolidate_folder,
     "cars-merge": cars.merge_new_files,
     "cars-backfill": cars.backfill_catalog,
     "cars-stream": cars.stream_catalog,
+    "census-load": census.load_records,
     "census-export": census.export_features,
     "census-even-out": census.even_out_files,
+    "flights-load": flights.load_monthly_files,
     "flights-extract": flights.store_months,
     "flights-study": flights.monthly_study,
     "flights-routes": flights.route_report,
@@ -35,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "heart-load": heart.load_exams,
     "heart-prepare": heart.prepare_table,
     "heart-cross-validate": heart.cross_validate_models,
+    "heart-metrics": heart.cross_validate_metrics,
     "heart-tune": heart.tune_models,
     "heart-merge": heart.export_merged_branches,
     "heart-daily": heart.daily_best_model,
@@ -89,21 +94,21 @@ def _arguments_of(function: Callable, given: argparse.Namespace) -> dict[str, ob
     return {parameter.name: value(parameter) for parameter in _parameters(function)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tabmill", description="Runs one job and shows its first rows.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_arguments(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Runs the job that the command line names."""
-    given = build_parser().parse_args(argv)
+    given = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabmill").setLevel(logging.INFO)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     job(build_session(f"tabmill {given.job}"), **_arguments_of(job, given)).show()

@@ -12,10 +12,17 @@ from tabmill.sources.sinks import sink_csv
 from tabmill.sources.tables import FolderTables, report
 
 
-def export_features(spark: SparkSession, lines: Source, marital_stats: Source, output: str) -> DataFrame:
+def load_records(spark: SparkSession, lines: Source, output: str, quoted: bool = False) -> DataFrame:
+    """Replaces the typed table of the census lines. In ``quoted`` lines a field may hold commas and quotes."""
+    return FolderTables(spark, output).replace("records", records.parse(open_lines(spark, lines), quoted))
+
+
+def export_features(
+    spark: SparkSession, lines: Source, marital_stats: Source, output: str, quoted: bool = False
+) -> DataFrame:
     """Replaces the CSV export of census features, with reports on gaps and on bias by marital status."""
     tables = FolderTables(spark, output)
-    typed = tables.replace("records", records.parse(open_lines(spark, lines)))
+    typed = load_records(spark, lines, output, quoted)
     features = records.expand_and_join(typed, TableInput(records.MARITAL_STATS).open(spark, marital_stats))
     run_concurrently(
         spark,

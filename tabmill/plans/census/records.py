@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabmill.functions.records import csv_values
 from tabmill.functions.text import plain_integer, truncated_decimal
 from tabmill.operators.columns import rename_columns, trim_strings
 from tabmill.operators.features import pairwise_products
@@ -28,12 +29,18 @@ def _field(name: str) -> Column:
     return truncated_decimal(text) if name in NUMBERS else text
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """One typed record per line that is not blank. A field that is absent, empty or no number is null."""
+def parse(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """One typed record per line that is not blank. A field that is absent, empty or no number is null.
+
+    Every comma ends a field, unless the lines are ``quoted``. Then a field that starts with a double quote runs
+    to its closing one, and a backslash escapes a quote or a backslash inside it.
+    """
+    line = F.col("raw_line")
+    fields = csv_values(line, backslashes=True) if quoted else F.split(line, ",", len(FIELDS) + 1)
     record = F.struct(*[_field(name).alias(name) for name in FIELDS])
     return (
         lines.where(F.trim("raw_line") != "")
-        .select(KEY, F.split("raw_line", ",", len(FIELDS) + 1).alias("fields"))
+        .select(KEY, fields.alias("fields"))
         # Inlining keeps later filters from being pushed down, where they would split the line once per field.
         .select(KEY, F.inline(F.array(record)))
         .transform(trim_strings)

@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabmill.operators.columns import nan_to_null
+from tabmill.functions.expressions import cols
+from tabmill.operators.columns import nan_to_null, select_columns
 from tabmill.operators.filters import filter_equals
 from tabmill.operators.joins import union_all
 from tabmill.operators.profiling import describe
@@ -52,6 +54,22 @@ def stage_split(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     return union_all([staged[name] for name in SCALED])
 
 
+def stage_pair_features(tables: Tables, scaled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replaces the challengers' tables of the training rows, which have one column per pair of features.
+
+    It returns every row of ``scaled`` with its own features and those of each challenger as arrays.
+    """
+    features, about = samples.numeric_features(scaled, settings), [settings.key, settings.label]
+    groups, expanded = {"scaled_features": features}, scaled
+    for feature_set in CHALLENGERS:
+        before, expanded = len(expanded.columns), contest.expand(expanded, feature_set, features)
+        groups[f"{feature_set}_features"] = pairs = expanded.columns[before:]
+        training = select_columns(filter_equals(expanded, split=TRAIN), [*about, *pairs])
+        tables.replace(f"{feature_set}_features", training)
+    arrays = [F.array(*cols(columns)).alias(name) for name, columns in groups.items()]
+    return expanded.select(*cols(about), "split", *arrays)
+
+
 def _validate(tables: CatalogTables, train: DataFrame, feature_set: str, settings: Settings) -> DataFrame:
     """A challenger's wide feature table is kept only while it is trained on."""
     marked = split_exact(train, settings.key, settings.validation_size, settings.seed, "validation")

@@ -49,6 +49,11 @@ def wine_split_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stage_split(tables)
 
 
+def wine_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every split and scaled sample with the maximum and the product of each pair of its features."""
+    return jobs.stage_pair_features(_tables(spark), wine_split_and_scale(spark, data_dir))
+
+
 def wine_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """All samples, scaled by stored parameters that were learned on the labelled ones."""
     wines = _wines(spark, data_dir)

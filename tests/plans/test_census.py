@@ -42,3 +42,10 @@ def test_uneven_files_become_eight_even_ones(spark, medium_dir, tmp_path):
         (number, f"part-0000{number}", 8) for number in range(8)
     ]
     assert all(abs(size.n - fair) < 5 * math.sqrt(fair) for size in sizes)
+
+
+def test_quoted_fields_keep_their_commas_and_quotes(spark, tmp_path):
+    line = r'39," Self-emp, inc"," 77516", "A",13,," Clerk \"senior\" \\ \t", B'
+    typed = jobs.load_records(spark, write_files(tmp_path / "lines", {"a.csv": line}), str(tmp_path), quoted=True)
+    fields = (39, "Self-emp, inc", 77516, '"A"', 13, None, r'Clerk "senior" \ \t', "B")
+    assert_rows(typed.drop("line_id"), [fields + (None,) * 7])

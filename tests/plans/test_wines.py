@@ -1,5 +1,6 @@
 import math
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 from tabmill.plans.wines import jobs, queries, samples, sql
 from tabmill.plans.wines.sql import MEASURES
 from tabmill.sources.inputs import read_table
+from tabmill.sources.tables import FolderTables
 from tabmill.workspace import unique_name
 from tests.brute_force import multinomial_probabilities
 from tests.support import assert_same_table, run_sql
@@ -76,3 +78,17 @@ def test_daily_runs_evaluate_only_a_winning_challenger(spark, medium_dir, tmp_pa
     monkeypatch.setattr(samples, "clean", lambda *_: pytest.fail("a finished stage was redone"))
     assert_same_table(run(wines, "monday", champion_tolerance=1.0), monday)
     assert spark.table(f"{database}.noise_trials").count() == 51
+
+
+def test_pair_features_are_the_maxima_and_products_of_all_pairs(spark, rough_dir, tmp_path):
+    scaled, tables = queries.wine_split_and_scale(spark, rough_dir), FolderTables(spark, str(tmp_path))
+    found = {row.sample_id: row for row in jobs.stage_pair_features(tables, scaled).collect()}
+    assert len(found) == scaled.count()
+    for row in scaled.collect():
+        features = [row[name] for name in [*MEASURES, "cellar_encoded"]]
+        pairs = list(combinations(features, 2))
+        expected = (row.cultivar, row.split, features, [*map(max, pairs)], [*map(math.prod, pairs)])
+        assert found[row.sample_id][1:] == expected
+    for name in ("max_features", "product_features"):
+        stored = {row.sample_id: list(row[2:]) for row in tables.read(name).collect()}
+        assert stored == {key: row[name] for key, row in found.items() if row.split == "train"}
