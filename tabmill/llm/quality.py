@@ -67,7 +67,7 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, measured: DataFrame, labels: DataFrame, components: int = 256, gamma: float = 0.03, seed: int = 0
+        cls, measured: DataFrame, labels: DataFrame, components: int = 256, gamma: float = 0.01, seed: int = 0
     ) -> "QualityModel":
         """Learns from the ``statistics`` of the documents whose ``doc_id`` has a ``quality`` of 0 or 1.
 

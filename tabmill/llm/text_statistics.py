@@ -23,7 +23,8 @@ _CHARACTERS = {
 }
 _SHORT_WORD_BYTES = 3
 
-STATISTICS = (*_CHARACTERS, "short_words", "repeated_words", "repeated_triples", "words", "word_length", "entropy")
+_WORD_SHARES = ("short_words", "lone_signs", "doubled_words", "repeated_words", "repeated_triples")
+STATISTICS = (*_CHARACTERS, *_WORD_SHARES, "words", "word_length", "entropy")
 """The names of the statistics, in order. Shares are given by their roots and sizes by their logarithms."""
 
 
@@ -42,10 +43,13 @@ def _measure(texts: pa.Array) -> pa.ListArray:
     triples, triple_offsets = hash_shingles(hashes, offsets, 3)
     word_counts = np.maximum(np.diff(offsets), 1)
     is_short = (lengths <= _SHORT_WORD_BYTES) & pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+    is_lone_sign = pc.binary_length(pc.ascii_ltrim(words, string.punctuation)).to_numpy() == 0
+    is_doubled = np.append(hashes == np.roll(hashes, 1), False)
+    is_doubled[offsets] = False
 
     shares = [
         *(byte_shares[:, list(characters.encode())].sum(axis=1) for characters in _CHARACTERS.values()),
-        run_sums(is_short, offsets) / word_counts,
+        *(run_sums(flags, offsets) / word_counts for flags in (is_short, is_lone_sign, is_doubled)),
         (np.diff(offsets) - count_distinct(hashes, offsets)) / word_counts,
         (np.diff(triple_offsets) - count_distinct(triples, triple_offsets)) / word_counts,
     ]
