@@ -62,7 +62,9 @@ class AdaptiveScan:
             scores = np.cumsum(self._queries.originals[some] * candidates.originals[their], axis=1)[:, -1]
             self._offer(some, candidates.ids[their], scores)
 
-    def _survivors(self, asking: np.ndarray, candidates: ColumnBlocks, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _survivors(
+        self, asking: np.ndarray, candidates: ColumnBlocks, rows: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that pass the test after every block.
 
         To beat a score s, the directions of q and x may be at most ``2 - 2 s / (|q| |x|)`` apart, squared.

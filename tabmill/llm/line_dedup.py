@@ -55,9 +55,11 @@ class Chunking:
             first = F.get(filled, start)
             return struct_of(first_line=first, n_lines=F.get(filled, end - 1) - first + 1)
 
+        def all_between(cuts: Column) -> Column:
+            return F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(filled)), between)
+
         cuts = let(F.transform(filled, lambda number: F.xxhash64(lines[number])), self._boundaries)
-        runs = let(cuts, lambda cuts: F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(filled)), between))
-        return F.filter(runs, lambda run: run.n_lines > 1)
+        return F.filter(let(cuts, all_between), lambda run: run.n_lines > 1)
 
     def _boundaries(self, hashes: Column) -> Column:
         def rolling(gap: Column) -> Column:

@@ -1,6 +1,6 @@
 """Groups near-duplicate documents by banded HyperMinHash sketches, without listing the pairs in a bucket.
 
-Exact copies are linked by digest and sketched as one. Documents that share a band are then compared in tiles
+Exact copies are linked by digest and banded as one. Documents that share a band are then compared in tiles
 of bounded size, first by their sketches and, if those are near, on their full shingle sets:
 
 1. Each is compared with its leader, the best connected document of its buckets. This settles a group of near
@@ -123,7 +123,8 @@ def _components(docs: DataFrame, sketches: DataFrame, repeated: Lookup, likeness
         originals, texts = originals.distinct(), texts.distinct()
 
     members = _bucket_members(originals, likeness)
-    followers = store(members.groupBy("doc_id").agg(F.max("pivot").doc_id.alias("leader"), F.max("weight").alias("weight")), "leaders")
+    leader = F.max("pivot").doc_id.alias("leader")
+    followers = store(members.groupBy("doc_id").agg(leader, F.max("weight").alias("weight")), "leaders")
     candidates = _candidates(texts, originals, followers)
 
     led = _compare(_leader_tiles(followers, likeness), candidates, likeness)
@@ -179,8 +180,8 @@ def _remaining_tiles(members: DataFrame, followers: DataFrame, led: DataFrame, l
     """
     grouped = followers.join(led.select("doc_id", F.lit(True).alias("joined")).distinct(), "doc_id", "left")
     grouped = grouped.withColumn("group", F.when(F.col("joined"), F.col("leader")).otherwise(F.col("doc_id")))
-    grouped = _in_blocks(grouped.withColumn("joined", F.col("group") == F.col("leader")), ["leader", "joined"], likeness)
-    places = Lookup.of(grouped.select("doc_id", "group", "block"))
+    grouped = grouped.withColumn("joined", F.col("group") == F.col("leader"))
+    places = Lookup.of(_in_blocks(grouped, ["leader", "joined"], likeness).select("doc_id", "group", "block"))
     members = places.attach(members, _by("doc_id"), "inner")
 
     main_group = F.max(F.when(F.col("doc_id") == F.col("pivot.doc_id"), F.col("group")))
@@ -189,13 +190,13 @@ def _remaining_tiles(members: DataFrame, followers: DataFrame, led: DataFrame, l
     parties = members.groupBy("bucket", "block", (F.col("group") != F.col("main")).alias("stray"))
     parties = store(parties.agg(F.collect_set("doc_id").alias("ids")), "bucket_parties")
 
-    strays = parties.where("stray").select("bucket", F.col("block").alias("stray_block"), F.col("ids").alias("stray_ids"))
+    strays = parties.where("stray").selectExpr("bucket", "block AS stray_block", "ids AS stray_ids")
     is_new = "NOT stray OR stray_block < block OR stray_block = block AND size(ids) > 1"
     meetings = strays.join(parties, "bucket").where(is_new)
     sides = F.array(struct_of(side=0, ids=F.col("stray_ids")), struct_of(side=1, ids=F.col("ids")))
     seated = meetings.select(F.xxhash64("stray_block", "block").alias("tile"), F.inline(sides))
-    once = F.array_distinct(F.flatten(F.collect_list("ids")))
-    return seated.groupBy("tile", "side").agg(once.alias("ids")).select("tile", F.explode("ids").alias("doc_id"), "side")
+    once = F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
+    return seated.groupBy("tile", "side").agg(once).select("tile", F.explode("ids").alias("doc_id"), "side")
 
 
 def _compare(seats: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:

@@ -53,7 +53,8 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def findings(spark):
-    rows = [*enumerate(text for text, _, _ in CASES), (0, MIT), (None, "Prose. Licensing is hard. All rights reserved.")]
+    rows = [*enumerate(text for text, _, _ in CASES), (0, MIT)]
+    rows.append((None, "Prose. Licensing is hard. All rights reserved."))
     scanned = scan_licenses(documents(spark, rows))
     assert "Exchange" not in plan_of(scanned) and "Python" not in plan_of(scanned)
     found = scanned.collect()
@@ -67,8 +68,9 @@ def test_a_text_gets_its_licences_and_their_strictest_category(findings, case):
 
 
 def test_the_evidence_lists_known_and_unknown_legal_sentences(findings):
-    assert findings[None].n_unknown == 1
-    assert findings[None].evidence == [(1, ["unknown"], "Licensing is hard."), (2, ["reserved"], "All rights reserved.")]
+    found = findings[None]
+    assert found.n_unknown == 1
+    assert found.evidence == [(1, ["unknown"], "Licensing is hard."), (2, ["reserved"], "All rights reserved.")]
 
 
 def test_an_empty_table_has_no_findings(spark):

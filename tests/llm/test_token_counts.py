@@ -51,7 +51,8 @@ def test_every_row_is_counted_in_one_pass_without_a_shuffle(spark):
     found = counted.collect()
     for row in found:
         counts = [greedy_count(word, pieces) for word in (row.text or "").split()]
-        assert (row.n_words, row.n_tokens, row.n_unknown) == (len(counts), sum(counts) + counts.count(0), counts.count(0))
+        unknown = counts.count(0)
+        assert (row.n_words, row.n_tokens, row.n_unknown) == (len(counts), sum(counts) + unknown, unknown)
     total = token_totals(counted).first()
     assert (total.documents, total.n_tokens) == (len(rows), sum(row.n_tokens for row in found))
     assert tuple(token_totals(count_tokens(documents(spark, []), pieces)).first()) == (0, 0, 0, 0)
