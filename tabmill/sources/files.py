@@ -141,20 +141,26 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 def scan_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """Stacks the CSV, JSON-lines and XML files of a folder, adding each row's ``file_name``.
 
-    It uses Spark's own readers, which split large files but need the same header in all CSV files and cannot
-    number records. For folders that need either, see :mod:`tabmill.sources.landing`.
+    Each CSV file is read by its own header, and a field that a file lacks is null. Spark's own readers do the
+    work, so files may have any size, but records are not numbered. For that see :mod:`tabmill.sources.landing`.
     """
     texts = dict.fromkeys(schema, "string")
     scans = {
-        "csv": lambda path: scan_csv(spark, path, infer=False),
-        "json": lambda path: scan_jsonl(spark, path, texts),
-        "xml": lambda path: scan_xml(spark, path, texts),
+        "csv": lambda path: [scan_csv(spark, files, infer=False) for files in csv_layouts(spark, path)],
+        "json": lambda path: [scan_jsonl(spark, path, texts)],
+        "xml": lambda path: [scan_xml(spark, path, texts)],
     }
+
+    def records_of(scan: DataFrame) -> DataFrame:
+        fields = [col(name) if name in scan.columns else F.lit(None).cast("string").alias(name) for name in schema]
+        return conform(scan.select(_file_name(), *fields), {"file_name": "string", **schema})
+
     patterns = {ending: f"{folder}/*.{ending}" for ending in RECORD_FORMATS}
     frames = [
-        conform(scans[ending](pattern).select("*", _file_name()), {"file_name": "string", **schema})
+        records_of(scan)
         for ending, pattern in patterns.items()
         if any(matching(spark, pattern))
+        for scan in scans[ending](pattern)
     ]
     if not frames:
         raise FileNotFoundError(f"{folder} holds no CSV, JSON or XML file.")

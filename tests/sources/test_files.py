@@ -65,6 +65,17 @@ def test_a_folder_of_three_formats_is_one_table(spark, tmp_path):
     assert_rows(files.scan_jsonl(spark, f"{folder}/b.json").select("extra"), [(1,)])
 
 
+def test_each_csv_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    contents = {
+        "a.csv": "year,model\n2001,0640\n",
+        "b.csv": "model,fuel,year\nb,diesel,2002\n",
+        "c.csv": "model\nc\n",
+        "empty.csv": "",
+    }
+    expected = [("a.csv", "0640", 2001), ("b.csv", "b", 2002), ("c.csv", "c", None)]
+    assert_rows(files.scan_folder(spark, write_files(tmp_path, contents), SCHEMA), expected)
+
+
 def test_parquet_files_with_different_columns_are_stacked_by_name(spark, tmp_path):
     folder = str(tmp_path / "staging")
     sinks.sink_parquet(table(spark, "a int, b double", [(1, NAN)]), folder)
