@@ -17,7 +17,7 @@ from tabmill.operators.lookup import Lookup
 from tabmill.operators.splitting import TEST, TRAIN
 from tabmill.plans.heart import cleaning
 from tabmill.plans.heart.exams import KEY, LABEL
-from tabmill.plans.heart.models import hold_out
+from tabmill.plans.heart.models import with_split
 from tabmill.plans.rates.extraction import smoking_rates
 from tabmill.plans.runs import StagedRun
 
@@ -64,7 +64,7 @@ def merge_branches(run: StagedRun, raw: DataFrame, pages: DataFrame) -> DataFram
 
 def _score_branch(merged: DataFrame, branch: str) -> DataFrame:
     complete = drop_missing(drop_columns(merged, ["smoke_x", "smoke_y"]))
-    usable = hold_out(complete.select(KEY, LABEL, *_FEATURES[branch]))
+    usable = with_split(complete.select(KEY, LABEL, *_FEATURES[branch]))
     task = Task.on_columns(KEY, LABEL, _FEATURES[branch])
     holdout = Holdout.of(task, filter_equals(usable, split=TRAIN), filter_equals(usable, split=TEST))
     learners = {f"{branch}_{model}": learner for model, learner in _LEARNERS[branch].items()}
