@@ -9,7 +9,7 @@ from tabmill.operators.ranking import add_row_id
 from tabmill.plans.cars import offers
 from tabmill.plans.cars.offers import CATALOG, MODEL, OFFER, ORIGIN
 from tabmill.sources import landing
-from tabmill.sources.inputs import Source, open_files
+from tabmill.sources.inputs import Source, open_files, open_records
 from tabmill.sources.tables import FolderTables, report
 from tabmill.streaming.folders import run_stream, watch_files
 from tabmill.streaming.tables import AppendTable, KeyedTable
@@ -21,7 +21,7 @@ _LEDGER = {"file_name": "string", "landed_at": "timestamp_ntz"}
 def consolidate_folder(spark: SparkSession, files: Source, staging: str) -> DataFrame:
     """Replaces the staged table of one offer per model, and sets the unreadable lines aside."""
     tables = FolderTables(spark, staging)
-    parsed = offers.parse(open_files(spark, files))
+    parsed = open_records(spark, files, OFFER)
     condensed = materialize(offers.condense(parsed, offers.folder_order()))
     catalog = landing.readable(condensed)
     tables.replace("unreadable_lines", landing.unreadable(condensed))
@@ -43,20 +43,21 @@ def merge_new_files(spark: SparkSession, files: Source, output: str) -> DataFram
     A batch counts once its files are in the ledger, which is written last. After a stop before that, the
     catalog is read as it was before the batch, and the batch is done again.
     """
-    files = open_files(spark, files)
     catalog = KeyedTable(spark, f"{output}/catalog", CATALOG, MODEL)
     ledger = AppendTable(spark, f"{output}/merged_files", _LEDGER)
     done = max(ledger.batches(), default=-1)
 
-    pending = Lookup.of(files.select(*_LEDGER).join(ledger.read(), "file_name", "left_anti"))
+    pending = Lookup.of(open_files(spark, files).select(*_LEDGER).join(ledger.read(), "file_name", "left_anti"))
     earliest = pending.table.agg(F.min("landed_at").cast("string")).first()[0]
     if earliest is None:
         return catalog.read(done)
-    # The bound on the landing time reaches the scan, so the text of earlier files is not read again.
-    recent = files.where(F.col("landed_at") >= earliest)
-    new_files = pending.attach(recent, {name: F.col(name) for name in _LEDGER}, "inner")
 
-    new = materialize(offers.catalog_of(offers.parse(new_files), offers.folder_order()))
+    def of_pending_files(rows: DataFrame) -> DataFrame:
+        # The bound on the landing time reaches the scan, so the text of earlier files is not read again.
+        recent = rows.where(F.col("landed_at") >= earliest)
+        return pending.attach(recent, {name: F.col(name) for name in _LEDGER}, "inner")
+
+    new = materialize(offers.catalog_of(open_records(spark, files, OFFER, of_pending_files), offers.folder_order()))
     catalog.upsert(offers.merge_catalogs(catalog.read(done), new), done + 1)
     ledger.append(pending.table, done + 1)
     return catalog.read(done + 1)

@@ -17,6 +17,9 @@ from tabmill.workspace import materialize
 RECORD_FORMATS = ("csv", "json", "xml")
 """The formats of a landing folder, in the order in which their records count as earlier."""
 
+LINE_FORMATS = ("csv", "json")
+"""Those that have one record to a line."""
+
 
 def _reader(spark: SparkSession, schema: Schema | None) -> DataFrameReader:
     return spark.read if schema is None else spark.read.schema(ddl(schema))
@@ -27,6 +30,10 @@ def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def _landed_at() -> Column:
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")
+
+
 def scan_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -172,8 +179,16 @@ def whole_files(binary_files: DataFrame) -> DataFrame:
 
     Name and time come from the file listing, so a filter on them skips files without opening them.
     """
-    return binary_files.select(
-        _file_name(),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return binary_files.select(_file_name(), _landed_at(), body.alias("body"))
+
+
+def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-empty ``raw_line`` of a folder's CSV and JSON files, whose lines end in LF or CRLF.
+
+    A line comes with its ``file_name``, ``landed_at``, ``file_path`` and ``file_position``.
+    """
+    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*.{{{','.join(LINE_FORMATS)}}}")
+    line = F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("raw_line")
+    lines = with_file_position(scan).select(_file_name(), _landed_at(), "_metadata.file_path", "file_position", line)
+    return lines.where(F.col("raw_line") != "")

@@ -11,7 +11,7 @@ from tabmill.functions.expressions import Names, as_list, cols
 from tabmill.operators.columns import Schema, conform, literal_table, select_columns
 from tabmill.operators.joins import union_all
 from tabmill.operators.ranking import add_row_id, running_totals
-from tabmill.sources import files
+from tabmill.sources import files, landing
 from tabmill.sources.filesystem import hidden_files, matching
 
 log = logging.getLogger(__name__)
@@ -119,6 +119,22 @@ def open_files(spark: SparkSession, source: Source) -> DataFrame:
     return landed
 
 
+def open_records(
+    spark: SparkSession, source: Source, schema: Schema, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The records and the unreadable lines of the files that :func:`open_files` lists.
+
+    A folder's CSV and JSON files are read line by line, so they may have any size. ``choose`` narrows rows down
+    by their ``file_name`` and ``landed_at``.
+    """
+    name, landed = F.col("file_name"), choose(open_files(spark, source)).select("file_name", "body")
+    if not isinstance(source, str) or _names_table(source):
+        return landing.parse_files(landed, schema)
+    is_read_by_line = landing.file_format(name).isin(*files.LINE_FORMATS) & ~name.rlike("^[_.]")
+    lines = number_within(choose(files.landed_lines(spark, source)), "line_no", "file_path")
+    return landing.parse_files(landed.where(~is_read_by_line), schema).unionByName(landing.parse_lines(lines, schema))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<name>.parquet`` in a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

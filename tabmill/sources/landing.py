@@ -1,7 +1,7 @@
 """Reads the records of a landing folder, where every file may have its own format, header and faults.
 
-The input has one row per file. Parsing whole files makes it possible to number each file's records and to
-follow each CSV header, which Spark's own readers cannot do.
+The input has one row per file, or one per numbered line. Either makes it possible to number each file's
+records and to follow each CSV header, which Spark's own readers cannot do.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabmill.functions import records
 from tabmill.functions.expressions import cols, struct_of
 from tabmill.operators.columns import Schema, conform
+from tabmill.operators.lookup import Lookup
 from tabmill.settings import shuffle_partitions
 from tabmill.sources.files import RECORD_FORMATS
 
@@ -42,22 +43,39 @@ def parse_files(files: DataFrame, schema: Schema, large_file_bytes: int = LARGE_
     Files are cut into records where they lie. Those of a large file are then spread over the cluster, which
     changes only who does the rest of the work.
     """
-    fields = list(schema)
-    kind, text, is_large = F.col("_format"), F.col("_piece.text"), F.col("_large")
+    kind, is_large = F.col("_format"), F.col("_large")
     size = F.coalesce(F.octet_length("body"), F.lit(0))
     described = files.withColumns({"_format": file_format(F.col("file_name")), "_large": size > large_file_bytes})
-    split = _split(described.where(kind != IGNORED), fields)
+    split = _split(described.where(kind != IGNORED), list(schema))
     # Spark moves both filters below the split, so no file is split twice.
     small, large = split.where(~is_large), split.where(is_large)
     spread = large.repartition(shuffle_partitions(files.sparkSession), "file_name", "record_no")
-    pieces = small.unionByName(spread)
+    return _parse_pieces(small.unionByName(spread), dict(files.drop("body").dtypes), schema)
 
+
+def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
+    """The rows of :func:`parse_files` for CSV and JSON files of any size, which no task has to hold whole.
+
+    ``lines`` has each non-empty ``raw_line`` with its ``file_path``, ``file_name`` and ``line_no`` from 1.
+    """
+    kind, line, line_no = file_format(F.col("file_name")), F.col("raw_line"), F.col("line_no")
+    record_no = (line_no - (kind == "csv").cast("int")).cast("int")
+    positions = records.csv_positions(line, list(schema)).alias("_positions")
+    headers = Lookup.of(lines.where(record_no == 0).select("file_path", positions))
+    pieces = headers.attach(lines.where(record_no > 0), {"file_path": F.col("file_path")}).withColumns(
+        {"record_no": record_no, "_format": kind, "_piece": struct_of(text=line, record=None)}
+    )
+    return _parse_pieces(pieces, {"file_name": "string"}, schema)
+
+
+def _parse_pieces(pieces: DataFrame, file_columns: Schema, schema: Schema) -> DataFrame:
+    fields, kind, text = list(schema), F.col("_format"), F.col("_piece.text")
     record = (
         F.when(text.isNull(), F.col("_piece.record"))
         .when(kind == "csv", records.csv_record(text, F.col("_positions"), fields))
         .when(kind == "json", records.json_record(text, fields))
     )
-    about = dict(files.drop("body").dtypes) | {"record_no": "int"}
+    about = {**file_columns, "record_no": "int"}
     # Exploding the record keeps later filters from being pushed down and parsing the line a second time.
     parsed = pieces.withColumn("_record", F.explode(F.array(record))).select(
         *cols(about),

@@ -3,7 +3,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tabmill.sources import landing
-from tests.support import assert_rows, table
+from tabmill.sources.inputs import open_records
+from tests.support import assert_rows, session_settings, table
 
 SCHEMA = {"model": "string", "year": "int", "price": "double"}
 
@@ -47,6 +48,21 @@ def test_each_fault_spoils_only_its_own_field_or_line(spark, large_file_bytes):
     assert_rows(landing.unreadable(parsed), unreadable)
 
 
+def test_a_folder_read_by_line_gives_the_rows_of_its_whole_files(spark, tmp_path):
+    """The long files span several splits, and exceed the size that may be read as one value."""
+    contents = FILES | {
+        "long.csv": "\nyear,model\r\n" + "".join(f"{year},a\rb\r\n\n" for year in range(400)),
+        "long.json": "".join(f'{{"year": {year}}}\n' for year in range(400)),
+    }
+    for name, text in (contents | {"_hidden.csv": "model\nx"}).items():
+        (tmp_path / name).write_bytes(text.encode())
+    whole = table(spark, "file_name string, body string", [*contents.items(), ("_hidden.csv", None)])
+    limits = {"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "2000"}
+    expected = list(map(tuple, open_records(spark, whole, SCHEMA).collect()))
+    with session_settings(spark, limits):
+        assert_rows(open_records(spark, str(tmp_path), SCHEMA), expected)
+
+
 # Parts of an XML document, each with the models of the records that it holds.
 XML_PARTS = {
     '<row note="x>y"/>': [None],
