@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tabmill.llm.arrays import owners_of
-from tabmill.llm.words import count_distinct, hash_shingles, hash_words, shingle_words, split_words
+from tabmill.llm.words import count_distinct, hash_shingles, hash_words, number_shingles, split_words
 
 _BUCKET_BITS, _MANTISSA_BITS, _MOST_ZEROS = 8, 10, 30
 BUCKETS = 1 << _BUCKET_BITS
@@ -88,10 +88,7 @@ def exact_overlaps(texts: pa.Array, first_count: int, width: int) -> tuple[np.nd
     Shingles are told apart by their words, not by hashes.
     """
     words, offsets = split_words(pc.ascii_lower(texts))
-    codes = words.dictionary_encode().indices.to_numpy().astype(np.int64) + 1
-    (shingles, *later), offsets = shingle_words(codes, offsets, width)
-    for word in later:
-        shingles = np.unique(shingles << 32 | word, return_inverse=True)[1]
+    shingles, offsets = number_shingles(words, offsets, width)
     pairs = np.sort(shingles * len(texts) + owners_of(offsets))
     shingles, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
     sizes = np.bincount(owners, minlength=len(texts))

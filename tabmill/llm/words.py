@@ -54,6 +54,25 @@ def hash_shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[
     return mix(combined), shingle_offsets
 
 
+def number_shingles(words: pa.Array, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number from 0 for every shingle, equal exactly where the words are, and each text's shingle offsets.
+
+    The words' numbers are packed side by side, and numbered anew only when the next one would not fit.
+    """
+    codes = _numbered(words) + 1
+    bits = int(codes.max(initial=0)).bit_length()
+    (packed, *later), shingle_offsets = shingle_words(codes, offsets, width)
+    for word in later:
+        if packed.max(initial=0) >> (63 - bits):
+            packed = _numbered(pa.array(packed))
+        packed = packed << bits | word
+    return _numbered(pa.array(packed)), shingle_offsets
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def count_distinct(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The number of different values in each run."""
     ordered = values.copy()

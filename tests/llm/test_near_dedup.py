@@ -29,6 +29,16 @@ def test_set_sizes_and_overlaps_are_exact(texts, width):
     assert united.tolist() == [[len(first | other) for other in others]]
 
 
+@pytest.mark.parametrize("width", [5, 13])
+def test_overlaps_stay_exact_when_a_shingle_has_more_words_than_fit_an_integer(width):
+    original = numbered(0, 20_000)
+    texts = [original, original.replace("7 ", "8 "), numbered(15_000, 20_000)]
+    first, *others = [shingle_set(text, width) for text in texts]
+    common, united = exact_overlaps(pa.array(texts), 1, width)
+    assert common.tolist() == [[len(first & other) for other in others]]
+    assert united.tolist() == [[len(first | other) for other in others]]
+
+
 @pytest.mark.parametrize("size", [18, 180, 1800])
 def test_estimates_and_register_matches_average_the_true_similarity(size):
     texts = [numbered(pair * 10**4 + shift, size) for pair in range(100) for shift in (0, size // 9)]
