@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.llm.tasks import ship_package
-from tabmill.llm.text_statistics import STATISTICS, text_statistics
+from tabmill.llm.tasks import map_texts, ship_package
+from tabmill.llm.text_statistics import STATISTICS, measure_texts, text_statistics
 from tabmill.operators.lookup import Lookup
 from tabmill.settings import task_rows
 from tabmill.workspace import store
@@ -96,14 +96,16 @@ class QualityModel:
 
     def score(self, statistics: Column | str = "statistics") -> Column:
         """The probability that a text with these statistics is good."""
+        return F.arrow_udf(self._probability, "double")(statistics)
 
-        @F.arrow_udf("double")
-        def probability(statistics: pa.Array) -> pa.Array:
-            # Rounding hides that a matrix product can differ in its last bits with a row's place in the batch.
-            raw = np.round(self.features(statistics) @ self.weights, 9)
-            return pa.array(np.interp(raw, self.raw_scores, self.probabilities).clip(0, 1))
+    def score_text(self, text: Column | str = "text") -> Column:
+        """The probability that a text is good. Measuring it in the same step saves a Python worker per task."""
+        return map_texts(lambda texts: self._probability(measure_texts(texts)), "double", text)
 
-        return probability(statistics)
+    def _probability(self, statistics: pa.Array) -> pa.Array:
+        # Rounding hides that a matrix product can differ in its last bits with a row's place in the batch.
+        raw = np.round(self.features(statistics) @ self.weights, 9)
+        return pa.array(np.interp(raw, self.raw_scores, self.probabilities).clip(0, 1))
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRES
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows whose text scores at least ``threshold``, unchanged and without a shuffle."""
-    return docs.where(model.score(text_statistics()) >= threshold)
+    return docs.where(model.score_text() >= threshold)
 
 
 def isotonic_curve(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -30,10 +30,11 @@ STATISTICS = (*_CHARACTERS, *_WORD_SHARES, "words", "word_length", "entropy")
 
 def text_statistics(text: Column | str = "text") -> Column:
     """The :data:`STATISTICS` of each text as an array. They are all 0 for a null or empty text."""
-    return map_texts(_measure, "array<double>", text)
+    return map_texts(measure_texts, "array<double>", text)
 
 
-def _measure(texts: pa.Array) -> pa.ListArray:
+def measure_texts(texts: pa.Array) -> pa.ListArray:
+    """The statistics of each text in a slice, as :func:`text_statistics` gives them."""
     data, starts = string_bytes(texts)
     counts = np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(starts.tolist())])
     byte_shares = counts / np.maximum(np.diff(starts), 1)[:, None]

@@ -40,11 +40,11 @@ def library_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=2)
 def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function that gives a text the ids that the ``tokenizers`` library does, adding no special tokens.
 
-    A plain byte-level BPE runs on ``tiktoken``, which finds the same ids about ten times as fast.
+    A plain byte-level BPE runs on ``tiktoken``, which finds the same ids about ten times as fast. Its tables are
+    large and Python workers outlive their tasks, so it is not cached: build it once per task.
     """
 
     def by_library(text: str) -> np.ndarray:

@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 PATH = tokenizer_file(PACKING_TOKENIZER)
 DEFINITION, LIBRARY = Path(PATH).read_text("utf-8"), Tokenizer.from_file(PATH)
+ENCODE = text_encoder(DEFINITION)
 
 
 def library_ids(text):
@@ -39,12 +40,12 @@ def test_the_segment_tree_fills_windows_as_a_search_of_all_windows_does(case):
 @settings(max_examples=300)
 @given(st.text() | st.lists(st.sampled_from([*" \n\t'sdé1.", "ll", "the", "<|endoftext|>"])).map("".join))
 def test_the_fast_encoder_gives_the_ids_of_the_library(text):
-    assert text_encoder(DEFINITION)(text).tolist() == library_ids(text)
+    assert ENCODE(text).tolist() == library_ids(text)
 
 
 def test_a_text_that_the_fast_encoder_gives_up_on_is_still_encoded():
     text = " " * 1_000_001 + "end"
-    assert LIBRARY.decode(text_encoder(DEFINITION)(text).tolist()) == text
+    assert LIBRARY.decode(ENCODE(text).tolist()) == text
 
 
 def test_any_other_tokenizer_runs_on_the_library():

@@ -6,8 +6,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tabmill.llm.packing import TOKEN_ID
-from tabmill.llm.queries import PACKING_TOKENIZER
+from tabmill.llm.queries import PACKING_TOKENIZER, quality_scores
 from tabmill.llm.vocabularies import tokenizer_file
+from tabmill.sources.inputs import read_table
 from tests.llm.corpus import documents, edited, prose
 from tests.support import table
 
@@ -38,3 +39,10 @@ def test_what_is_packed_is_the_clean_text_once(spark, tmp_path):
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_quality_filter_keeps_what_is_predicted_good_with_one_python_step(spark, small_dir):
+    kept = corpus_pipeline.filter_by_quality(spark, read_table(spark, small_dir, "documents"), small_dir)
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("EvalPython") == 1
+    predicted = quality_scores(spark, small_dir).where("predicted = 1")
+    assert sorted(kept.select("doc_id").collect()) == sorted(predicted.select("doc_id").collect())
