@@ -1,8 +1,9 @@
 """Removes runs of lines that the corpus repeats, found by content-defined chunking.
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends where it has a local minimum. Such
-boundaries depend only on the nearest lines, so a passage is cut alike wherever it stands. Chunks are counted
-by hash first. Only those whose hash repeats are shuffled with their bytes, and the bytes decide.
+boundaries depend only on the nearest lines, so a passage is cut alike wherever it stands. They seldom fall on
+its ends, so the shortest runs of lines that are as long as a paragraph are chunks too. Chunks are counted by
+hash first. Only those whose hash repeats are shuffled with their bytes, and the bytes decide.
 """
 
 from dataclasses import dataclass
@@ -24,8 +25,8 @@ class Chunking:
     """How texts are cut. Lines end at a line feed, and blank ones neither count nor move a boundary.
 
     A boundary needs a rolling hash below that of the ``reach`` gaps between lines on either side. Chunks so
-    have more than ``reach`` lines, and ``2 * reach + 1`` on average. A line of more than ``paragraph_words``
-    words is a paragraph that was not wrapped, and is a chunk on its own as well. Chunks of fewer than
+    have more than ``reach`` lines, and ``2 * reach + 1`` on average. A run of more than ``paragraph_words``
+    words is a paragraph, wrapped or not, and is covered by chunks of its own as well. Chunks of fewer than
     ``least_bytes``, such as two closing brackets, are left alone.
     """
 
@@ -38,25 +39,56 @@ class Chunking:
             raise ValueError("reach must be at least 1.")
 
     def chunks(self, lines: Column) -> Column:
-        """The ``first_line`` from 0 and the ``n_lines`` of each chunk in an array of lines."""
-        numbers = _integers(F.lit(0), F.size(lines))
-        long_line = rf"^\s*+(?:\S++\s++){{{self.paragraph_words}}}\S"
-        paragraphs = F.filter(numbers, lambda number: lines[number].rlike(long_line))
-        filled = F.filter(numbers, lambda number: lines[number].rlike(r"\S"))
-        return F.concat(
-            let(filled, lambda filled: self._runs(lines, filled)),
-            F.transform(paragraphs, lambda number: struct_of(first_line=number, n_lines=1)),
-        )
+        """The ``first_line`` from 0 and the ``n_lines`` of each content-defined chunk in an array of lines."""
+        return let(_filled(lines), lambda filled: self._runs(lines, filled))
+
+    def paragraphs(self, lines: Column) -> Column:
+        """As chunks, the shortest paragraph that starts at each line and the shortest that ends at it.
+
+        They overlap, and those that lie within a longer paragraph cover it from its first line to its last.
+        """
+
+        def of_filled(filled: Column) -> Column:
+            words = F.transform(filled, lambda number: F.regexp_count(lines[number], F.lit(r"\S+")))
+            return F.transform(let(words, self._spans), lambda span: _between(filled, span.start, span.end))
+
+        return let(_filled(lines), of_filled)
+
+    def _spans(self, words: Column) -> Column:
+        """The gaps at the ``start`` and the ``end`` of those paragraphs, given the words in each filled line."""
+        enough = self.paragraph_words + 1
+
+        def lines_needed(counts: Column) -> Column:
+            """How many of these lines make a paragraph, or null. Each has a word, so ``enough`` of them do."""
+
+            def add(run: Column, count: Column) -> Column:
+                longer = struct_of(words=run.words + count, lines=run.lines + 1)
+                return F.when(run.words < enough, longer).otherwise(run)
+
+            empty = struct_of(words=0, lines=0)
+            return F.aggregate(counts, empty, add, lambda run: F.when(run.words >= enough, run.lines))
+
+        def starting(gap: Column) -> Column:
+            return struct_of(start=gap, end=gap + lines_needed(F.slice(words, gap + 1, enough)))
+
+        def ending(gap: Column) -> Column:
+            count = F.least(gap, F.lit(enough))
+            return struct_of(start=gap - lines_needed(F.reverse(F.slice(words, gap - count + 1, count))), end=gap)
+
+        def with_other_ends(spans: Column) -> Column:
+            """Where one of the spans ends, the shortest paragraph that ends there is among them already."""
+            ends = F.array_except(_integers(F.lit(1), F.size(words)), spans["end"])
+            return F.concat(spans, F.transform(ends, ending))
+
+        spans = let(F.transform(_integers(F.lit(0), F.size(words)), starting), with_other_ends)
+        return F.filter(spans, lambda span: span.start.isNotNull() & span.end.isNotNull())
 
     def _runs(self, lines: Column, filled: Column) -> Column:
         """Cuts the lines whose numbers are in ``filled``. Gap ``g`` lies before the g-th of them."""
 
-        def between(start: Column, end: Column) -> Column:
-            first = F.get(filled, start)
-            return struct_of(first_line=first, n_lines=F.get(filled, end - 1) - first + 1)
-
         def all_between(cuts: Column) -> Column:
-            return F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(filled)), between)
+            starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(filled))
+            return F.zip_with(starts, ends, lambda start, end: _between(filled, start, end))
 
         cuts = let(F.transform(filled, lambda number: F.xxhash64(lines[number])), self._boundaries)
         return F.filter(let(cuts, all_between), lambda run: run.n_lines > 1)
@@ -76,9 +108,10 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """One row per input row: ``doc_id``, the ``text`` that is left, and the ``removed_lines``, numbered from 0.
 
     Of chunks with equal bytes the first stays, by ``doc_id`` (null last) and then by place in the text, so no
-    line vanishes from the corpus altogether. A short line that repeats alone stays, and so do the lines at the
-    edges of a passage that share a chunk with other text. A text without repeats, null or empty ones too, is
-    unchanged, and one with nothing else becomes empty. Rows equal in id and text are one document.
+    line vanishes from the corpus altogether. A chunk that overlaps the first is no copy of it. A repeated run of
+    lines with more than ``paragraph_words`` words goes whole. A short line that repeats alone stays, and so do
+    the lines of a shorter passage that share a chunk with other text. A text without repeats, null or empty ones
+    too, is unchanged, and one with nothing else becomes empty. Rows equal in id and text are one document.
     """
     marked = _mark_repeats(docs, chunking)
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
@@ -109,28 +142,54 @@ def _mark_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     texts = rows.select(*_DOCUMENT, "row.text")
     same_document = {name: F.col(name) for name in _DOCUMENT}
 
-    def with_bytes(texts: DataFrame, chunks: Column) -> DataFrame:
-        def cut(chunk: Column) -> Column:
-            return chunk.withField("content", F.array_join(F.slice("lines", chunk.first_line + 1, chunk.n_lines), "\n"))
+    def one_per_row(texts: DataFrame, chunks: Column) -> DataFrame:
+        return texts.withColumn("lines", F.split("text", "\n")).select(*_DOCUMENT, F.inline(chunks))
 
-        split = texts.withColumn("lines", F.split("text", "\n"))
-        return split.select(*_DOCUMENT, F.inline(F.transform(chunks, cut)))
+    def with_bytes(chunk: Column) -> Column:
+        return chunk.withField("content", F.array_join(F.slice("lines", chunk.first_line + 1, chunk.n_lines), "\n"))
 
-    chunks = with_bytes(texts, chunking.chunks(F.col("lines"))).where(F.octet_length("content") >= chunking.least_bytes)
+    cut = F.transform(F.concat(chunking.chunks(F.col("lines")), chunking.paragraphs(F.col("lines"))), with_bytes)
+    chunks = one_per_row(texts, cut).where(F.octet_length("content") >= chunking.least_bytes)
     hashed = store(chunks.select(*_PLACE, _chunk_hash().alias("hash")), "line_chunks")
     repeated = Lookup.of(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = store(repeated.attach(hashed, {"hash": F.col("hash")}, "inner").drop("hash"), "suspect_chunks")
 
-    wanted = suspects.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("first_line", "n_lines")).alias("chunks"))
-    contents = with_bytes(Lookup.of(wanted).attach(texts, same_document, "inner"), F.col("chunks"))
-    firsts = contents.groupBy(_chunk_hash(), "content").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    places = F.sort_array(F.collect_set(F.struct("n_lines", "first_line")))
+    wanted = Lookup.of(suspects.groupBy(*_DOCUMENT).agg(places.alias("chunks"))).attach(texts, same_document, "inner")
+    contents = one_per_row(wanted, let(F.transform("chunks", with_bytes), _with_overlaps))
+    firsts = contents.groupBy(_chunk_hash(), "content").agg(F.min(F.struct(*_PLACE, "overlaps")).alias("place"))
+    kept = firsts.select("place.*").withColumn("first_line", F.explode("overlaps"))
 
     numbers = F.flatten(F.collect_set(_integers(F.col("first_line"), F.col("n_lines"))))
-    later = suspects.distinct().join(firsts.select("place.*"), list(_PLACE), "left_anti")
+    later = suspects.distinct().join(kept, list(_PLACE), "left_anti")
     removals = later.groupBy(*_DOCUMENT).agg(F.sort_array(F.array_distinct(numbers)).alias("removed_lines"))
     return Lookup.of(removals).attach(rows, same_document)
 
 
+def _with_overlaps(chunks: Column) -> Column:
+    """Adds to each chunk its ``overlaps``: the first lines of the equal chunks that start in it, its own too.
+
+    The chunks are those of one text, sorted by ``n_lines`` and then by ``first_line``.
+    """
+
+    def add(chunk: Column, place: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other.first_line < chunk.first_line + chunk.n_lines) & (other.content == chunk.content)
+
+        return chunk.withField("overlaps", F.filter(F.slice(chunks, place + 1, chunk.n_lines), overlaps)["first_line"])
+
+    return F.transform(chunks, add)
+
+
+def _filled(lines: Column) -> Column:
+    return F.filter(_integers(F.lit(0), F.size(lines)), lambda number: lines[number].rlike(r"\S"))
+
+
+def _between(filled: Column, start: Column, end: Column) -> Column:
+    first = F.get(filled, start)
+    return struct_of(first_line=first, n_lines=F.get(filled, end - 1) - first + 1)
+
+
 def _chunk_hash() -> Column:
     return F.xxhash64("content")
 

@@ -33,19 +33,38 @@ def chunks_of(spark, texts, chunking):
     return evaluate(spark, lambda text: chunking.chunks(F.split(text, "\n")), texts)
 
 
-@pytest.fixture(scope="module")
-def expected(spark):
-    """What is left of each text when its chunks are looked up, in order, in a set of all earlier ones."""
-    seen, results = set(), []
-    for text, chunks in zip(TEXTS, chunks_of(spark, TEXTS, Chunking())):
+def long_runs(own):
+    """Every run of over 50 words between two lines that are not blank, up to the 60 lines that suffice here."""
+    words = [len(line.encode().split()) for line in own]
+    return [
+        (first, last - first + 1)
+        for first in range(len(own))
+        for last in range(first, min(first + 60, len(own)))
+        if words[first] and words[last] and sum(words[first : last + 1]) > 50
+    ]
+
+
+def repeated_lines(spark, texts):
+    """The lines that each text loses when its chunks and long runs are looked up, in order, among all earlier ones."""
+    first_ends, results = {}, []
+    for doc_id, (text, chunks) in enumerate(zip(texts, chunks_of(spark, texts, Chunking()))):
         own, removed = (text or "").split("\n"), set()
-        for first, count in sorted(chunks or []):
+        for first, count in sorted([*(chunks or []), *long_runs(own)]):
             content = "\n".join(own[first : first + count])
-            if content in seen and len(content.encode()) >= Chunking().least_bytes:
+            seen = first_ends.setdefault(content, (doc_id, first + count)) <= (doc_id, first)
+            if seen and len(content.encode()) >= Chunking().least_bytes:
                 removed.update(range(first, first + count))
-            seen.add(content)
-        left = "\n".join(line for number, line in enumerate(own) if number not in removed)
-        results.append((left if removed else text, sorted(removed)))
+        results.append(sorted(removed))
+    return results
+
+
+@pytest.fixture(scope="module")
+def expected(spark):
+    """What is left of each text, and the lines that it loses."""
+    results = []
+    for text, removed in zip(TEXTS, repeated_lines(spark, TEXTS)):
+        left = "\n".join(line for number, line in enumerate((text or "").split("\n")) if number not in removed)
+        results.append((left if removed else text, removed))
     return results
 
 
@@ -65,13 +84,40 @@ def test_later_chunks_go_and_only_if_their_bytes_are_equal(spark, monkeypatch, e
         monkeypatch.setattr(line_dedup, "_chunk_hash", lambda: F.xxhash64(F.lit("the same")))
     found = remove_repeated_chunks(documents(spark, enumerate(TEXTS))).orderBy("doc_id").collect()
     assert [(row.text, row.removed_lines) for row in found] == expected
-    assert found[0].text == TEXTS[0] and all(len(row.removed_lines) >= 30 for row in found[1:4])
+    assert found[0].text == TEXTS[0] and all(len(row.removed_lines) == 40 for row in found[1:4])
     assert (found[4].text, found[5].text) == (TEXTS[4], "")
     assert found[7].removed_lines == [4] and found[7].text.endswith(FOOTER)
-    assert found[8].removed_lines and [row.text for row in found[9:]] == TEXTS[9:]
+    assert found[8].removed_lines == [*range(12, 36)]
+    assert [row.text for row in found[9:]] == [*TEXTS[9:11], "same line\n" * 26, *TEXTS[12:]]
     assert {*"\n".join(row.text or "" for row in found).split("\n")} == {*"\n".join(filter(None, TEXTS)).split("\n")}
 
 
+def test_a_passage_of_over_fifty_words_goes_whole_between_differing_lines(spark, both_plans):
+    rng, texts, removed = random.Random(3), [], []
+    even = [[50 // count + 1] * count for count in range(2, 7)]
+    for widths in [*even * 5, [50, 1], [1, 50], [30, 30, 5, 5], [2, 60, 2], [26, 0, 0, 25], [1] * 51]:
+        passage = [prose(rng, words) for words in widths]
+        texts += ["\n".join([*(prose(rng, 8) for _ in range(ahead)), *passage, prose(rng, 8)]) for ahead in (2, 3)]
+        removed += [[], [*range(3, 3 + len(widths))]]
+    found = remove_repeated_chunks(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.removed_lines for row in found] == removed
+
+
+def test_two_lines_of_just_fifty_words_stay(spark):
+    rng = random.Random(4)
+    passage = f"  {prose(rng, 25)} \r\n\t{prose(rng, 25)} "
+    rows = [(doc_id, f"{prose(rng, 8)}\n{passage}\n{prose(rng, 8)}") for doc_id in range(2)]
+    assert sorted(remove_repeated_chunks(documents(spark, rows)).collect()) == [(*row, []) for row in rows]
+
+
+def test_every_long_run_that_follows_a_whole_copy_of_itself_goes(spark):
+    rng = random.Random(5)
+    pool = [prose(rng, words) for words in (0, 1, 5, 12, 20, 25, 26, 50, 51)]
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 6)) * rng.randint(1, 4)) for _ in range(150)]
+    found = remove_repeated_chunks(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.removed_lines for row in found] == repeated_lines(spark, texts)
+
+
 def test_the_cleaning_step_keeps_columns_and_drops_only_emptied_documents(spark, both_plans):
     rows = [(1, PARAGRAPH), (1, PARAGRAPH), (2, PARAGRAPH), (3, None), (4, ""), (None, f"Own line\n{PARAGRAPH}")]
     docs = documents(spark, rows).withColumns({"n_chars": F.lit(-1), "removed_lines": F.lit("kept")})
