@@ -9,10 +9,19 @@ from typing import NamedTuple
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
 """The kinds of licence, from the least to the most restrictive."""
 
-# Every known sentence holds one of these, in any case, even where it is wrapped over lines.
-KEYWORDS = (
+# Versions such as "by 3" and "or later" are everyday words too. Their identifiers, which start like this, count
+# only beside another known sentence or one of the context words.
+QUALIFIERS = r"^(?:gnu:|cc:|or_later)"
+CONTEXT_WORDS = (
     "licen", "copyright", "©", "reserved", "permission", "warrant", "liab", "distribut", "domain", "commons",
-    "acknowledg", "misrepresent", "gpl", "cc by", "cc-by", "cc0", "ed under", "available under",
+    "acknowledg", "misrepresent", "gpl", "cc by", "cc0", "ed under", "available under",
+)
+
+# Every sentence that counts holds one of these, in any case. Here and in the context words, a space stands for
+# any run of signs that are no letters or digits, such as a line break and comment signs.
+KEYWORDS = (
+    *CONTEXT_WORDS, "governed by", "subject to", "to you under", "modify it under", "is provided", "advertising",
+    "endorse", "unencumbered",
 )
 
 # A sentence that is not known but has one of these terms is counted, for a person to look at.

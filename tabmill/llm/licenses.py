@@ -8,13 +8,22 @@ its name, and from its relatives by the clauses it has. All of it is one project
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import let, struct_of
-from tabmill.llm.license_rules import CATEGORIES, KEYWORDS, LEGAL_TERMS, RULES, SENTENCES, Rule
+from tabmill.llm.license_rules import (
+    CATEGORIES,
+    CONTEXT_WORDS,
+    KEYWORDS,
+    LEGAL_TERMS,
+    QUALIFIERS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 _PROSE, _UNKNOWN = "prose", "unknown"
 
@@ -63,15 +72,28 @@ def normalise_sentence(sentence: Column) -> Column:
 
 
 def _has_keyword(text: Column) -> Column:
-    return let(F.lower(text), lambda lowered: reduce(or_, map(lowered.contains, KEYWORDS)))
+    return let(F.lower(text), lambda lowered: _holds_any(lowered, KEYWORDS))
+
+
+def _holds_any(lowered: Column, phrases: Sequence[str]) -> Column:
+    def holds(words: Sequence[str]) -> Column:
+        """Plain searches come first, so that few texts reach the slower pattern."""
+        present = reduce(and_, map(lowered.contains, sorted(words, key=len, reverse=True)))
+        return present & lowered.rlike(r"[^\p{L}\p{N}]++".join(words)) if len(words) > 1 else present
+
+    return reduce(or_, [holds(phrase.split()) for phrase in phrases])
 
 
 def _identify(sentence: Column) -> Column:
     """The identifiers of a sentence: those of the known ones in it, or else just one for what it is."""
 
     def of_normal(normal: Column) -> Column:
+        def counts(known: Column) -> Column:
+            stated = F.exists(known, lambda name: ~name.rlike(QUALIFIERS))
+            return (F.size(known) > 0) & (stated | _holds_any(normal, CONTEXT_WORDS))
+
         other = F.array(F.when(normal.rlike(LEGAL_TERMS), _UNKNOWN).otherwise(_PROSE))
-        return let(_known_in(normal, SENTENCES), lambda known: F.when(F.size(known) > 0, known).otherwise(other))
+        return let(_known_in(normal, SENTENCES), lambda known: F.when(counts(known), known).otherwise(other))
 
     return F.when(_has_keyword(sentence), let(normalise_sentence(sentence), of_normal)).otherwise(F.lit([_PROSE]))
 

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tabmill.llm import licenses
 from tabmill.llm.license_rules import CATEGORIES, RULES, SENTENCES
 from tabmill.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -47,9 +49,41 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("The GNU General Public License is popular.", [], "unknown"),
     ("The fish was released under the bridge near MIT. A reliable domain.", [], "none"),
+    ("This file is subject to the MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Use of this data is governed by the ODbL.", ["ODbL-1.0"], "copyleft"),
+    ("Released\nunder MIT.", ["MIT"], "permissive"),
+    ("Photo: CC BY 4.0", [], "unknown"),
+    ("Prices are subject to change sooner or later. The town is governed by 3 councils.", [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
 
+# These notices are made up for the test.
+GRANTS = [
+    *(
+        f"{verb}{to_you} under MIT"
+        for verb in ("Licensed", "Released", "Distributed", "Published", "Available", "Provided", "Shared")
+        for to_you in ("", " to you")
+    ),
+    "Example licenses this file to you under MIT",
+    "You may modify it under MIT",
+    "Governed by MIT",
+    "SUBJECT TO MIT",
+    "SPDX-License-Identifier: MIT",
+    "Licence: MIT",
+]
+CLAUSES = {
+    "copyright": "© 2020 Example",
+    "reserved": "All rights reserved",
+    "as_is": 'The work is provided "as is"',
+    "no_liability": "In no event shall Example be liable",
+    "mit:notice": "The copyright notice and this permission notice shall be included in all copies",
+    "isc:permission": "Permission to use, copy, modify and distribute this software for any purpose",
+    "bsd:source": "Redistributions of source code must retain the copyright notice",
+    "bsd:binary": "Redistributions in binary form must reproduce the copyright notice",
+    "dedication": "Placed in the public domain",
+} | {name: pattern for name, pattern in SENTENCES.items() if pattern.replace(" ", "").isalpha()}
+GAPS = [" ", "  ", "\t", "\xa0", "\n", "\r\n", "\n# ", "\n * ", "\n// ", " -->\n<!-- "]
+
 
 @pytest.fixture(scope="module")
 def findings(spark):
@@ -73,6 +107,17 @@ def test_the_evidence_lists_known_and_unknown_legal_sentences(findings):
     assert found.evidence == [(1, ["unknown"], "Licensing is hard."), (2, ["reserved"], "All rights reserved.")]
 
 
+def test_the_prefilter_hides_no_known_wording_however_it_is_wrapped(spark, monkeypatch):
+    assert {name for name in SENTENCES if not name.startswith(("grant:", "gnu:", "cc:", "or_later"))} == set(CLAUSES)
+    wordings = [*(("grant:MIT", text) for text in GRANTS), *CLAUSES.items()]
+    names, texts = zip(*[(name, text.replace(" ", gap)) for name, text in wordings for gap in GAPS])
+    docs = documents(spark, enumerate(texts))
+    filtered = sorted(scan_licenses(docs).collect())
+    monkeypatch.setattr(licenses, "_has_keyword", lambda text: F.lit(True))
+    assert filtered == sorted(scan_licenses(docs).collect())
+    assert [row.evidence[0].identifiers for row in filtered] == [[name] for name in names]
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
