@@ -1,22 +1,35 @@
 """Choosing the size of a random forest.
 
 A forest's probability is the mean over its independent trees, so a forest of 50 is the forest of 20 and 30
-more trees. The search therefore grows only what each tree count adds to the one before, and pools the scores.
-For 20, 50 and 100 trees that is 100 per depth and fold instead of 170.
+more trees. And trees grow level by level, so a shallow forest is the top of a deep one. The search therefore
+grows only the deepest trees, and only what each tree count adds to the one before. For five depths of 20, 50
+and 100 trees that is 100 per fold instead of 850, and one pass over the held-out rows scores all sizes.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.functions.expressions import cols, look_up
-from tabmill.ml.classifiers import random_forest
+from tabmill.concurrency import run_concurrently
+from tabmill.functions.expressions import col, cols, struct_of
+from tabmill.functions.numbers import ratio_or_zero
+from tabmill.ml.classifiers import Classifier, random_forest
 from tabmill.ml.metrics import roc_auc
 from tabmill.ml.predictor import Task
-from tabmill.ml.validation import FIT, GridResult, fold_holdouts, holdout_predictions, mean_scores
+from tabmill.ml.validation import FIT, GridResult, fold_holdouts, holdout_classifiers, mean_scores
+from tabmill.operators.joins import union_all
+from tabmill.sources.filesystem import temporary_folder
+from tabmill.workspace import shared_folder
+
+_POSITIVE = 1
 
 
 class ForestSize(NamedTuple):
@@ -30,22 +43,87 @@ def search_forest_sizes(
     train: DataFrame, task: Task, depths: Sequence[int], tree_counts: Sequence[int], folds: int, seed: int
 ) -> GridResult[ForestSize]:
     """The cross-validated ROC AUC of every size, the shallower and then the smaller listed first."""
-    added = {
-        ForestSize(depth, trees): trees - before
-        for depth in sorted(depths)
-        for before, trees in pairwise([0, *sorted(tree_counts)])
-    }
+    depths = sorted(set(depths))
+    added = {trees: trees - before for before, trees in pairwise([0, *sorted(tree_counts)])}
+    names = {ForestSize(depth, trees): f"{depth}x{trees}" for depth in depths for trees in added}
     # The largest additions start first, so that the small ones fill the time while they grow.
-    additions = {
-        str(size): random_forest(added[size], size.depth, seed + size.trees) for size in reversed(added)
-    }
-    predictions = holdout_predictions(fold_holdouts(train, task, folds), additions)
-
-    name = F.col("model_name")
-    depth = look_up(name, {str(size): size.depth for size in added})
-    trees = look_up(name, {str(size): size.trees for size in added})
-    weight = look_up(name, {str(size): added[size] for size in added})
-    so_far = Window.partitionBy(depth, "fold", *cols(task.key)).orderBy(trees)
-    pooled = predictions.withColumn("score", F.sum(F.col("score") * weight).over(so_far) / trees)
-    scores = mean_scores(roc_auc(pooled, task.label, by=FIT), "auc", additions)
-    return GridResult({size: scores[str(size)] for size in added})
+    additions = {f"_to_{trees}": random_forest(added[trees], depths[-1], seed + trees) for trees in reversed(added)}
+    holdouts = fold_holdouts(train, task, folds)
+    forests = holdout_classifiers(holdouts, additions)
+
+    pooled = []
+    for place, depth in enumerate(depths):
+        sums = accumulate(F.col(f"_to_{trees}")[place] * weight for trees, weight in added.items())
+        for trees, total in zip(added, sums, strict=True):
+            pooled.append(struct_of(model_name=F.lit(names[depth, trees]), score=total / trees))
+
+    def predictions(fold: int) -> DataFrame:
+        rows = holdouts[fold - 1].test
+        for name in additions:
+            rows = _with_depth_scores(rows, forests[name, fold], depths, name)
+        return rows.select(col(task.label), F.lit(fold).alias("fold"), F.inline(F.array(*pooled)))
+
+    scored = run_concurrently(train.sparkSession, [partial(predictions, fold) for fold in range(1, folds + 1)])
+    areas = roc_auc(union_all(scored), task.label, by=FIT, positive=_POSITIVE)
+    scores = mean_scores(areas, "auc", names.values())
+    return GridResult({size: scores[name] for size, name in names.items()})
+
+
+def _with_depth_scores(rows: DataFrame, forest: Classifier, depths: Sequence[int], name: str) -> DataFrame:
+    """Adds an array with the probability of the positive class, had the forest stopped at each of the depths."""
+    labels = forest.classes.labels
+    if forest.model is None or _POSITIVE not in labels:
+        return rows.withColumn(name, F.lit([float(_POSITIVE in labels)] * len(depths)))
+    nodes = _nodes(rows.sparkSession, forest.model, labels.index(_POSITIVE))
+    is_leaf = nodes["left"] < 0
+    leaf_scores = np.column_stack([_scores_when_cut(nodes, depth)[is_leaf] for depth in depths])
+    _, first_leaves = np.unique(nodes["tree"][is_leaf], return_index=True)
+
+    @F.arrow_udf("array<double>")
+    def mean_over_trees(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().astype("int64").reshape(-1, len(first_leaves)) + first_leaves
+        means = sum(leaf_scores[in_tree] for in_tree in reached.T) / len(first_leaves)
+        return pa.ListArray.from_arrays(np.arange(len(means) + 1, dtype="int32") * means.shape[1], means.ravel())
+
+    placed = forest.model.transform(rows, {forest.model.leafCol: "_leaves"})
+    return placed.select(*cols(rows.columns), mean_over_trees(vector_to_array(F.col("_leaves"))).alias(name))
+
+
+def _nodes(spark: SparkSession, model: RandomForestClassificationModel, positive: int) -> dict[str, np.ndarray]:
+    """A forest's nodes in the order in which its leaves are numbered. Only a saved model shows them to Python."""
+    counts = F.col("nodeData.impurityStats")
+    with temporary_folder(spark, shared_folder(spark), "forest") as folder:
+        model.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select(
+            F.col("treeID").alias("tree"),
+            "nodeData.id",
+            "nodeData.prediction",
+            F.col("nodeData.leftChild").alias("left"),
+            F.col("nodeData.rightChild").alias("right"),
+            ratio_or_zero(counts[positive], F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)).alias("score"),
+        )
+        nodes = saved.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+    return {name: nodes[name].to_numpy() for name in nodes.column_names}
+
+
+def _scores_when_cut(nodes: dict[str, np.ndarray], depth: int) -> np.ndarray:
+    """For each node, the score of the leaf that it falls into if the trees end at ``depth``."""
+    root = np.arange(len(nodes["id"])) - nodes["id"]
+    left, right, ends = root + nodes["left"], root + nodes["right"], nodes["left"] < 0
+    levels, level = [], np.unique(root)
+    while len(level := level[~ends[level]]):
+        levels.append(level)
+        level = np.concatenate([left[level], right[level]])
+
+    for level in levels[depth:]:
+        ends[level] = True
+    # MLlib merges two leaves that predict the same class into their parent.
+    for level in reversed(levels[:depth]):
+        agree = nodes["prediction"][left[level]] == nodes["prediction"][right[level]]
+        ends[level] = ends[left[level]] & ends[right[level]] & agree
+
+    scores = nodes["score"].copy()
+    for level in levels:
+        ended = level[ends[level]]
+        scores[left[ended]] = scores[right[ended]] = scores[ended]
+    return scores

@@ -149,3 +149,20 @@ def test_folds_share_one_stored_copy_if_the_preparation_learns_nothing(points, m
         trained = {row._row.id for row in holdout.train.rows.collect()}
         tested = {row.id for row in holdout.test.collect()}
         assert len(trained) == holdout.train.size and trained == set(range(900)) - tested
+
+
+def test_shallow_forests_are_scored_from_the_deepest_as_if_grown_apart(points, monkeypatch):
+    noisy = points.withColumn("ring", F.when(F.col("id") % 5 == 0, 1 - F.col("ring")).otherwise(F.col("ring")))
+    task, folded = Task.on_columns("id", "ring", ["id", "x", "y"]), random_folds(noisy, "id", 2)
+    depths, holdouts = (1, 3, 6), fold_holdouts(folded, task, 2)
+
+    def area(holdout, depth):
+        scored = holdout.predictions(classifiers.random_forest(6, depth, seed=6)).toPandas()
+        return brute_force.roc_auc(scored.ring.to_numpy(), scored.score.to_numpy())
+
+    expected = [np.mean([area(holdout, depth) for holdout in holdouts]) for depth in depths]
+    fits, fit = [], classifiers.TrainingSet.fit
+    monkeypatch.setattr(classifiers.TrainingSet, "fit", lambda *given: fits.append(given) or fit(*given))
+    search = search_forest_sizes(folded, task, depths, tree_counts=[6], folds=2, seed=0)
+    assert list(search.scores.values()) == pytest.approx(expected)
+    assert len(fits) == len(holdouts)
