@@ -12,7 +12,7 @@ from tabmill.ml.stages import assemble_features, feature_pipeline
 from tabmill.ml.validation import GridResult, Holdout, cross_val_scores, fold_holdouts, grid_search
 from tabmill.operators.splitting import random_folds
 from tests import brute_force
-from tests.support import NAN, assert_rows, assert_same_table, table
+from tests.support import NAN, assert_rows, assert_same_table, session_settings, table
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +166,18 @@ def test_shallow_forests_are_scored_from_the_deepest_as_if_grown_apart(points, m
     search = search_forest_sizes(folded, task, depths, tree_counts=[6], folds=2, seed=0)
     assert list(search.scores.values()) == pytest.approx(expected)
     assert len(fits) == len(holdouts)
+
+
+def test_boosting_takes_all_rows_in_few_tasks_however_they_were_stored(spark, points, monkeypatch):
+    layouts = []
+
+    def note_layout(estimator, rows):
+        layouts.append(rows.select(F.spark_partition_id(), vector_to_array("features")[0], "label").collect())
+
+    monkeypatch.setattr(classifiers.GBTClassifier, "fit", note_layout)
+    with session_settings(spark, {"spark.tabmill.trainingRows": "25", "spark.tabmill.boostingRows": "100"}):
+        for df in (points, points.repartition(3).sortWithinPartitions("y")):
+            train(df, "ring", classifiers.gradient_boosting())
+    assert layouts[0] == layouts[1]
+    assert len({task for task, _, _ in layouts[0]}) == 7
+    assert_rows(points.where("id < 700").select("x", "ring"), [row[1:] for row in layouts[0]])
