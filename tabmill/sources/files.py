@@ -120,8 +120,8 @@ def with_file_position(scan: DataFrame) -> DataFrame:
     """Adds ``file_position`` to a file scan. It sorts rows by file name and then as they lie in the file."""
     # Spark numbers its files with five digits or more, so the shorter numbers need a leading zero to sort.
     name = F.regexp_replace(_file_name(), r"^part-(\d{5})-", "part-0$1-").alias("name")
-    place = F.struct(name, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return scan.withColumn("file_position", place)
+    place = F.monotonically_increasing_id().alias("place")
+    return scan.withColumn("file_position", F.struct(name, "_metadata.file_path", "_metadata.file_block_start", place))
 
 
 def scan_jsonl(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:

@@ -4,15 +4,17 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.expressions import Names, as_list, cols
 from tabmill.operators.columns import Schema, conform, literal_table, select_columns
 from tabmill.operators.joins import union_all
+from tabmill.operators.lookup import Lookup
 from tabmill.operators.ranking import add_row_id, running_totals
 from tabmill.sources import files, landing
 from tabmill.sources.filesystem import hidden_files, matching
+from tabmill.workspace import store
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +28,32 @@ def number_in_load(rows: DataFrame, key: str) -> DataFrame:
 
 
 def number_within(rows: DataFrame, key: str, by: Names) -> DataFrame:
-    """Numbers the rows of each group from 1 by their ``file_position``, whatever other groups are loaded."""
-    counted = running_totals(rows, by, ["file_position"], {"_records": F.lit(1)})
-    return counted.select(*cols(rows.columns), (F.col("_records_before") + 1).alias(key))
+    """Numbers the rows of each group from 1 by their ``file_position``, whatever other groups are loaded.
+
+    The rows are stored once and counted per group and file block. Where a group's rows follow one another in a
+    block, their numbers follow from those counts and their places, without a shuffle. Only the others are sorted.
+    """
+    # Another scan of the files might cut them into other blocks, so positions are counted and used as stored.
+    stored = store(rows, "records").withColumn("_block", F.col("file_position").dropFields("place"))
+    part, place, size = [*as_list(by), "_block"], F.col("file_position.place"), F.col("_records")
+    parts = stored.groupBy(*cols(part)).agg(
+        F.count("*").alias("_records"), F.min(place).alias("_first"), F.max(place).alias("_last")
+    )
+    offsets = Lookup.of(running_totals(parts, by, ["_block"], {"_records": size}))
+    has_gaps = F.col("_last") - F.col("_first") >= size
+
+    def rows_of_parts(condition: Column) -> DataFrame:
+        return replace(offsets, table=offsets.table.where(condition)).attach_to_groups(stored, part)
+
+    def numbered(df: DataFrame, earlier_in_part: Column) -> DataFrame:
+        return df.select(*cols(rows.columns), (F.col("_records_before") + earlier_in_part + 1).alias(key))
+
+    in_sequence = numbered(rows_of_parts(~has_gaps), place - F.col("_first"))
+    largest = offsets.table.where(has_gaps).agg(F.max(size)).first()[0]
+    if largest is None:
+        return in_sequence
+    scattered = running_totals(rows_of_parts(has_gaps), part, [place], {"_rows": F.lit(1)}, largest)
+    return in_sequence.union(numbered(scattered, F.col("_rows_before")))
 
 
 def number_by_origin(rows: DataFrame, key: str) -> DataFrame:

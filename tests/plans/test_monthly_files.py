@@ -1,9 +1,9 @@
 """The reports in these files are made up."""
 
 from tabmill.plans.flights import jobs
-from tabmill.plans.flights.reports import STUDY
+from tabmill.plans.flights.reports import MONTHLY_FILES, STUDY
 from tabmill.sources.tables import FolderTables
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, plan_of, session_settings, write_files
 
 
 def csv_file(columns, month, origins):
@@ -32,3 +32,19 @@ def test_the_extract_gives_files_without_ids_lasting_ones(spark, tmp_path):
     expected = [((201900 + month) * 10**12 + number, origin) for month, number, origin in RECORDS]
     for source in (folder, f"{folder}/july.csv"):
         assert_rows(jobs.store_months(spark, source, output).select("report_id", "origin"), expected)
+
+
+def test_monthly_files_are_numbered_without_sorting_their_records(spark, tmp_path):
+    records = MONTHLY_FILES.open(spark, write_files(tmp_path, FILES))
+    assert "Sort" not in plan_of(records)
+    assert_rows(records.select("flight_month", "record_no", "origin"), RECORDS)
+
+
+def test_months_that_are_mixed_in_a_file_of_many_blocks_are_numbered_in_order(spark, tmp_path, both_plans):
+    months = [1] * 80 + [1, 2, None, 2] * 20 + [None] * 40 + [2] * 80
+    lines = [csv_file([*STUDY], str(month or ""), [f"A{i}"]).split("\n")[1] for i, month in enumerate(months)]
+    folder = write_files(tmp_path, {"year.csv": "\n".join([",".join(STUDY), *lines])})
+    expected = [(month, months[: i + 1].count(month), f"A{i}") for i, month in enumerate(months)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        records = MONTHLY_FILES.open(spark, folder)
+    assert_rows(records.select("flight_month", "record_no", "origin"), expected)
